@@ -43,7 +43,8 @@ def cluster_count_scores(
     Writes ``assignments``, with every point's cluster under each k.
     """
     scored = _scored_clusters(department_year_profiles(spark, data_dir), kmeans.CLUSTER_COUNTS)
-    return score_cluster_counts(write_table(scored, output_folder(spark, output), "assignments"))
+    tried = scored.filter(F.col("k").isin(*kmeans.CLUSTER_COUNTS))
+    return score_cluster_counts(write_table(tried, output_folder(spark, output), "assignments"))
 
 
 def clustering_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

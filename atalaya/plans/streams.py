@@ -37,40 +37,32 @@ def stream_monthly_trend(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every department's monthly totals current, however late a report arrives."""
-    tables = _tables(spark, output, "trend_stream")
-    writer = incidents.keep_monthly_totals(INCIDENTS.stream(spark, data_dir), tables)
-    run_stream(spark, writer, tables.folder, every)
-    return tables.latest().read(incidents.MONTHLY_TOTALS)
+    totals = incidents.monthly_totals(INCIDENTS.stream(spark, data_dir))
+    return totals.maintain(_tables(spark, output, "trend_stream"), every)
 
 
 def stream_top_municipalities(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each year's ranking of the twenty municipalities with the most cases current."""
-    tables = _tables(spark, output, "ranking_stream")
-    writer = incidents.keep_yearly_ranking(INCIDENTS.stream(spark, data_dir), tables)
-    run_stream(spark, writer, tables.folder, every)
-    return tables.latest().read(incidents.RANKING)
+    ranking = incidents.yearly_ranking(INCIDENTS.stream(spark, data_dir))
+    return ranking.maintain(_tables(spark, output, "ranking_stream"), every)
 
 
 def stream_corrected_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep department-year totals right while reports are corrected, moved and withdrawn."""
-    tables = _tables(spark, output, "correction_stream")
-    writer = feed.keep_corrected_totals(INCIDENT_FEED.stream(spark, data_dir), tables)
-    run_stream(spark, writer, tables.folder, every)
-    return tables.latest().read(feed.YEARLY_TOTALS)
+    totals = feed.corrected_totals(INCIDENT_FEED.stream(spark, data_dir))
+    return totals.maintain(_tables(spark, output, "correction_stream"), every)
 
 
 def stream_publication_delays(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count, week by week, the feed's corrections, withdrawals and long overdue messages."""
-    tables = _tables(spark, output, "delay_stream")
-    writer = feed.keep_weekly_delays(INCIDENT_FEED.stream(spark, data_dir), tables)
-    run_stream(spark, writer, tables.folder, every, state_on_disk=True)
-    return tables.latest().read(feed.WEEKLY_DELAYS)
+    weeks = feed.weekly_delays(INCIDENT_FEED.stream(spark, data_dir))
+    return weeks.maintain(_tables(spark, output, "delay_stream"), every)
 
 
 def stream_classify_reports(
@@ -88,6 +80,5 @@ def stream_classify_reports(
         draft.replace("model", count_values(profiles))
         tables.commit(draft)
     model = NaiveBayes(tables.latest().read("model"))
-    writer = feed.append_proposals(INCIDENT_FEED.stream(spark, data_dir), model, tables)
-    run_stream(spark, writer, tables.folder, every, state_on_disk=True)
-    return tables.latest().read(feed.PROPOSALS)
+    proposals = feed.class_proposals(INCIDENT_FEED.stream(spark, data_dir), model)
+    return proposals.maintain(tables, every)

@@ -15,10 +15,10 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atalaya import filesystem
+from atalaya.runtime import no_rows
 
 
 class Snapshot:
@@ -48,8 +48,7 @@ class Snapshot:
         table = self.tables[name]
         schema = T.StructType.fromJson(table["schema"])
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
+            return no_rows(self.spark, schema)
         return self.spark.read.load(paths, table["format"], schema, recursiveFileLookup=True)
 
     def parts(self) -> set[str]:

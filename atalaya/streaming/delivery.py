@@ -1,11 +1,14 @@
-"""Exactly-once building blocks: first deliveries, idempotent batch commits, and running a stream."""
+"""Exactly-once building blocks: first deliveries, running a stream, and tables it keeps current."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from atalaya.runtime import no_rows
 from atalaya.sinks.table_set import Draft, TableSet
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -30,29 +33,6 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return seen.filter("_new").drop("_new")
 
 
-def commit_each_batch(
-    stream: DataFrame, mode: str, tables: TableSet, apply: Callable[[Draft, DataFrame], object]
-) -> DataStreamWriter:
-    """A writer that applies each micro-batch to a draft, and commits it with the batch's number.
-
-    After a stop, Spark may offer the last batch again; the number shows that it is already in.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Even a repeated batch has to be computed in full, or its state would not be saved.
-            batch.count()
-            draft = tables.draft()
-            if batch_id > draft.notes.get("batch_id", -1):
-                apply(draft, batch)
-                tables.commit(draft, batch_id=batch_id)
-        finally:
-            batch.unpersist()
-
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
-
-
 def run_stream(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -63,7 +43,7 @@ def run_stream(
     """Run until all present input is done or, given an interval like ``1 minute``, until stopped.
 
     Progress is kept in the output folder, so a later run resumes where this one ended. State that
-    grows with the input belongs ``on_disk``, unless the session has chosen a state store itself.
+    grows with the input belongs on disk; a state store that the session has chosen is respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     wanted = _STATE_ON_DISK if state_on_disk else {}
@@ -79,3 +59,42 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@dataclass(frozen=True)
+class StreamedTable:
+    """A stored table that a stream keeps current.
+
+    ``apply`` makes each micro-batch's changes in a draft, which is committed with the batch's
+    number. After a stop Spark may offer the last batch again; the number shows that it is in.
+    """
+
+    name: str
+    stream: DataFrame
+    mode: str
+    apply: Callable[[Draft, DataFrame], object]
+    state_on_disk: bool = False
+
+    def maintain(self, tables: TableSet, every: str | None = None) -> DataFrame:
+        """Run the stream as ``run_stream`` does, and return the table as it then stands."""
+        spark = tables.spark
+        writer = self.stream.writeStream.outputMode(self.mode)
+        committing = writer.foreachBatch(partial(self._commit_batch, tables))
+        run_stream(spark, committing, tables.folder, every, self.state_on_disk)
+        draft = tables.draft()
+        if self.name not in draft:
+            self.apply(draft, no_rows(spark, self.stream.schema))
+            tables.commit(draft)
+        return draft.read(self.name)
+
+    def _commit_batch(self, tables: TableSet, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            # Even a repeated batch has to be computed in full, or its state would not be saved.
+            batch.count()
+            draft = tables.draft()
+            if batch_id > draft.notes.get("batch_id", -1):
+                self.apply(draft, batch)
+                tables.commit(draft, batch_id=batch_id)
+        finally:
+            batch.unpersist()

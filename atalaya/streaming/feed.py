@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from atalaya.functions.measures import rolled_up
 from atalaya.models.classification import FEATURES, Classifier, has_class
 from atalaya.operators.revisions import as_versions, live_reports, merge_versions
-from atalaya.sinks.table_set import Draft, TableSet
-from atalaya.streaming.delivery import commit_each_batch, first_deliveries
+from atalaya.sinks.table_set import Draft
+from atalaya.streaming.delivery import StreamedTable, first_deliveries
 
 YEARLY_TOTALS = "yearly_totals"
 WEEKLY_DELAYS = "weekly_delays"
@@ -22,8 +21,8 @@ def _with_stored(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     return rows.unionByName(draft.read(table)) if table in draft else rows
 
 
-def keep_corrected_totals(messages: DataFrame, tables: TableSet) -> DataStreamWriter:
-    """Keep the totals per department and year in step with the reports' current versions.
+def corrected_totals(messages: DataFrame) -> StreamedTable:
+    """The totals per department and year of the reports' current versions.
 
     A streaming aggregation cannot take a row back. The reports are therefore merged into a stored
     table, and the totals lose what a batch's reports counted before and gain what they count now.
@@ -41,14 +40,15 @@ def keep_corrected_totals(messages: DataFrame, tables: TableSet) -> DataStreamWr
         changes = merge_versions(draft, "reports", versions)
         movements = counted(changes.after, 1).union(counted(changes.before, -1))
         groups = _with_stored(draft, YEARLY_TOTALS, movements).groupBy("departamento", "anio")
-        draft.replace(YEARLY_TOTALS, groups.agg(*rolled_up("reports", "total")).filter("reports > 0"))
+        totals = groups.agg(*rolled_up("reports", "total"))
+        draft.replace(YEARLY_TOTALS, totals.filter(F.col("reports") > 0))
 
     needed = (*_MESSAGE, "live", "departamento", "fecha_hecho", "cantidad")
-    return commit_each_batch(as_versions(messages).select(*needed), "append", tables, apply)
+    return StreamedTable(YEARLY_TOTALS, as_versions(messages).select(*needed), "append", apply)
 
 
-def keep_weekly_delays(messages: DataFrame, tables: TableSet) -> DataStreamWriter:
-    """Keep, per week of publication, the messages and how many correct, withdraw or are overdue."""
+def weekly_delays(messages: DataFrame) -> StreamedTable:
+    """Per week of publication, the messages and how many correct, withdraw or are overdue."""
     published = F.col("published_at").cast("date")
     timed = messages.select(
         *_MESSAGE,
@@ -72,14 +72,16 @@ def keep_weekly_delays(messages: DataFrame, tables: TableSet) -> DataStreamWrite
         longest = F.max("max_delay").alias("max_delay")
         draft.replace(WEEKLY_DELAYS, weeks.agg(*rolled_up(*counts), longest))
 
-    return commit_each_batch(first_deliveries(timed), "update", tables, apply)
+    arrivals = first_deliveries(timed)
+    return StreamedTable(WEEKLY_DELAYS, arrivals, "update", apply, state_on_disk=True)
 
 
-def append_proposals(messages: DataFrame, model: Classifier, tables: TableSet) -> DataStreamWriter:
-    """Append a proposed legal class for each revision that has none and is not a withdrawal."""
+def class_proposals(messages: DataFrame, model: Classifier) -> StreamedTable:
+    """A proposed legal class for each revision that has none and is not a withdrawal."""
     unclassified = messages.filter(~F.col("withdrawn") & ~has_class()).select(*_MESSAGE, *FEATURES)
 
     def apply(draft: Draft, new: DataFrame) -> None:
         draft.append(PROPOSALS, model.predict(new).select(*_MESSAGE, "predicted", "probability"))
 
-    return commit_each_batch(first_deliveries(unclassified), "update", tables, apply)
+    arrivals = first_deliveries(unclassified)
+    return StreamedTable(PROPOSALS, arrivals, "update", apply, state_on_disk=True)

@@ -16,8 +16,8 @@ from atalaya.operators.cleaning import (
 from atalaya.operators.olap import TOP_MUNICIPALITIES, totals_by
 from atalaya.operators.ranking import top_k_per_group
 from atalaya.schemas import REPORT_COLUMNS
-from atalaya.sinks.table_set import Draft, TableSet
-from atalaya.streaming.delivery import commit_each_batch
+from atalaya.sinks.table_set import Draft
+from atalaya.streaming.delivery import StreamedTable
 
 MONTHLY_TOTALS = "monthly_totals"
 RANKING = "top_municipalities"
@@ -42,17 +42,19 @@ def append_routed(routed: DataFrame, path: str) -> DataStreamWriter:
     return routed.writeStream.format("parquet").partitionBy("destination").option("path", path)
 
 
-def keep_monthly_totals(raw: DataFrame, tables: TableSet) -> DataStreamWriter:
-    """Store every department's monthly totals after each batch. The state is those totals."""
+def monthly_totals(raw: DataFrame) -> StreamedTable:
+    """Every department's monthly totals. They are also the state, which is therefore small."""
+
+    def publish(draft: Draft, totals: DataFrame) -> None:
+        draft.replace(MONTHLY_TOTALS, totals.hint("rebalance"))
+
     months = with_calendar(clean_incidents(raw), "anio", "mes")
     totals = months.groupBy("departamento", "anio", "mes").agg(reports(), total())
-    return commit_each_batch(
-        totals, "complete", tables, lambda draft, batch: draft.replace(MONTHLY_TOTALS, batch)
-    )
+    return StreamedTable(MONTHLY_TOTALS, totals, "complete", publish)
 
 
-def keep_yearly_ranking(raw: DataFrame, tables: TableSet) -> DataStreamWriter:
-    """Store each year's leading municipalities after each batch.
+def yearly_ranking(raw: DataFrame) -> StreamedTable:
+    """Each year's leading municipalities.
 
     The state holds the totals of all municipalities, since any may rise and a leader may fall.
     """
@@ -63,4 +65,4 @@ def keep_yearly_ranking(raw: DataFrame, tables: TableSet) -> DataStreamWriter:
         draft.replace(RANKING, leaders.select("anio", "row_no", *analysis.keys, "total"))
 
     totals = totals_by(clean_incidents(raw), "anio", *analysis.keys)
-    return commit_each_batch(totals, "complete", tables, publish)
+    return StreamedTable(RANKING, totals, "complete", publish)

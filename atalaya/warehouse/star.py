@@ -121,7 +121,8 @@ class Star:
             if held := [name for name in dimension.attributes if name in attributes]:
                 columns = self.dimensions[dimension.table].select(dimension.key, *held)
                 keyed.append((columns, [dimension.key]))
-        return join_all(self.facts, lookups(keyed)).select(*attributes, "cantidad")
+        wanted = dict.fromkeys([*attributes, "cantidad"])
+        return join_all(self.facts, lookups(keyed)).select(*wanted)
 
     def check_ids(self) -> None:
         """Raise unless every id in the facts names exactly one row of its dimension."""
