@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +22,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob pattern, from last to first."""
     files, location = _locate(spark, pattern)
-    matches = files.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    for match in reversed(files.globStatus(location) or []):
+        yield match.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -41,7 +43,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which appears whole or not at all."""
     files, location = _locate(spark, path)
     pending = location.suffix(".pending")
-    stream = files.create(pending)
+    stream = files.create(pending, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:

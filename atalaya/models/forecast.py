@@ -27,7 +27,7 @@ from atalaya.operators.series import (
     time_features,
 )
 from atalaya.runtime import checkpoint
-from atalaya.sinks.tables import write_table
+from atalaya.sinks.editions import commit_edition, current_path, new_path
 
 HORIZON = 3
 CHART_MONTHS = 36
@@ -82,14 +82,16 @@ class Forecaster:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
-        """Read a saved forecaster."""
-        first_months = spark.read.parquet(f"{folder}/first_months")
-        return cls(PipelineModel.load(f"{folder}/model"), first_months)
-
-    def save(self, folder: str) -> None:
-        """Write the model, whose first stage records the order of the features, and the months."""
-        self.model.write().overwrite().save(f"{folder}/model")
-        write_table(self.first_months, folder, "first_months")
+        """Read the forecaster last saved in a folder."""
+        path = current_path(spark, folder)
+        return cls(PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/first_months"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model with its feature order and first months, in place of the last one."""
+        path = new_path(spark, folder)
+        self.model.save(f"{path}/model")
+        self.first_months.write.parquet(f"{path}/first_months")
+        commit_edition(spark, path, features=self.model.stages[0].getInputCols())
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the unclamped ``prediction`` to rows that have the features."""

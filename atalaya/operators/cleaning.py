@@ -3,13 +3,13 @@
 Text is never trimmed or folded, and repeated rows are kept, because equal reports all count.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.dates import calendar_parts
-from atalaya.functions.parsing import day_first_date, whole_number, year_first_date
+from atalaya.functions.parsing import whole_number, year_first_date
 from atalaya.schemas import (
     API_KEYS,
     PUBLISHED_HEADERS,
@@ -20,6 +20,9 @@ from atalaya.schemas import (
 
 _ALL_SPELLINGS = PUBLISHED_HEADERS | API_KEYS
 
+# Reads text as a date, or as null: one of those in ``functions.parsing``, or any other.
+DateLayout = Callable[[Column], Column]
+
 
 def normalize_columns(raw: DataFrame, names: Mapping[str, str] = _ALL_SPELLINGS) -> DataFrame:
     """Rename published headers and API keys to the column names used everywhere else."""
@@ -27,12 +30,11 @@ def normalize_columns(raw: DataFrame, names: Mapping[str, str] = _ALL_SPELLINGS)
     return raw if renamed == raw.columns else raw.toDF(*renamed)
 
 
-def read_date(raw: DataFrame, column: str, day_first: bool = False) -> Column:
+def read_date(raw: DataFrame, column: str, layout: DateLayout = year_first_date) -> Column:
     """A column of text, dates or timestamps as dates; null where it cannot be read."""
     if dict(raw.dtypes)[column] in ("date", "timestamp", "timestamp_ntz"):
         return F.col(column).cast("date")
-    parse = day_first_date if day_first else year_first_date
-    return parse(F.col(column).cast("string"))
+    return layout(F.col(column).cast("string"))
 
 
 def read_count(raw: DataFrame, column: str) -> Column:
@@ -51,10 +53,13 @@ def _or_raise(value: Column, column: str) -> Column:
 
 
 def parse_date(
-    raw: DataFrame, column: str = "fecha_hecho", strict: bool = False, day_first: bool = False
+    raw: DataFrame,
+    column: str = "fecha_hecho",
+    strict: bool = False,
+    layout: DateLayout = year_first_date,
 ) -> DataFrame:
     """Make a column a date. An unreadable one becomes null, or an error if ``strict``."""
-    date = read_date(raw, column, day_first)
+    date = read_date(raw, column, layout)
     return raw.withColumn(column, _or_raise(date, column) if strict else date)
 
 
@@ -82,13 +87,13 @@ def fill_category(
 def clean_incidents(
     raw: DataFrame,
     strict: bool = False,
-    day_first: bool = False,
+    layout: DateLayout = year_first_date,
     fill_class: bool = True,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The dated records of any raw source, as the ``keep`` columns and the 11 report columns."""
     require_columns(raw.columns, REPORT_COLUMNS, "the raw records", _ALL_SPELLINGS)
-    dated = drop_undated(parse_date(normalize_columns(raw), strict=strict, day_first=day_first))
+    dated = drop_undated(parse_date(normalize_columns(raw), strict=strict, layout=layout))
     counted = coerce_count(dated, strict=strict)
     return (fill_category(counted) if fill_class else counted).select(*keep, *REPORT_COLUMNS)
 

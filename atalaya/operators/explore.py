@@ -128,12 +128,16 @@ def yearly_spread(incidents: DataFrame, precision: int = 14) -> DataFrame:
     ]
     placed = with_calendar(incidents.dropna(subset="cod_muni"), "anio")
     years = placed.groupBy("anio").agg(reports(), *sketches)
-    merged = [F.hll_union_agg(name).alias(name) for name in counted]
+    # An empty row keeps the line for all years when there is no report at all.
+    padded = years.unionByName(incidents.sparkSession.range(1).drop("id"), allowMissingColumns=True)
+    own_and_all = F.explode(F.array_distinct(F.array("anio", F.lit(None))))
     # A sketch's estimate depends on the order of its input until it has been through a union.
-    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in counted]
-    return years.rollup("anio").agg(*rolled_up("reports"), *merged).select(
-        "anio", "reports", *estimates
-    )
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union(F.hll_union_agg(name), F.hll_union_agg(name))).alias(name)
+        for name in counted
+    ]
+    scopes = padded.withColumn("anio", own_and_all).groupBy("anio")
+    return scopes.agg(*rolled_up("reports"), *estimates)
 
 
 def frequent_profiles(incidents: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

@@ -19,15 +19,20 @@ HOT_KEYS = 10_000
 _ROW_OVERHEAD = 32
 
 
+def _content_bytes(column: T.StructField) -> str:
+    """SQL for the bytes that a value takes beyond its slot in the row; generous if nested."""
+    kind, value = column.dataType, f"`{column.name}`"
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"octet_length({value})"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"8L * (array_size({value}) + 2)"
+    return "0" if isinstance(kind, T.AtomicType) else f"8L * octet_length(to_json({value}))"
+
+
 def _row_bytes(table: DataFrame) -> DataFrame:
-    """The size of each row of a table of scalars, texts and arrays of scalars."""
-    terms = [f"{_ROW_OVERHEAD + 8 * len(table.columns)}L"]
-    for column in table.schema:
-        if isinstance(column.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            terms.append(f"coalesce(4 * octet_length(to_json(`{column.name}`)), 0)")
-    return table.selectExpr(f"{' + '.join(terms)} AS bytes")
+    fixed = _ROW_OVERHEAD + 8 * len(table.columns)
+    content = " + ".join(f"coalesce({_content_bytes(column)}, 0)" for column in table.schema)
+    return table.selectExpr(f"{fixed}L + {content} AS bytes")
 
 
 def fit_for_broadcast(tables: Sequence[DataFrame]) -> list[bool]:

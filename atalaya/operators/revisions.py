@@ -76,7 +76,7 @@ def merge_versions(draft: Draft, table: str, versions: DataFrame) -> Changes:
     else:
         untouched = before = arrivals.limit(0)
         after = arrivals
-    gathered = after.select("*", _bucket()).hint("rebalance", "bucket")
+    gathered = after.select("*", _bucket()).repartitionByRange("bucket", "report_id")
     draft.replace_buckets(table, gathered.unionByName(untouched.select("*", _bucket())), buckets)
     return Changes(before, after)
 

@@ -99,7 +99,7 @@ def saved_forecaster_reuse(
     """Train and save the national ``forecaster``, and show that the saved copy predicts the same."""
     folder = f"{output_folder(spark, output)}/forecaster"
     training = _Training(file_incidents(spark, data_dir))
-    training.forecaster.save(folder)
+    training.forecaster.save(spark, folder)
     loaded = Forecaster.load(spark, folder).backtest(training.series)
     both = training.predictions().join(
         loaded.selectExpr("month_start", "prediction AS loaded_prediction"), "month_start"

@@ -15,11 +15,9 @@ def write_results(spark: SparkSession, results: Results, folder: str) -> dict[st
     published = TableSet(spark, folder)
     draft = published.draft()
     draft.tables.clear()
-    stored = map_concurrently(
-        spark, lambda name: draft.replace(name, results[name], "json"), results
-    )
+    map_concurrently(spark, lambda name: draft.replace(name, results[name], "json"), results)
     published.commit(draft)
-    return dict(zip(results, stored))
+    return {name: draft.read(name) for name in results}
 
 
 def read_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

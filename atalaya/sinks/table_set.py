@@ -1,17 +1,15 @@
 """Tables that change together or not at all.
 
-Spark commits one write at a time, but a warehouse, a report or a micro-batch spans several. Each
-change therefore goes to a new version folder with ordinary DataFrame writes, and counts only once
-a small commit file names the folders that make up each table::
+Spark commits one write at a time, but a warehouse, a report or a micro-batch spans several. They go
+into one edition with ordinary DataFrame writes, and its commit file lists the folders that make up
+each table, including those of earlier editions that did not change::
 
     <folder>/v00000007/<table>/part-*.parquet
-    <folder>/_commits/v00000007.json
+    <folder>/v00000007/_commit.json
 
-A run that stops early leaves the last commit readable, and the next run writes over its remains.
 There may be many readers, but only one writer at a time.
 """
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +17,22 @@ from pyspark.sql import types as T
 
 from atalaya import filesystem
 from atalaya.runtime import no_rows
+from atalaya.sinks import editions
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed while a draft was being written."""
 
 
 class Snapshot:
     """The tables as of one commit, and the ``notes`` that were committed with them."""
 
-    def __init__(self, spark: SparkSession, folder: str, version: int, tables: dict, notes: dict):
+    def __init__(
+        self, spark: SparkSession, folder: str, edition: str | None, tables: dict, notes: dict
+    ):
         self.spark = spark
         self.folder = folder
-        self.version = version
+        self.edition = edition
         self.tables = tables
         self.notes = notes
 
@@ -51,48 +56,52 @@ class Snapshot:
             return no_rows(self.spark, schema)
         return self.spark.read.load(paths, table["format"], schema, recursiveFileLookup=True)
 
-    def parts(self) -> set[str]:
-        """All folders in use, relative to the table set."""
-        return {path for table in self.tables.values() for path in table["parts"].values()}
+    def folders_in_use(self) -> set[str]:
+        """The editions and table parts that this snapshot needs, relative to the table set."""
+        parts = {path for table in self.tables.values() for path in table["parts"].values()}
+        return {self.edition, *parts, *(path.split("/")[0] for path in parts)} - {None}
 
 
 class Draft(Snapshot):
-    """The next version. It reads its own writes, which nobody else sees before the commit."""
+    """The next edition. It reads its own writes, which nobody else sees before the commit."""
 
-    def __init__(self, base: Snapshot):
-        tables, notes = dict(base.tables), dict(base.notes)
-        super().__init__(base.spark, base.folder, base.version + 1, tables, notes)
+    def __init__(self, base: Snapshot, written: set[str]):
+        edition = editions.next_edition(base.spark, base.folder)
+        super().__init__(base.spark, base.folder, edition, dict(base.tables), dict(base.notes))
         self.base = base
-        self.label = f"v{self.version:08d}"
+        self._written = written
 
-    def replace(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
-        """Write a table anew, and return it as stored."""
-        return self._write(name, rows, format, {self.label: f"{self.label}/{name}"})
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Write a table anew."""
+        path = self._write(name, rows, file_format)
+        self._record(name, rows.schema, {}, {self.edition: path}, file_format)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return all of it."""
-        parts = self._parts_of(name) | {self.label: f"{self.label}/{name}"}
-        return self._write(name, rows, "parquet", parts)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        path = self._write(name, rows)
+        self._record(name, rows.schema, self._parts_of(name), {self.edition: path})
 
-    def replace_buckets(self, name: str, rows: DataFrame, buckets: Iterable[int]) -> DataFrame:
+    def replace_buckets(self, name: str, rows: DataFrame, buckets: Iterable[int]) -> None:
         """Write some buckets of a table anew: exactly those in the rows' ``bucket`` column."""
-        written = {str(bucket): f"{self.label}/{name}/bucket={bucket}" for bucket in buckets}
-        return self._write(name, rows, "parquet", self._parts_of(name) | written, "bucket")
+        path = self._write(name, rows, partition_by="bucket")
+        new = {str(bucket): f"{path}/bucket={bucket}" for bucket in buckets}
+        self._record(name, rows.drop("bucket").schema, self._parts_of(name), new)
 
     def _parts_of(self, name: str) -> dict[str, str]:
         return self.tables[name]["parts"] if name in self else {}
 
-    def _write(self, name: str, rows: DataFrame, format: str, parts: dict, *by: str) -> DataFrame:
-        rows.write.partitionBy(*by).save(
-            f"{self.folder}/{self.label}/{name}",
-            format,
-            mode="overwrite",
-            partitionOverwriteMode="static",
-            ignoreNullFields=False,
-        )
-        schema = T.StructType([column for column in rows.schema if column.name not in by])
-        self.tables[name] = {"format": format, "schema": schema.jsonValue(), "parts": parts}
-        return self.read(name)
+    def _write(self, name: str, rows: DataFrame, file_format="parquet", partition_by=None) -> str:
+        path = f"{self.edition}/{name}"
+        writer = rows.write.option("ignoreNullFields", False)
+        writer.save(f"{self.folder}/{path}", file_format, partitionBy=partition_by)
+        return path
+
+    def _record(
+        self, name: str, schema: T.StructType, kept: dict, new: dict, file_format: str = "parquet"
+    ) -> None:
+        self._written.update([self.edition, *new.values()])
+        layout = {"format": file_format, "schema": schema.jsonValue()}
+        self.tables[name] = layout | {"parts": kept | new}
 
 
 class TableSet:
@@ -104,33 +113,40 @@ class TableSet:
         self._written_here: set[str] = set()
 
     def latest(self) -> Snapshot:
-        """The last committed version; version 0, without tables, if there is none."""
-        commit = filesystem.last_match(self.spark, f"{self.folder}/_commits/v*.json")
-        if commit is None:
-            return Snapshot(self.spark, self.folder, 0, {}, {})
-        content = json.loads(filesystem.read_text(self.spark, commit))
-        return Snapshot(self.spark, self.folder, **content)
+        """The last commit; without tables if there is none."""
+        edition = editions.current_edition(self.spark, self.folder)
+        if edition is None:
+            return Snapshot(self.spark, self.folder, None, {}, {})
+        details = editions.edition_details(self.spark, f"{self.folder}/{edition}")
+        return Snapshot(self.spark, self.folder, edition, **details)
 
     def draft(self) -> Draft:
-        """Begin the next version."""
-        return Draft(self.latest())
+        """Begin the next edition."""
+        return Draft(self.latest(), self._written_here)
 
     def commit(self, draft: Draft, **notes) -> None:
-        """Make a draft the latest version, with notes such as how far a load has come."""
+        """Put a draft in force, with notes such as how far a load has come."""
+        if editions.current_edition(self.spark, self.folder) != draft.base.edition:
+            raise ConcurrentWriteError(f"{self.folder} has changed since the draft was begun")
         draft.notes.update(notes)
-        content = {"version": draft.version, "tables": draft.tables, "notes": draft.notes}
-        path = f"{self.folder}/_commits/{draft.label}.json"
-        filesystem.create_text(self.spark, path, json.dumps(content))
-        self._remove_own_outdated_parts(draft)
-
-    def _remove_own_outdated_parts(self, draft: Draft) -> None:
-        """Keep a long run from piling up versions.
-
-        Only folders that this very object wrote are removed, and only once the version before the
-        latest no longer needs them, since it may still be being read.
+        path = f"{self.folder}/{draft.edition}"
+        editions.commit_edition(self.spark, path, tables=draft.tables, notes=draft.notes)
+        self._remove_own_outdated_folders(draft)
+
+    def outdated_editions(self) -> list[str]:
+        """The folders that earlier runs left and no table needs any more, for housekeeping."""
+        latest = self.latest()
+        foreign = set(editions.all_editions(self.spark, self.folder)) - self._written_here
+        unused = foreign - latest.folders_in_use()
+        return [f"{self.folder}/{name}" for name in sorted(unused) if name < (latest.edition or "")]
+
+    def _remove_own_outdated_folders(self, draft: Draft) -> None:
+        """Keep a long run from piling up editions.
+
+        Only folders that this very object wrote are removed, and only once the commit before the
+        latest no longer needs them, since that one may still be being read.
         """
-        current, previous = draft.parts(), draft.base.parts()
-        self._written_here |= current - previous
-        for part in self._written_here - current - previous:
-            filesystem.remove_folder(self.spark, f"{self.folder}/{part}")
-        self._written_here &= current | previous
+        outdated = self._written_here - draft.folders_in_use() - draft.base.folders_in_use()
+        for folder in outdated:
+            filesystem.remove_folder(self.spark, f"{self.folder}/{folder}")
+        self._written_here -= outdated

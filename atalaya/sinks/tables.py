@@ -1,20 +1,27 @@
-"""Plain Parquet tables, each in a folder of its own name under a job's output."""
+"""Single Parquet tables, each in a folder of its own name under a job's output."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from atalaya.runtime import map_concurrently
+from atalaya.sinks.editions import commit_edition, current_path, edition_details, new_path
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a table in place of its last edition, and return it as stored."""
-    path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    spark = rows.sparkSession
+    path = new_path(spark, f"{folder}/{name}")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    commit_edition(spark, path, schema=rows.schema.jsonValue())
+    return _stored(spark, path, rows.schema)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -22,3 +29,9 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     stored = map_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
     return dict(zip(tables, stored))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as a job last wrote it."""
+    path = current_path(spark, f"{folder}/{name}")
+    return _stored(spark, path, T.StructType.fromJson(edition_details(spark, path)["schema"]))

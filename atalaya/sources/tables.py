@@ -42,7 +42,7 @@ class ParquetSource:
             # A file stream takes a folder or a pattern, but not the name of a single file.
             path = f"{path[:-1]}[{path[-1]}]"
             stored = self._stored_schema(spark, path)
-        elif filesystem.last_match(spark, f"{path}/[^_.]*"):
+        elif any(filesystem.names_descending(spark, f"{path}/[^_.]*")):
             stored = self._stored_schema(spark, path)
         else:
             stored = self.schema

@@ -72,7 +72,7 @@ class StreamedTable:
     name: str
     stream: DataFrame
     mode: str
-    apply: Callable[[Draft, DataFrame], object]
+    apply: Callable[[Draft, DataFrame], None]
     state_on_disk: bool = False
 
     def maintain(self, tables: TableSet, every: str | None = None) -> DataFrame:

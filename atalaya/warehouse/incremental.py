@@ -51,7 +51,7 @@ class FeedFollower(ABC):
             years = pending[start : start + years_per_commit]
             loaded = loaded | {str(year): sizes[year] for year in years}
             self.load(feed.filter(published.isin(years)), loaded=loaded)
-        if not pending and not state.version:
+        if not pending and state.edition is None:
             self.load(feed)
 
     @abstractmethod

@@ -59,8 +59,9 @@ class Warehouse:
         clean = load_clean()
         draft = self.write_dimensions(clean)
         dimensions = stored_dimensions(draft)
-        star = Star(draft.replace(FACT_TABLE, build_facts(clean, dimensions, lossless)), dimensions)
+        draft.replace(FACT_TABLE, build_facts(clean, dimensions, lossless))
         if verify:
+            star = Star(draft.read(FACT_TABLE), dimensions)
             star.check_ids()
             star.check_totals(clean)
         self._tables.commit(draft)
@@ -68,7 +69,7 @@ class Warehouse:
         return "rebuilt" if existed else "built"
 
     def write_dimensions(self, clean: DataFrame) -> Draft:
-        """The first half of a build: the dimensions of the next version, written but not in force."""
+        """The first half of a build: the new dimensions, written but not yet in force."""
         draft = self._tables.draft()
         dimensions = build_dimensions(clean)
         map_concurrently(self.spark, lambda name: draft.replace(name, dimensions[name]), dimensions)

@@ -20,6 +20,7 @@ from atalaya.models.naive_bayes import NaiveBayes
 from atalaya.models.training import NotEnoughDataError
 from atalaya.plans import classifiers
 from atalaya.plans.inputs import file_incidents
+from atalaya.sinks.tables import read_table
 from tests.compare import rows_of
 from tests.made_up import incident, write_inputs
 
@@ -47,7 +48,7 @@ def test_the_forest_beats_naming_the_commonest_class(spark, request, folder):
 def test_comparison_and_confusions_agree_with_the_predictions(spark, awkward_dir, tmp_path):
     metrics = classifiers.classifier_comparison(spark, awkward_dir, str(tmp_path)).collect()
     matrix = classifiers.classifier_confusions(spark, awkward_dir)
-    assert rows_of(matrix) == rows_of(spark.read.parquet(f"{tmp_path}/confusions"), *matrix.columns)
+    assert rows_of(matrix) == rows_of(read_table(spark, str(tmp_path), "confusions"), *matrix.columns)
     for model in ("random_forest", "naive_bayes"):
         predictions = getattr(classifiers, f"{model}_predictions")(spark, awkward_dir)
         pairs = rows_of(predictions, "label", "predicted")
@@ -94,9 +95,10 @@ def test_proposals_mostly_name_the_commonest_class_of_like_reports(spark, medium
 def test_saved_models_predict_as_the_fitted_ones(spark, awkward_dir, tmp_path):
     train, test = _profiles(spark, awkward_dir)
     forest, bayes = Forest.fit(train, trees=5), NaiveBayes.fit(train)
-    forest.save(str(tmp_path))
+    forest.save(spark, str(tmp_path))
     stored_table = classifiers.naive_bayes_model(spark, awkward_dir)
-    for fitted, loaded in ((forest, Forest.load(str(tmp_path))), (bayes, NaiveBayes(stored_table))):
+    copies = Forest.load(spark, str(tmp_path)), NaiveBayes(stored_table)
+    for fitted, loaded in zip((forest, bayes), copies):
         before, after = (model.predict(test).drop("probabilities") for model in (fitted, loaded))
         assert rows_of(before) == rows_of(after)
 

@@ -11,6 +11,7 @@ from atalaya.operators.cleaning import clean_incidents, coerce_count
 from atalaya.operators.quality import UnreadableValuesError
 from atalaya.plans import ingest
 from atalaya.schemas import PUBLISHED_HEADERS, REPORT_COLUMNS, MissingColumnError
+from atalaya.sinks.tables import read_table
 from tests.compare import rows_of
 from tests.made_up import api_record, frame, write_inputs
 
@@ -83,4 +84,4 @@ def test_strict_load_goes_ahead_when_only_nulls_are_amiss(spark, tmp_path):
     data = write_inputs(tmp_path, api_records=[api_record(cantidad=None), api_record(None)])
     offenders = ingest.strict_load_check(spark, data, str(tmp_path))
     assert (offenders.columns, offenders.count()) == (["column_name", "raw_value", "records"], 0)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/clean_incidents"), "cantidad") == [(1,)]
+    assert rows_of(read_table(spark, str(tmp_path), "clean_incidents"), "cantidad") == [(1,)]

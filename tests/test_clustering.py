@@ -8,6 +8,7 @@ from atalaya.models import kmeans, silhouette
 from atalaya.models.points import distinct_sites, summarize
 from atalaya.plans import clustering
 from atalaya.plans.inputs_sql import FILE_ROWS, TOTAL
+from atalaya.sinks.tables import read_table
 from tests.compare import rows_of, run_sql
 from tests.made_up import incident, write_inputs
 
@@ -61,7 +62,7 @@ def test_scores_describe_the_stored_assignments(spark, data_dir, tmp_path):
     scores = scores.set_index("k").sort_index()
     assert list(scores.index) == list(range(3, 9)) and scores.cost.is_monotonic_decreasing
     assert list(scores.index[scores.best]) == [scores.mean_silhouette.idxmax()]
-    for k, profiles in spark.read.parquet(f"{tmp_path}/assignments").toPandas().groupby("k"):
+    for k, profiles in read_table(spark, str(tmp_path), "assignments").toPandas().groupby("k"):
         mean = _silhouettes(_positions(profiles), profiles.cluster).mean()
         expected = [len(profiles), (_assert_settled(profiles, k) ** 2).sum(), mean]
         assert list(scores.loc[k, ["points", "cost", "mean_silhouette"]]) == pytest.approx(expected)
@@ -74,13 +75,13 @@ def test_the_study_labels_every_profile_under_the_best_k(spark, data_dir, tmp_pa
     _assert_settled(profiles, k)
     expected = _silhouettes(_positions(profiles), profiles.cluster)
     assert profiles.silhouette.to_numpy() == pytest.approx(expected)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/cluster_scores").filter("best"), "k") == [(k,)]
-    assert spark.read.parquet(f"{tmp_path}/cluster_summaries").count() == 3 * k
+    assert rows_of(read_table(spark, str(tmp_path), "cluster_scores").filter("best"), "k") == [(k,)]
+    assert read_table(spark, str(tmp_path), "cluster_summaries").count() == 3 * k
 
 
 def test_boxes_describe_the_stored_assignment(spark, data_dir, tmp_path):
     boxes = rows_of(clustering.cluster_box_summary(spark, data_dir, str(tmp_path)))
-    profiles = spark.read.parquet(f"{tmp_path}/summarized_assignment").toPandas()
+    profiles = read_table(spark, str(tmp_path), "summarized_assignment").toPandas()
     _assert_settled(profiles, 8)
     assert len(boxes) == 24
     for cluster, measure, *numbers in boxes:

@@ -61,3 +61,4 @@ def test_department_cuts(spark, data_dir, many_partitions):
 def test_nothing_is_estimated_of_no_rows(spark, empty_dir):
     for job in (series.approx_monthly_cuts, series.approx_municipality_cuts):
         assert job(spark, empty_dir).count() == 0
+    assert rows_of(dashboard.approx_distinct_kpis(spark, empty_dir)) == [(None, 0, 0, 0)]

@@ -80,7 +80,7 @@ def test_a_year_is_loaded_again_only_if_it_gained_messages(spark, tmp_path):
     tables = TableSet(spark, f"{data}/current_reports")
     for _ in range(2):
         assert feed.feed_upsert(spark, data, data, years_per_commit=1).count() == 2
-        assert tables.latest().version == 2
+        assert tables.latest().edition == "v00000002"
     write_inputs(tmp_path, incident_feed=[message(3)])
     assert feed.feed_upsert(spark, data, data, years_per_commit=1).count() == 3
-    assert tables.latest().version == 3
+    assert tables.latest().edition == "v00000003"

@@ -18,6 +18,7 @@ from atalaya.plans import forecasting
 from atalaya.plans.reports_sql import MONTHLY_TREND
 from atalaya.plans.series_sql import MUNICIPALITY_MONTHLY_SERIES
 from atalaya.sinks.results import read_results
+from atalaya.sinks.tables import read_table
 from tests.compare import rows_of, run_sql
 from tests.made_up import frame, incident, write_inputs
 from tests.test_estimates import assert_is_cut
@@ -80,7 +81,7 @@ def test_the_national_run(spark, awkward_dir, by_hand, tmp_path):
     published = read_results(spark, f"{tmp_path}/forecast_report")
     sizes = {"metrics": 1, "history": len(train) + 24, "forecast": 3, "band_matrix": 9}
     assert {name: rows.count() for name, rows in published.items()} == sizes
-    assert len(spark.read.parquet(f"{tmp_path}/features").columns) == 12
+    assert len(read_table(spark, str(tmp_path), "features").columns) == 12
 
 
 def test_the_chart_shows_three_years_and_then_the_forecast(spark, awkward_dir, by_hand):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from atalaya.models import patterns
 from atalaya.plans import associations, associations_sql
 from atalaya.plans.inputs import file_incidents
+from atalaya.sinks.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -40,5 +41,5 @@ def test_itemsets_equal_those_of_fp_growth(spark, small_dir):
 
 def test_the_study_writes_itemsets_beside_its_rules(spark, awkward_dir, tmp_path):
     assert associations.association_study(spark, awkward_dir, str(tmp_path)).count() > 0
-    stored = spark.read.parquet(f"{tmp_path}/itemsets")
+    stored = read_table(spark, str(tmp_path), "itemsets")
     assert_matches_sql(stored, awkward_dir, associations_sql.FREQUENT_ITEMSETS)

@@ -8,6 +8,7 @@ import urllib.request
 import pytest
 
 from atalaya.plans import ingest
+from atalaya.sinks.tables import read_table
 from atalaya.sources.portal import HttpPages, IncompleteDownloadError, download, scan_api
 from tests.compare import rows_of
 from tests.made_up import api_record, response, write_inputs
@@ -30,9 +31,9 @@ def test_only_complete_pulls_are_written_and_failures_name_their_offset(spark, t
         (4, "failed", 0, 0),
         (5, "complete", 41, 81),
     ]
-    written = spark.read.parquet(f"{data}/raw_records").groupBy("pull_id").count()
+    written = read_table(spark, data, "raw_records").groupBy("pull_id").count()
     assert rows_of(written) == [(1, 4), (3, 4), (5, 81)]
-    assert rows_of(spark.read.parquet(f"{data}/failed_pulls")) == [(2, 2), (4, 0)]
+    assert rows_of(read_table(spark, data, "failed_pulls")) == [(2, 2), (4, 0)]
 
 
 def _portal(folder, records: int) -> str:

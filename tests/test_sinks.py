@@ -1,28 +1,34 @@
 """All-or-nothing table sets and published JSON."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from atalaya.plans import dashboard, reports
 from atalaya.sinks.results import read_results, write_results
-from atalaya.sinks.table_set import TableSet
+from atalaya.sinks.table_set import ConcurrentWriteError, TableSet
+from atalaya.sinks.tables import read_table, write_table
 from tests.compare import rows_of
 from tests.made_up import incident, write_inputs
 
 
+def _failing(spark):
+    return spark.range(1).select(F.raise_error("broken").cast("int").alias("id"))
+
+
 def _commit(tables: TableSet, rows) -> None:
     draft = tables.draft()
     draft.replace("numbers", rows)
     tables.commit(draft)
 
 
-def test_a_draft_is_invisible_and_the_next_run_writes_over_it(spark, tmp_path):
+def test_an_uncommitted_draft_is_never_seen(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     _commit(tables, spark.range(1))
-    assert tables.draft().append("numbers", spark.range(10, 20)).count() == 11
+    abandoned = tables.draft()
+    abandoned.append("numbers", spark.range(10, 20))
+    assert abandoned.read("numbers").count() == 11
     assert rows_of(tables.latest().read("numbers")) == [(0,)]
     draft = tables.draft()
     draft.append("numbers", spark.range(5, 6))
@@ -31,20 +37,33 @@ def test_a_draft_is_invisible_and_the_next_run_writes_over_it(spark, tmp_path):
     assert (rows_of(reopened.read("numbers")), reopened.notes) == ([(0,), (5,)], {"progress": 3})
 
 
-def test_a_version_cannot_be_committed_twice(spark, tmp_path):
+def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     first, second = tables.draft(), tables.draft()
     tables.commit(first)
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentWriteError):
         tables.commit(second)
 
 
-def test_a_run_removes_only_its_own_outdated_versions(spark, tmp_path):
+def test_a_run_removes_only_its_own_outdated_editions(spark, tmp_path):
     _commit(TableSet(spark, str(tmp_path)), spark.range(1))
     later_run = TableSet(spark, str(tmp_path))
     for size in range(2, 6):
         _commit(later_run, spark.range(size))
-    assert sorted(int(path.parent.name[1:]) for path in tmp_path.glob("*/numbers")) == [1, 4, 5]
+    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    assert later_run.outdated_editions() == [f"{later_run.folder}/v00000001"]
+
+
+def test_a_failed_write_leaves_the_last_table_and_no_write_touches_other_files(spark, tmp_path):
+    bystander = tmp_path / "numbers" / "notes.txt"
+    bystander.parent.mkdir()
+    bystander.write_text("kept")
+    write_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="broken"):
+        write_table(_failing(spark), str(tmp_path), "numbers")
+    assert read_table(spark, str(tmp_path), "numbers").count() == 2
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    assert read_table(spark, str(tmp_path), "numbers").count() == 3 and bystander.exists()
 
 
 def test_results_are_utf8_json_records_with_their_nulls(spark, tmp_path):
@@ -57,9 +76,8 @@ def test_results_are_utf8_json_records_with_their_nulls(spark, tmp_path):
 
 def test_one_failing_result_publishes_none(spark, tmp_path):
     write_results(spark, {"a": spark.range(1)}, str(tmp_path))
-    failing = spark.range(1).select(F.raise_error("broken").cast("int").alias("id"))
     with pytest.raises(Exception, match="broken"):
-        write_results(spark, {"a": spark.range(2), "b": failing}, str(tmp_path))
+        write_results(spark, {"a": spark.range(2), "b": _failing(spark)}, str(tmp_path))
     published = read_results(spark, str(tmp_path))
     assert {name: rows.count() for name, rows in published.items()} == {"a": 1}
 
@@ -74,9 +92,9 @@ def test_a_stored_result_is_replayed_without_its_source_unless_recomputed(spark,
 
 def test_a_dashboard_refresh_replaces_the_last(spark, tmp_path):
     for reports_so_far in (1, 2):
-        data = write_inputs(Path(tmp_path), incidents=[incident()])
+        data = write_inputs(tmp_path, incidents=[incident()])
         assert dashboard.dashboard_refresh(spark, data, data).count() == 7
         assert dashboard.dashboard_cube(spark, data, data).count() == 32
-        headline = spark.read.parquet(f"{data}/headline")
+        headline = read_table(spark, data, "headline")
         assert rows_of(headline) == rows_of(dashboard.headline_kpis(spark, data))
         assert headline.first().reports == reports_so_far

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from atalaya.plans import ingest
 from atalaya.schemas import PUBLISHED_HEADERS, REPORT_COLUMNS, MissingColumnError
+from atalaya.sinks.tables import read_table
 from atalaya.sources.csv_exports import scan_csv
 from atalaya.sources.json_pages import check_responses, scan_json
 from tests.compare import rows_of
@@ -45,14 +47,13 @@ def test_a_missing_header_is_named(spark, tmp_path):
         ingest.incident_file_load(spark, data)
 
 
-def test_loading_again_replaces_the_table_and_years_lie_apart(spark, tmp_path, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+def test_loading_again_replaces_the_table_and_years_lie_apart(spark, tmp_path):
     older = write_inputs(tmp_path / "older", incidents=[incident("2018-05-05"), incident()])
     newer = write_inputs(tmp_path / "newer", incidents=[incident(), incident("2021-05-05")])
     ingest.incident_file_load(spark, older, str(tmp_path))
     loaded = ingest.incident_file_load(spark, newer, str(tmp_path))
     assert rows_of(loaded, "anio") == [(2020,), (2021,)]
-    assert spark.read.parquet(f"{tmp_path}/clean_incidents/anio=2021").count() == 1
+    assert {Path(file).parent.name for file in loaded.inputFiles()} == {"anio=2020", "anio=2021"}
 
 
 def test_every_kind_of_body_gets_its_verdict(spark):
@@ -81,7 +82,7 @@ def test_the_last_usable_answer_counts_and_unusable_ones_are_quarantined(spark,
     log = [response(1, 2), response(2, 1), response(3, "[{"), response(4, 2, status=500)]
     data = write_inputs(tmp_path, api_pages=log)
     assert ingest.api_pages_ingest(spark, data, data).count() == 1
-    quarantine = spark.read.parquet(f"{data}/quarantine")
+    quarantine = read_table(spark, data, "quarantine")
     assert rows_of(quarantine, "response_id", "reason") == [(3, "bad_json"), (4, "http_error")]
 
 
@@ -131,7 +132,7 @@ def test_csv_deliveries_are_loaded_or_quarantined_with_a_reason(spark, tmp_path)
     place = ("05", "NORTE", "05001", 'EL "ALTO",\r\nSUR', "URBANA")
     loaded = (1, date(2019, 3, 7), *place, None, None, "RIÑA", "SIN DATO", 3)
     assert rows_of(ingest.csv_ingest(spark, data, data)) == [loaded]
-    quarantine = spark.read.parquet(f"{data}/records/destination=quarantine")
+    quarantine = read_table(spark, data, "records").filter("destination = 'quarantine'")
     assert rows_of(quarantine, "file_id", "reason", "record") == [
         (0, "superseded", None),
         (1, "ragged", f"{CSV_LINE},"),

@@ -8,6 +8,7 @@ from atalaya.operators.cleaning import clean_incidents
 from atalaya.plans import warehouse as jobs
 from atalaya.plans.inputs import api_incidents
 from atalaya.sinks.results import read_results
+from atalaya.sinks.tables import read_table
 from atalaya.warehouse.star import IntegrityError, Star, build_dimensions, build_facts
 from atalaya.warehouse.store import Warehouse
 from tests.compare import rows_of
@@ -84,7 +85,7 @@ def test_a_restarted_build_equals_an_uninterrupted_one(spark, clean, tmp_path):
     assert rows_of(stopped.star().facts) == rows_of(steady.star().facts)
     for name, table in steady.star().dimensions.items():
         assert rows_of(stopped.star().dimensions[name]) == rows_of(table)
-    assert len(list(tmp_path.glob("stopped/v*/*"))) == 5
+    assert sum(path.is_dir() for path in tmp_path.glob("stopped/v*/*")) == 5
 
 
 def test_the_seeded_tables_can_be_queried_with_sql(spark, tmp_path):
@@ -123,4 +124,4 @@ def test_the_report_reuses_the_warehouse_and_publishes_nothing_on_failure(spark,
 def test_a_cold_start_reports_unusable_responses(spark, tmp_path):
     data = write_inputs(tmp_path, api_pages=[response(1, 2), response(2, "{}", offset=2)])
     assert rows_of(jobs.cold_start_report(spark, data, data)) == [("NORTE", 2020, 2)]
-    assert rows_of(spark.read.parquet(f"{data}/quarantine"), "reason") == [("not_array",)]
+    assert rows_of(read_table(spark, data, "quarantine"), "reason") == [("not_array",)]
