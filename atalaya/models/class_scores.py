@@ -30,7 +30,8 @@ def confusions(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per model, the reports of every label and prediction, and all those of the label."""
     axes = {"label": classes, "predicted": classes}
     matrix = dense_crosstab(scored, axes, rolled_up("reports"), ["model"])
-    return matrix.withColumn("label_rows", F.sum("reports").over(Window.partitionBy("model", "label")))
+    same_label = Window.partitionBy("model", "label")
+    return matrix.withColumn("label_rows", F.sum("reports").over(same_label))
 
 
 def _chance_of(name: Column) -> Column:
@@ -69,10 +70,10 @@ def class_metrics(matrix: DataFrame) -> DataFrame:
     def ratio(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    model = Window.partitionBy("model")
+    model, same_prediction = Window.partitionBy("model"), Window.partitionBy("model", "predicted")
     hits, tested, predicted = F.col("reports"), F.col("label_rows"), F.col("predicted_rows")
     return (
-        matrix.withColumn("predicted_rows", F.sum(hits).over(Window.partitionBy("model", "predicted")))
+        matrix.withColumn("predicted_rows", F.sum(hits).over(same_prediction))
         .filter((F.col("label") == F.col("predicted")) & (tested > 0))
         .select(
             "model",

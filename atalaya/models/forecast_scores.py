@@ -1,11 +1,11 @@
-"""How good forecasts are. The input is feature months with a ``split`` and a ``prediction``."""
+"""How good forecasts are. The input is months with their actual total and a ``prediction``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.measures import BANDS, band, clamp_round
+from atalaya.functions.measures import BANDS, band, clamp
 from atalaya.operators.grouping import cut_columns, dense_crosstab, quantile_cuts
 from atalaya.operators.joins import attach_summary
 from atalaya.runtime import checkpoint
@@ -13,34 +13,37 @@ from atalaya.runtime import checkpoint
 METRICS = ("rmse", "mae", "mape", "accuracy")
 
 
-def _test_months(predictions: DataFrame) -> DataFrame:
+def held_out(predictions: DataFrame) -> DataFrame:
+    """The months of the test split."""
     return predictions.filter(F.col("split") == "test")
 
 
-def _accuracy(digits: int) -> Column:
-    return clamp_round(100 - F.col("mape"), digits=digits)
+def _accuracy() -> Column:
+    return clamp(100 - F.col("mape"))
 
 
-def forecast_errors(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The ``METRICS`` over the test months of each series.
+def forecast_errors(
+    predictions: DataFrame, keys: Sequence[str] = (), actual: str = "total"
+) -> DataFrame:
+    """The ``METRICS`` of each group of predictions.
 
     The percentage error divides by at least 1, so that it stays finite in an empty month.
     ``accuracy`` is what the mean percentage error leaves of 100.
     """
-    error = F.abs(F.col("total") - F.col("prediction"))
-    errors = _test_months(predictions).groupBy(*keys).agg(
+    error = F.abs(F.col(actual) - F.col("prediction"))
+    errors = predictions.groupBy(*keys).agg(
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg(error).alias("mae"),
-        F.avg(100 * error / F.greatest("total", F.lit(1))).alias("mape"),
+        F.avg(100 * error / F.greatest(actual, F.lit(1))).alias("mape"),
     )
-    return errors.withColumn("accuracy", _accuracy(digits=6))
+    return errors.withColumn("accuracy", F.round(_accuracy(), 6))
 
 
 def rounded_errors(errors: DataFrame) -> DataFrame:
     """``forecast_errors`` as they are published; accuracy follows the rounded percentage error."""
     digits = {"rmse": 1, "mae": 1, "mape": 2}
     shown = errors.withColumns({name: F.bround(name, places) for name, places in digits.items()})
-    return shown.withColumn("accuracy", _accuracy(digits=2))
+    return shown.withColumn("accuracy", F.bround(_accuracy(), 2))
 
 
 def band_confusion(
@@ -56,6 +59,7 @@ def band_confusion(
         "actual_band": band(F.col("total"), cut_columns()),
         "predicted_band": band(F.col("prediction"), cut_columns()),
     }
-    graded = attach_summary(_test_months(months), cuts, keys).withColumns(bands)
-    matrix = dense_crosstab(graded, dict.fromkeys(bands, BANDS), [F.count("*").alias("months")], keys)
+    graded = attach_summary(held_out(months), cuts, keys).withColumns(bands)
+    axes = dict.fromkeys(bands, BANDS)
+    matrix = dense_crosstab(graded, axes, [F.count("*").alias("months")], keys)
     return attach_summary(matrix, cuts, keys)

@@ -98,7 +98,7 @@ def refine(
     starts: Sequence[Sequence[Sequence[float]]],
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[Clustering]:
-    """Lloyd's algorithm over all ``distinct_sites`` from each start, until no point changes cluster.
+    """Lloyd's algorithm over all ``distinct_sites`` from each start, until no point moves.
 
     Clusters keep the numbers of their starting centres.
     """
@@ -186,7 +186,7 @@ def fit(
 
 
 def assign(points: DataFrame, axes: Sequence[str], clusterings: dict[int, Clustering]) -> DataFrame:
-    """Each point once per clustering, with that clustering's ``k``, ``cluster`` and ``distance``."""
+    """Each point once per clustering, with its ``k``, ``cluster`` and ``distance``."""
     memberships = [F.struct(F.lit(k), each.membership(axes)) for k, each in clusterings.items()]
     layout = "array<struct<k: int, _member: struct<cluster: int, distance: double>>>"
     return points.select("*", F.inline(F.array(*memberships).cast(layout))).select(

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.measures import sum_or_zero
+from atalaya.functions.measures import rolled_up, sum_or_zero
 from atalaya.models.classification import FEATURES, class_names, with_winner
 from atalaya.operators.joins import Lookup, join_all, lookups
 from atalaya.runtime import checkpoint
@@ -20,7 +20,7 @@ from atalaya.runtime import checkpoint
 def count_values(profiles: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The ``reports`` per ``label``, ``feature`` and ``feature_value``: all the model learns."""
     values = profiles.unpivot(["label", "reports"], list(features), "feature", "feature_value")
-    return values.groupBy("label", "feature", "feature_value").agg(F.sum("reports").alias("reports"))
+    return values.groupBy("label", "feature", "feature_value").agg(*rolled_up("reports"))
 
 
 class NaiveBayes:
@@ -50,7 +50,7 @@ class NaiveBayes:
         return cls(checkpoint(count_values(profiles, features)), smoothing)
 
     def table(self) -> DataFrame:
-        """Every class with every value seen: its ``reports``, ``likelihood`` and class ``prior``."""
+        """Every class with every value seen: ``reports``, ``likelihood`` and class ``prior``."""
         features = F.lit(list(self._distinct_values)).cast("array<string>")
         distinct = F.lit(list(self._distinct_values.values())).cast("array<long>")
         values = F.map_from_arrays(features, distinct)[F.col("feature")]

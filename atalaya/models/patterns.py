@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.measures import share_reaches
 from atalaya.operators.joins import attach_summary, null_safe_join
 from atalaya.operators.ranking import top_k_per_group
-from atalaya.runtime import checkpoint
+from atalaya.runtime import checkpoint, spread
 
 BASKET_COLUMNS = ("zona", "sexo", "arma_medio", "spoa_caracterizacion")
 ITEMSET_SUPPORT = 0.03
@@ -48,18 +48,20 @@ def count_baskets(
 
 
 def count_itemsets(baskets: DataFrame, min_support: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Every set of ``items`` with enough support: the ``baskets`` that hold it, of ``all_baskets``."""
+    """Each set of ``items`` with enough support, and its ``baskets`` out of ``all_baskets``."""
     choices = F.explode(F.expr("sequence(0, shiftleft(1, size(items)) - 1)"))
     chosen = F.filter("items", lambda _, place: F.getbit("choice", place) == 1)
     counts = checkpoint(
-        baskets.withColumn("choice", choices)
+        spread(baskets, *keys, "items")
+        .withColumn("choice", choices)
         .groupBy(*keys, chosen.alias("items"))
         .agg(F.sum("baskets").alias("baskets"))
     )
     # Every basket holds the empty set.
-    totals = counts.filter(F.size("items") == 0).select(*keys, F.col("baskets").alias("all_baskets"))
+    empty = F.size("items") == 0
+    totals = counts.filter(empty).select(*keys, F.col("baskets").alias("all_baskets"))
     frequent = share_reaches(F.col("baskets"), F.col("all_baskets"), min_support)
-    return checkpoint(attach_summary(counts.filter(F.size("items") > 0), totals, keys).filter(frequent))
+    return checkpoint(attach_summary(counts.filter(~empty), totals, keys).filter(frequent))
 
 
 def _support() -> Column:

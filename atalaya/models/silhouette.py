@@ -45,7 +45,8 @@ def _tiles(sites: DataFrame, targets: DataFrame, axes: Sequence[str], by: Sequen
     tile = [*by, "_row", "_column"]
     # Tiles are small but slow, so Spark must not size the tasks by their bytes.
     tasks = min(rows * columns, 4 * sites.sparkSession.sparkContext.defaultParallelism)
-    return down.unionByName(across, allowMissingColumns=True).repartition(tasks, *tile).groupBy(*tile)
+    both = down.unionByName(across, allowMissingColumns=True)
+    return both.repartition(tasks, *tile).groupBy(*tile)
 
 
 def _distance_sums(
@@ -136,7 +137,7 @@ def estimate_silhouettes(
 
 
 def score_cluster_counts(scored: DataFrame) -> DataFrame:
-    """Per ``k`` of assigned and scored points: cost, mean silhouette, and whether it is the best."""
+    """Per ``k`` of assigned and scored points: cost, mean silhouette, and whether it is best."""
     scores = scored.groupBy("k").agg(
         F.count("*").alias("points"),
         F.sum(F.col("distance") ** 2).alias("cost"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from atalaya.functions.measures import date_span, reports, rolled_up, share_reaches, total
 from atalaya.operators.cleaning import with_calendar
 from atalaya.operators.grouping import group_by_each
-from atalaya.runtime import checkpoint
 
 PLACE_CODES = ("cod_depto", "cod_muni")
 BREAKDOWNS = ("departamento", "zona", "sexo", "arma_medio")

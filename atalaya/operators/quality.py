@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.measures import date_span, reports
 from atalaya.operators.cleaning import read_count, read_date
+from atalaya.operators.explore import PLACE_CODES, tally
 from atalaya.runtime import checkpoint
 
+_PLACE_NAMES = ("departamento", "municipio")
+
 
 class UnreadableValuesError(ValueError):
     """A strict load met dates or counts that it cannot read; ``offenders`` lists them all."""
@@ -54,23 +56,42 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def require_readable(raw: DataFrame) -> DataFrame:
-    """Raise if any date or count is unreadable; otherwise return the empty list of offenders."""
+def require_readable(raw: DataFrame) -> None:
+    """Raise if any date or count is unreadable, naming the commonest such value."""
     offenders = checkpoint(unreadable_values(raw))
     worst = offenders.orderBy(F.desc("records"), "column_name", "raw_value").first()
     if worst:
         complaint = f"Cannot read {worst.column_name} {worst.raw_value!r}"
         raise UnreadableValuesError(f"{complaint} in {worst.records} record(s)", offenders)
-    return offenders
+
+
+def _spellings(incidents: DataFrame) -> DataFrame:
+    return tally(incidents.dropna(subset=list(PLACE_CODES)), *PLACE_CODES, *_PLACE_NAMES)
 
 
 def name_conflicts(incidents: DataFrame) -> DataFrame:
     """The spellings of every municipality code that has several, with their reports and dates."""
-    codes = ["cod_depto", "cod_muni"]
-    names = ["departamento", "municipio"]
-    coded = incidents.dropna(subset=codes)
-    spellings = checkpoint(coded.groupBy(*codes, *names).agg(reports(), *date_span()))
-    counts = spellings.groupBy(*codes).agg(F.count("*").cast("int").alias("spellings"))
-    return spellings.join(counts.filter(F.col("spellings") > 1), codes).select(
-        *codes, *names, "spellings", "reports", "first_date", "last_date"
+    spellings = checkpoint(_spellings(incidents).drop("total"))
+    counts = spellings.groupBy(*PLACE_CODES).agg(F.count("*").cast("int").alias("spellings"))
+    return spellings.join(counts.filter(F.col("spellings") > 1), list(PLACE_CODES)).select(
+        *PLACE_CODES, *_PLACE_NAMES, "spellings", "reports", "first_date", "last_date"
+    )
+
+
+def merge_spellings(incidents: DataFrame) -> DataFrame:
+    """The cases of each municipality code, under the complete spelling with the most reports.
+
+    ``elsewhere`` counts the cases under its other spellings, which a ranking by names splits off.
+    """
+    incomplete = F.isnull("departamento") | F.isnull("municipio")
+    preference = F.struct(incomplete, -F.col("reports"), *_PLACE_NAMES, "total")
+    preferred = F.min(preference)
+    return (
+        _spellings(incidents)
+        .groupBy(*PLACE_CODES)
+        .agg(
+            *(preferred[name].alias(name) for name in _PLACE_NAMES),
+            F.sum("total").alias("total"),
+            (F.sum("total") - preferred["total"]).alias("elsewhere"),
+        )
     )

@@ -37,10 +37,11 @@ def _cells(incidents: DataFrame, selections: DataFrame, keys: Sequence[str]) ->
         .groupBy(month_start("day").alias("month_start"))
         .agg(F.bit_or(F.expr("shiftleft(1L, dayofmonth(day))")).alias("cuts"))
     )
+    cuts_ahead = F.expr("bit_count(shiftright(cuts, dayofmonth(fecha_hecho) + 1))")
     stretched = (
         incidents.withColumn("month_start", month_start("fecha_hecho"))
         .join(F.broadcast(cuts), "month_start", "left")
-        .withColumn("cuts_ahead", F.expr("bit_count(shiftright(cuts, dayofmonth(fecha_hecho) + 1))"))
+        .withColumn("cuts_ahead", cuts_ahead)
     )
     return checkpoint(tally(stretched, *ALLOWED_VALUES, *keys, "month_start", "cuts_ahead"))
 

@@ -21,7 +21,7 @@ from atalaya.functions.dates import (
 from atalaya.functions.measures import band, reports, total
 from atalaya.operators.grouping import cut_columns, quantile_cuts
 from atalaya.operators.joins import attach_summary
-from atalaya.runtime import checkpoint
+from atalaya.runtime import checkpoint, spread
 
 # The forecaster's inputs: earlier totals, the season and a trend. The last two years test it.
 LAGS = (1, 2, 3, 6, 12)
@@ -60,7 +60,7 @@ def gap_free_series(incidents: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     month = F.col("month_start")
     following = F.coalesce(F.lead(month).over(in_time_order(keys)), F.col("_end"))
     spans = (
-        observed.dropna(subset=[*keys, "month_start"])
+        spread(observed.dropna(subset=[*keys, "month_start"]), *keys)
         .withColumn("_end", end)
         .withColumn("_span", months_apart(month, following))
     )
@@ -137,6 +137,29 @@ def feature_table(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def surges(
+    series: DataFrame, keys: Sequence[str], min_score: float, months: int = 12, periods: int = 3
+) -> DataFrame:
+    """The series whose last ``months`` stand out from the ``periods`` of that length before.
+
+    The newest month is left out, since it is rarely complete. ``score`` is the excess over the
+    usual total in Poisson deviations, taking that total as at least 1 so that it is always defined.
+    """
+    age, cases = F.col("_age"), F.col("total")
+    span = months * (periods + 1)
+    recent = F.sum(F.when(age <= months, cases))
+    usual = F.sum(F.when(age > months, cases)) / periods
+    score = (recent - usual) / F.sqrt(F.greatest(usual, F.lit(1)))
+    return (
+        long_enough(series, keys, span + 1)
+        .withColumn("_age", _later_rows(keys))
+        .filter(age.between(1, span))
+        .groupBy(*keys)
+        .agg(recent.alias("recent_total"), usual.alias("usual_total"), score.alias("score"))
+        .filter(F.col("score") >= min_score)
+    )
+
+
 def add_bands(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the exact band cuts of each group's totals, and the ``band`` of each row's total."""
     stored = checkpoint(rows)

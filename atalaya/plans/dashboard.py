@@ -29,7 +29,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a ``cube`` of totals for every combination of the five filters, to spare later scans."""
+    """Write a ``cube`` of totals for every combination of the five filters, to spare scans."""
     totals = explore.cube(file_incidents(spark, data_dir), ["anio", *explore.BREAKDOWNS])
     return write_table(totals, output_folder(spark, output), "cube")
 

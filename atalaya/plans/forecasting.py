@@ -15,7 +15,13 @@ from atalaya.models.forecast import (
     replay_forecasts,
     split_features,
 )
-from atalaya.models.forecast_scores import METRICS, band_confusion, forecast_errors, rounded_errors
+from atalaya.models.forecast_scores import (
+    METRICS,
+    band_confusion,
+    forecast_errors,
+    held_out,
+    rounded_errors,
+)
 from atalaya.operators.series import feature_table, gap_free_series, long_enough, monthly_series
 from atalaya.plans.inputs import file_incidents
 from atalaya.plans.series import DEPARTMENT, MUNICIPALITY
@@ -59,7 +65,7 @@ def monthly_forecast_run(
     write_table(feature_table(training.features.drop("split")), folder, "features")
     predictions = checkpoint(training.predictions())
     results = {
-        "metrics": rounded_errors(forecast_errors(predictions)),
+        "metrics": rounded_errors(forecast_errors(held_out(predictions))),
         "history": forecast_history(training.features),
         "forecast": training.forecast(horizon).select("fecha", "total"),
         "band_matrix": band_confusion(predictions, error=_CUT_ERROR),
@@ -96,7 +102,7 @@ def forecast_horizon_backtest(
 def saved_forecaster_reuse(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train and save the national ``forecaster``, and show that the saved copy predicts the same."""
+    """Train and save the national ``forecaster``, and compare it with its saved copy."""
     folder = f"{output_folder(spark, output)}/forecaster"
     training = _Training(file_incidents(spark, data_dir))
     training.forecaster.save(spark, folder)

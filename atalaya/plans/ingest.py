@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atalaya.operators import quality
 from atalaya.operators.cleaning import clean_incidents, coerce_count, fill_category, with_calendar
 from atalaya.plans.inputs import api_incidents, file_incidents
-from atalaya.runtime import output_folder, stage
+from atalaya.runtime import no_rows, output_folder, stage
 from atalaya.schemas import REPORT_COLUMNS
 from atalaya.sinks.tables import write_table, write_tables
 from atalaya.sources.csv_exports import account_for_files, delivered_records
@@ -18,7 +18,7 @@ from atalaya.sources.json_pages import (
     page_records,
     unusable_responses,
 )
-from atalaya.sources.portal import HttpPages, RecordedPages, download
+from atalaya.sources.portal import RecordedPages, download, scan_api
 from atalaya.sources.tables import API_PAGES, API_RECORDS, CSV_FILES, INCIDENTS
 
 log = logging.getLogger(__name__)
@@ -47,22 +47,29 @@ def api_pages_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     return tables["raw_records"]
 
 
-def api_paged_download(
-    spark: SparkSession, data_dir: str, output: str | None = None, url: str | None = None
-) -> DataFrame:
-    """Download slices of the data page by page, and tell complete pulls from failed ones.
+def api_paged_download(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Follow each pull of the response log page by page, and tell complete ones from failed ones.
 
-    Pages come from the response log or, given a ``url`` with ``{offset}`` and ``{limit}`` in it,
-    over HTTP. Writes the ``raw_records`` of complete pulls, and ``failed_pulls`` with the offset at
-    which each of the others broke off.
+    Writes the ``raw_records`` of complete pulls, and ``failed_pulls`` with the offset at which each
+    of the others broke off. ``portal_download`` does the same download over HTTP.
     """
-    source = HttpPages({0: url}) if url else RecordedPages(API_PAGES.read(spark, data_dir))
-    result = download(spark, source)
+    result = download(spark, RecordedPages(API_PAGES.read(spark, data_dir)))
     failed = result.pulls.filter(F.col("status") == "failed").select("pull_id", "failed_offset")
     write_tables(output_folder(spark, output), raw_records=result.records, failed_pulls=failed)
     return result.pulls.drop("failed_offset")
 
 
+def portal_download(
+    spark: SparkSession, url: str, output: str | None = None, page_size: int = 1000
+) -> DataFrame:
+    """Download the ``raw_records`` behind an address with ``{offset}`` and ``{limit}`` in it.
+
+    Fails, naming the offset, if a page cannot be had.
+    """
+    records = scan_api(spark, url, page_size=page_size)
+    return write_table(records, output_folder(spark, output), "raw_records")
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every delivered CSV file whether it loads, and how many records it loses to what."""
     return account_for_files(delivered_records(CSV_FILES.read(spark, data_dir)))
@@ -103,20 +110,21 @@ def clean_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the API records as ``clean_incidents``, or fail if any date or count is unreadable."""
+    """Write the API records as ``clean_records``, or fail if any date or count is unreadable."""
     raw = API_RECORDS.read(spark, data_dir)
     quality.require_readable(raw)
     clean = clean_incidents(raw, strict=True)
-    return write_table(clean, output_folder(spark, output), "clean_incidents")
+    return write_table(clean, output_folder(spark, output), "clean_records")
 
 
 def strict_load_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attempt the strict load, and list the values that make it refuse; none if it went ahead."""
     try:
-        return quality.unreadable_values(strict_load(spark, data_dir, output).limit(0))
+        strict_load(spark, data_dir, output)
     except quality.UnreadableValuesError as refusal:
         log.warning("The strict load wrote nothing. %s", refusal)
         return refusal.offenders
+    return quality.unreadable_values(no_rows(spark, API_RECORDS.schema))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from atalaya.functions.dates import period_label
 from atalaya.functions.measures import profile_label
 from atalaya.operators import olap
-from atalaya.operators.explore import tally
-from atalaya.operators.ranking import page
+from atalaya.operators.explore import PLACE_CODES, tally
+from atalaya.operators.quality import merge_spellings
+from atalaya.operators.ranking import page, top_k
 from atalaya.plans.inputs import file_incidents
 from atalaya.runtime import checkpoint, output_folder
 from atalaya.sinks.results import serve_results, write_results
@@ -41,6 +42,12 @@ def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return olap.TOP_MUNICIPALITIES(file_incidents(spark, data_dir))
 
 
+def top_municipalities_by_code(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Rank municipalities by their codes, so that a renamed or misspelled one counts as a whole."""
+    merged = merge_spellings(file_incidents(spark, data_dir))
+    return top_k(merged, ["-total", *PLACE_CODES], top)
+
+
 def leading_municipalities(spark: SparkSession, data_dir: str, leaders: int = 3) -> DataFrame:
     """Find the municipalities that lead each department in each year, and their share of it."""
     incidents = file_incidents(spark, data_dir)

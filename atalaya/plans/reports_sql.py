@@ -43,6 +43,23 @@ TOP_WEAPON_ZONE = f"WITH {FILE_ROWS} {_top('file_rows', 'arma_medio, zona', 10)}
 
 TOP_MUNICIPALITIES = f"WITH {FILE_ROWS} {_top('file_rows', 'municipio, departamento', 20)}"
 
+TOP_MUNICIPALITIES_BY_CODE = f"""
+WITH {FILE_ROWS}, places AS (
+    SELECT cod_depto, cod_muni, departamento, municipio,
+        (sum(sum(cantidad)) OVER code)::BIGINT AS total,
+        (sum(sum(cantidad)) OVER code - sum(cantidad))::BIGINT AS elsewhere
+    FROM file_rows WHERE cod_depto IS NOT NULL AND cod_muni IS NOT NULL
+    GROUP BY cod_depto, cod_muni, departamento, municipio
+    WINDOW code AS (PARTITION BY cod_depto, cod_muni)
+    QUALIFY 1 = row_number() OVER (
+        code ORDER BY departamento IS NULL OR municipio IS NULL, count(*) DESC,
+            departamento NULLS FIRST, municipio NULLS FIRST
+    )
+)
+SELECT (row_number() OVER (ORDER BY total DESC, cod_depto, cod_muni))::INT AS row_no, *
+FROM places QUALIFY row_no <= 20
+"""
+
 TOP_SEX_MODALITY = f"""
 WITH {FILE_ROWS}
 SELECT row_no, sexo, modalidad_presunta, left(sexo, 1) || ' — ' || modalidad_presunta AS label,

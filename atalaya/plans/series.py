@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.functions.dates import period_index, period_label
 from atalaya.models import forecast
-from atalaya.models.forecast_scores import band_confusion, forecast_errors
+from atalaya.models.forecast_scores import band_confusion, forecast_errors, held_out
 from atalaya.operators import series
 from atalaya.operators.grouping import cuts_as_rows, quantile_cuts
 from atalaya.plans.inputs import file_incidents
@@ -28,6 +28,12 @@ def forecast_features(spark: SparkSession, data_dir: str, output: str | None = N
     return write_table(series.feature_table(features), output_folder(spark, output), "features")
 
 
+def forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the national monthly totals that the forecaster sees: all but the first twelve."""
+    months = series.monthly_series(file_incidents(spark, data_dir))
+    return forecast.forecast_history(series.after_warm_up(months))
+
+
 def municipality_forecast_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -46,6 +52,12 @@ def department_level_bands(spark: SparkSession, data_dir: str, months: int = 36)
     )
 
 
+def emerging_hotspots(spark: SparkSession, data_dir: str, min_score: float = 2.0) -> DataFrame:
+    """Find the municipalities whose last full twelve months far exceed their three years before."""
+    months = series.gap_free_series(file_incidents(spark, data_dir), MUNICIPALITY)
+    return series.surges(months, MUNICIPALITY, min_score)
+
+
 def approx_monthly_cuts(spark: SparkSession, data_dir: str, error: float = 0.01) -> DataFrame:
     """Estimate the two cuts that divide the national monthly totals into low, medium and high."""
     months = series.after_warm_up(series.monthly_series(file_incidents(spark, data_dir)))
@@ -66,7 +78,7 @@ def _last_year_as_forecast(incidents: DataFrame, keys: tuple[str, ...]) -> DataF
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score "same month last year" for every municipality: the bar for a learned forecaster."""
     predictions = _last_year_as_forecast(file_incidents(spark, data_dir), MUNICIPALITY)
-    return forecast_errors(predictions, MUNICIPALITY)
+    return forecast_errors(held_out(predictions), MUNICIPALITY)
 
 
 def baseline_band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +94,14 @@ def baseline_recursive_forecast(
     months = series.gap_free_series(file_incidents(spark, data_dir), MUNICIPALITY)
     ahead = forecast.recursive_forecast(forecast.mean_of_lags, months, MUNICIPALITY, horizon)
     return ahead.drop("recent_total")
+
+
+def baseline_horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the untrained recursive forecast from every test month, and score it by step.
+
+    It shows for each department how fast errors grow with the horizon when no model is learned.
+    """
+    filled = series.gap_free_series(file_incidents(spark, data_dir), DEPARTMENT)
+    months = series.long_enough(filled, DEPARTMENT)
+    replayed = forecast.replay_forecasts(forecast.mean_of_lags, months, DEPARTMENT)
+    return forecast_errors(replayed, [*DEPARTMENT, "step"], actual="actual")

@@ -41,6 +41,10 @@ _FEATURES = f"""
     ({_INDEX} - first({_INDEX}) OVER past) / 100 AS t, total::DOUBLE AS total, {_INDEX} AS t_idx,
     year(month_start)::INT AS anio, month(month_start)::INT AS mes"""
 
+_ERRORS = """sqrt(avg((total - predicted) ** 2)) AS rmse, avg(abs(total - predicted)) AS mae,
+    avg(100 * abs(total - predicted) / greatest(total, 1)) AS mape,
+    round(greatest(100 - mape, 0), 6) AS accuracy"""
+
 _DEPARTMENT_CUTS = f"""cuts AS (
     SELECT departamento, {exact_cut(33)} AS q33, {exact_cut(66)} AS q66
     FROM series WHERE place > 12 GROUP BY departamento
@@ -67,6 +71,12 @@ WINDOW past AS (ORDER BY month_start)
 QUALIFY row_number() OVER past > 12
 """
 
+FORECAST_HISTORY = f"""
+WITH {FILE_ROWS}
+SELECT strftime(fecha_hecho, '%Y-%m') AS fecha, {TOTAL} FROM file_rows GROUP BY 1
+ORDER BY fecha OFFSET 12
+"""
+
 MUNICIPALITY_FORECAST_FEATURES = f"""
 WITH {_filled("cod_muni")}
 SELECT cod_muni, {_FEATURES}, if(remain < 24, 'test', 'train') AS split
@@ -82,12 +92,17 @@ SELECT departamento, strftime(month_start, '%Y-%m') AS fecha, total, q33, q66,
 FROM series JOIN cuts USING (departamento) WHERE place > 12 AND remain < 36
 """
 
+EMERGING_HOTSPOTS = f"""
+WITH {_filled("cod_muni")}
+SELECT cod_muni, (sum(total) FILTER (remain BETWEEN 1 AND 12))::BIGINT AS recent_total,
+    sum(total) FILTER (remain BETWEEN 13 AND 48) / 3 AS usual_total,
+    (recent_total - usual_total) / sqrt(greatest(usual_total, 1)) AS score
+FROM series GROUP BY cod_muni HAVING count(*) > 48 AND score >= 2
+"""
+
 BASELINE_ERRORS = f"""
 WITH {_filled("cod_muni")}, {_tested("cod_muni")}
-SELECT cod_muni, sqrt(avg((total - predicted) ** 2)) AS rmse, avg(abs(total - predicted)) AS mae,
-    avg(100 * abs(total - predicted) / greatest(total, 1)) AS mape,
-    round(greatest(100 - mape, 0), 6) AS accuracy
-FROM tested GROUP BY cod_muni
+SELECT cod_muni, {_ERRORS} FROM tested GROUP BY cod_muni
 """
 
 BASELINE_BAND_CONFUSION = f"""
@@ -102,12 +117,14 @@ FROM (
 GROUP BY departamento, actual_band, predicted_band
 """
 
+# Three predictions from ``v``, a list of earlier totals with the newest first.
+_THREE_STEPS = """greatest((v[1] + v[2] + v[3] + v[6] + v[12]) / 5, 0) AS p1,
+    greatest((p1 + v[1] + v[2] + v[5] + v[11]) / 5, 0) AS p2,
+    greatest((p2 + p1 + v[1] + v[4] + v[10]) / 5, 0) AS p3"""
+
 BASELINE_RECURSIVE_FORECAST = f"""
 WITH {_filled("cod_muni")}, ahead AS (
-    SELECT cod_muni, latest,
-        greatest((v[1] + v[2] + v[3] + v[6] + v[12]) / 5, 0) AS p1,
-        greatest((p1 + v[1] + v[2] + v[5] + v[11]) / 5, 0) AS p2,
-        greatest((p2 + p1 + v[1] + v[4] + v[10]) / 5, 0) AS p3
+    SELECT cod_muni, latest, {_THREE_STEPS}
     FROM (
         SELECT cod_muni, max(month_start) AS latest, list(total ORDER BY remain) AS v
         FROM series GROUP BY cod_muni HAVING count(*) >= 12
@@ -117,3 +134,18 @@ SELECT cod_muni, step, strftime(latest + to_months(step), '%Y-%m') AS fecha, pre
     round_even(prediction, 0)::BIGINT AS total
 FROM (SELECT *, unnest([1, 2, 3]) AS step, unnest([p1, p2, p3]) AS prediction FROM ahead)
 """
+
+BASELINE_HORIZON_ERRORS = f"""
+WITH {_filled("departamento")}, origins AS (
+    SELECT departamento, place, list_reverse(list(total) OVER (
+        PARTITION BY departamento ORDER BY place ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING
+    )) AS v
+    FROM series QUALIFY remain < 24 AND place + remain >= 37
+), steps AS (
+    SELECT departamento, unnest([1, 2, 3]) AS step, place + unnest([0, 1, 2]) AS place,
+        unnest([p1, p2, p3]) AS predicted
+    FROM (SELECT *, {_THREE_STEPS} FROM origins)
+)
+SELECT departamento, step, {_ERRORS}
+FROM steps JOIN series USING (departamento, place) GROUP BY departamento, step
+"""

@@ -1,6 +1,7 @@
 """Jobs that build the star-schema warehouse and answer from it."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from atalaya.sources.json_pages import (
     page_records,
     unusable_responses,
 )
+from atalaya.sources.portal import scan_api
 from atalaya.sources.tables import API_PAGES
 from atalaya.warehouse import star
 from atalaya.warehouse.store import Warehouse
 
+DATABASE = "incident_warehouse"
+
 log = logging.getLogger(__name__)
 
 
@@ -45,12 +49,25 @@ def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.MODALITY.build(api_incidents(spark, data_dir))
 
 
+def _seeded_facts(
+    spark: SparkSession,
+    load_clean: Callable[[], DataFrame],
+    output: str | None,
+    force: bool,
+    database: str,
+) -> DataFrame:
+    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
+    outcome = warehouse.ensure(load_clean, force, lossless=False)
+    log.info("Warehouse %s", outcome)
+    return warehouse.star().facts
+
+
 def warehouse_seed(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     force: bool = False,
-    database: str = "incident_warehouse",
+    database: str = DATABASE,
 ) -> DataFrame:
     """Build the warehouse from the API records unless it exists, and return its facts.
 
@@ -58,10 +75,23 @@ def warehouse_seed(
     attribute gives none, and a place with two spellings gives two. ``force`` replaces all five
     tables, but only once the new ones are complete.
     """
-    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
-    outcome = warehouse.ensure(lambda: api_incidents(spark, data_dir), force, lossless=False)
-    log.info("Warehouse %s", outcome)
-    return warehouse.star().facts
+    return _seeded_facts(spark, lambda: api_incidents(spark, data_dir), output, force, database)
+
+
+def portal_warehouse_seed(
+    spark: SparkSession,
+    url: str,
+    output: str | None = None,
+    force: bool = False,
+    database: str = DATABASE,
+    page_size: int = 1000,
+) -> DataFrame:
+    """Like ``warehouse_seed``, but from an address with ``{offset}`` and ``{limit}`` in it."""
+
+    def downloaded() -> DataFrame:
+        return stage(clean_incidents(scan_api(spark, url, page_size=page_size)))
+
+    return _seeded_facts(spark, downloaded, output, force, database)
 
 
 def warehouse_lossless(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atalaya import filesystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,12 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = _temporary_folder()
-    if not context.getCheckpointDir():
+    if not in_use.startswith(filesystem.qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -76,6 +79,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by some keys, ahead of a step that multiplies them or is slow.
+
+    Spark sizes tasks by their input, and would give such a step too few.
+    """
+    if not keys:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, which one from a list is not."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

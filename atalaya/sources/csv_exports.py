@@ -95,7 +95,7 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
 
 
 def account_for_files(records: DataFrame) -> DataFrame:
-    """Per file of ``delivered_records``, its status and, if it is ``ok``, its records by outcome."""
+    """Per file of ``delivered_records``, its status and, if ``ok``, its records by outcome."""
     outcomes = ("ragged", "undated", "loaded")
     counts = {"records": F.count("outcome")}
     counts |= {outcome: F.count_if(F.col("outcome") == outcome) for outcome in outcomes}

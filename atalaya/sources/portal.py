@@ -4,17 +4,11 @@ A pull fetches one slice of the data. It starts at offset 0, moves on by the num
 got, and is complete at the first page that is empty or short.
 """
 
-import http.client
-import sys
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import Protocol
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +16,9 @@ from atalaya.functions.measures import sum_or_zero
 from atalaya.operators.joins import lookup_join
 from atalaya.runtime import checkpoint, scratch_folder, stage
 from atalaya.schemas import API_PAGES, REPORT_COLUMNS
+from atalaya.sources.fetcher import Fetcher
 from atalaya.sources.json_pages import PAGE_KEY, check_responses, latest_pages, page_records
 
-# Requests are made on executors, which need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class IncompleteDownloadError(RuntimeError):
     """A pull broke off before its last page."""
@@ -62,16 +54,17 @@ class HttpPages:
     page_size: int = 1000
     pages_per_wave: int = 64
     connections: int = 16
-    timeout: float = 60.0
-    attempts: int = 3
-    retry_wait: float = 1.0
+    fetcher: Fetcher = Fetcher()
+
+    def __post_init__(self):
+        if not all("{offset}" in url for url in self.urls.values()):
+            raise ValueError("An address without {offset} would give the same page for ever")
 
     def checked_responses(self, spark: SparkSession) -> DataFrame:
         log = scratch_folder(spark, "responses")
         pulls = spark.createDataFrame(list(self.urls.items()), "pull_id long, url string")
         open_pulls = pulls.withColumn("resume_at", F.lit(0).cast("long"))
-        wave = 0
-        while True:
+        for wave in count():
             # Each wave is stored at once, so that no lost executor makes Spark fetch it again.
             checked = check_responses(self._fetch_wave(open_pulls, wave))
             checked.write.parquet(f"{log}/{wave}")
@@ -80,21 +73,22 @@ class HttpPages:
             open_pulls = checkpoint(pulls.join(resumed, "pull_id"))
             if open_pulls.isEmpty():
                 return stored.parquet(log, recursiveFileLookup=True)
-            wave += 1
 
     def _fetch_wave(self, open_pulls: DataFrame, wave: int) -> DataFrame:
         slots = F.explode(F.sequence(F.lit(0), F.lit(self.pages_per_wave - 1))).alias("slot")
         pull_no = F.array_position(F.lit(list(self.urls)).cast("array<long>"), F.col("pull_id"))
         first_id = (wave * len(self.urls) + pull_no) * self.pages_per_wave
+        offset = F.col("resume_at") + F.col("slot") * self.page_size
+        sized = F.replace("url", F.lit("{limit}"), F.lit(str(self.page_size)))
         requests = open_pulls.select("*", slots).select(
             (first_id + F.col("slot")).alias("response_id"),
             "pull_id",
-            (F.col("resume_at") + F.col("slot") * self.page_size).alias("page_offset"),
+            offset.alias("page_offset"),
             F.lit(self.page_size).alias("page_size"),
-            "url",
+            F.replace(sized, F.lit("{offset}"), offset.cast("string")).alias("address"),
         )
-        spread = requests.repartition(self.connections, "response_id")
-        return spread.mapInArrow(self._answer, API_PAGES)
+        dealt = requests.repartition(self.connections, "response_id")
+        return dealt.mapInArrow(self.fetcher.answer_all, API_PAGES)
 
     def _resume_points(self, wave: DataFrame) -> DataFrame:
         """Where each pull goes on: after its first page that is not exactly full, or its last."""
@@ -104,37 +98,6 @@ class HttpPages:
         )
         return wave.groupBy("pull_id").agg(resume_at.alias("resume_at")).dropna()
 
-    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, request in enumerate(batch.to_pylist()):
-                status, body = self.get(request["url"], request["page_offset"])
-                yield (
-                    batch.slice(place, 1)
-                    .drop_columns("url")
-                    .append_column("http_status", pa.array([status], pa.int32()))
-                    .append_column("body", pa.array([body], pa.string()))
-                )
-
-    def get(self, url: str, offset: int) -> tuple[int | None, str | None]:
-        """One page's status and body, both null if no answer came. Passing errors are retried."""
-        address = url.replace("{offset}", str(offset)).replace("{limit}", str(self.page_size))
-        status, body = self._request(address)
-        for retry in range(self.attempts - 1):
-            if status is not None and status < 500 and status != http.HTTPStatus.TOO_MANY_REQUESTS:
-                break
-            time.sleep(self.retry_wait * 2**retry)
-            status, body = self._request(address)
-        return status, body
-
-    def _request(self, address: str) -> tuple[int | None, str | None]:
-        try:
-            with urllib.request.urlopen(address, timeout=self.timeout) as response:
-                return response.status or 200, response.read().decode("utf-8-sig")
-        except urllib.error.HTTPError as error:
-            return error.code, str(error.reason)
-        except (OSError, http.client.HTTPException, UnicodeDecodeError):
-            return None, None
-
 
 @dataclass(frozen=True)
 class Download:
@@ -150,8 +113,8 @@ class Download:
 
 def _next_offset() -> Column:
     """The offset after a page; null if the page ends its pull or is unusable."""
-    count = F.col("record_count")
-    return F.when((count > 0) & (count >= F.col("page_size")), F.col("page_offset") + count)
+    records = F.col("record_count")
+    return F.when((records > 0) & (records >= F.col("page_size")), F.col("page_offset") + records)
 
 
 def reached_pages(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exactly-once building blocks: first deliveries, running a stream, and tables it keeps current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,12 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from atalaya.runtime import no_rows
 from atalaya.sinks.table_set import Draft, TableSet
 
-_STATE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": (
+_STORE = "spark.sql.streaming.stateStore"
+
+# Every partition of a stream's state is saved after every batch, so small state should have few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+# State that grows with the input belongs on disk rather than on the heap.
+GROWING_STATE = {
+    f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,18 +42,17 @@ def run_stream(
     writer: DataStreamWriter,
     folder: str,
     every: str | None = None,
-    state_on_disk: bool = False,
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Run until all present input is done or, given an interval like ``1 minute``, until stopped.
 
-    Progress is kept in the output folder, so a later run resumes where this one ended. State that
-    grows with the input belongs on disk; a state store that the session has chosen is respected.
+    Progress is kept in the output folder, so a later run resumes where this one ended. The
+    ``defaults`` are settings for this stream alone, and give way to any that the session has made.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    wanted = _STATE_ON_DISK if state_on_disk else {}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults or {} if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, wanted[name])
+        spark.conf.set(name, defaults[name])
     try:
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_progress")
     finally:
@@ -73,14 +76,14 @@ class StreamedTable:
     stream: DataFrame
     mode: str
     apply: Callable[[Draft, DataFrame], None]
-    state_on_disk: bool = False
+    defaults: Mapping[str, str] | None = None
 
     def maintain(self, tables: TableSet, every: str | None = None) -> DataFrame:
         """Run the stream as ``run_stream`` does, and return the table as it then stands."""
         spark = tables.spark
         writer = self.stream.writeStream.outputMode(self.mode)
         committing = writer.foreachBatch(partial(self._commit_batch, tables))
-        run_stream(spark, committing, tables.folder, every, self.state_on_disk)
+        run_stream(spark, committing, tables.folder, every, self.defaults)
         draft = tables.draft()
         if self.name not in draft:
             self.apply(draft, no_rows(spark, self.stream.schema))

@@ -7,7 +7,7 @@ from atalaya.functions.measures import rolled_up
 from atalaya.models.classification import FEATURES, Classifier, has_class
 from atalaya.operators.revisions import as_versions, live_reports, merge_versions
 from atalaya.sinks.table_set import Draft
-from atalaya.streaming.delivery import StreamedTable, first_deliveries
+from atalaya.streaming.delivery import GROWING_STATE, StreamedTable, first_deliveries
 
 YEARLY_TOTALS = "yearly_totals"
 WEEKLY_DELAYS = "weekly_delays"
@@ -73,7 +73,7 @@ def weekly_delays(messages: DataFrame) -> StreamedTable:
         draft.replace(WEEKLY_DELAYS, weeks.agg(*rolled_up(*counts), longest))
 
     arrivals = first_deliveries(timed)
-    return StreamedTable(WEEKLY_DELAYS, arrivals, "update", apply, state_on_disk=True)
+    return StreamedTable(WEEKLY_DELAYS, arrivals, "update", apply, GROWING_STATE)
 
 
 def class_proposals(messages: DataFrame, model: Classifier) -> StreamedTable:
@@ -84,4 +84,4 @@ def class_proposals(messages: DataFrame, model: Classifier) -> StreamedTable:
         draft.append(PROPOSALS, model.predict(new).select(*_MESSAGE, "predicted", "probability"))
 
     arrivals = first_deliveries(unclassified)
-    return StreamedTable(PROPOSALS, arrivals, "update", apply, state_on_disk=True)
+    return StreamedTable(PROPOSALS, arrivals, "update", apply, GROWING_STATE)

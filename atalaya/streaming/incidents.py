@@ -17,7 +17,7 @@ from atalaya.operators.olap import TOP_MUNICIPALITIES, totals_by
 from atalaya.operators.ranking import top_k_per_group
 from atalaya.schemas import REPORT_COLUMNS
 from atalaya.sinks.table_set import Draft
-from atalaya.streaming.delivery import StreamedTable
+from atalaya.streaming.delivery import SMALL_STATE, StreamedTable
 
 MONTHLY_TOTALS = "monthly_totals"
 RANKING = "top_municipalities"
@@ -50,7 +50,7 @@ def monthly_totals(raw: DataFrame) -> StreamedTable:
 
     months = with_calendar(clean_incidents(raw), "anio", "mes")
     totals = months.groupBy("departamento", "anio", "mes").agg(reports(), total())
-    return StreamedTable(MONTHLY_TOTALS, totals, "complete", publish)
+    return StreamedTable(MONTHLY_TOTALS, totals, "complete", publish, SMALL_STATE)
 
 
 def yearly_ranking(raw: DataFrame) -> StreamedTable:
@@ -65,4 +65,4 @@ def yearly_ranking(raw: DataFrame) -> StreamedTable:
         draft.replace(RANKING, leaders.select("anio", "row_no", *analysis.keys, "total"))
 
     totals = totals_by(clean_incidents(raw), "anio", *analysis.keys)
-    return StreamedTable(RANKING, totals, "complete", publish)
+    return StreamedTable(RANKING, totals, "complete", publish, SMALL_STATE)

@@ -80,7 +80,7 @@ class FeedWarehouse(FeedFollower):
     """
 
     def star(self) -> Star:
-        """The tables as of their last complete batch. Facts carry their report's id and revision."""
+        """The tables as of the last complete batch. Facts carry their report and revision."""
         tables = self.tables.latest()
         return Star(live_reports(tables.read(FACT_TABLE)), stored_dimensions(tables))
 

@@ -18,14 +18,16 @@ from atalaya.runtime import checkpoint, map_concurrently
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table. Its members are the distinct ``natural`` tuples, numbered in that order."""
+    """A dimension table: the distinct ``natural`` tuples, numbered in that order."""
 
     table: str
     key: str
     natural: tuple[str, ...]
     attributes: tuple[str, ...]
 
-    def numbered(self, members: DataFrame, first_by: Sequence[str] = (), after: int = 0):
+    def numbered(
+        self, members: DataFrame, first_by: Sequence[str] = (), after: int = 0
+    ) -> DataFrame:
         """Distinct members as rows of this table, with the ids that follow ``after``."""
         keyed = number_rows(members, self.key, [*first_by, *self.natural], after)
         return with_calendar(keyed, *self.attributes).select(self.key, *self.attributes, *first_by)
@@ -150,7 +152,7 @@ class Star:
             (self.facts, clean),
         )
         if stored != source:
-            raise IntegrityError(f"Rows and cases are {stored} in the facts, {source} in the source")
+            raise IntegrityError(f"Rows and cases: {stored} in the facts, {source} in the source")
 
 
 def reconcile(clean: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("incidents", "api_records", "api_pages", "csv_files", "incident_feed", "dashboard_filters")
+from tests.made_up import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over those input tables that a folder has."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

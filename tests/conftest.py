@@ -23,7 +23,10 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so take one that is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Honolulu",
     }
-    session = build_session("tests", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        # Python workers start in the session's folder, and must manage without finding the package.
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

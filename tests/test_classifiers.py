@@ -48,7 +48,8 @@ def test_the_forest_beats_naming_the_commonest_class(spark, request, folder):
 def test_comparison_and_confusions_agree_with_the_predictions(spark, awkward_dir, tmp_path):
     metrics = classifiers.classifier_comparison(spark, awkward_dir, str(tmp_path)).collect()
     matrix = classifiers.classifier_confusions(spark, awkward_dir)
-    assert rows_of(matrix) == rows_of(read_table(spark, str(tmp_path), "confusions"), *matrix.columns)
+    written = read_table(spark, str(tmp_path), "confusions")
+    assert rows_of(matrix) == rows_of(written, *matrix.columns)
     for model in ("random_forest", "naive_bayes"):
         predictions = getattr(classifiers, f"{model}_predictions")(spark, awkward_dir)
         pairs = rows_of(predictions, "label", "predicted")

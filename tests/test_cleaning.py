@@ -27,7 +27,8 @@ def test_year_first_dates(spark):
     good = ["2024-03-07", "2024/3/7", " 2024-3-07 ", "2024-03-07T25:61", "2024/03/07 a/b"]
     bad = ["2024", "2024-03", "07/03/2024", "2023-02-29", "2024-03/07", "2024-03-077", "24-03-07"]
     bad += ["\t2024-03-07", "2024-03-07\n", "2024-03-07x", "+2024-03-07", "0000-03-07", "", None]
-    assert _read(spark, year_first_date, good + bad) == dict.fromkeys(good, DAY) | dict.fromkeys(bad)
+    found = _read(spark, year_first_date, good + bad)
+    assert found == dict.fromkeys(good, DAY) | dict.fromkeys(bad)
 
 
 def test_day_first_dates(spark):
@@ -84,4 +85,4 @@ def test_strict_load_goes_ahead_when_only_nulls_are_amiss(spark, tmp_path):
     data = write_inputs(tmp_path, api_records=[api_record(cantidad=None), api_record(None)])
     offenders = ingest.strict_load_check(spark, data, str(tmp_path))
     assert (offenders.columns, offenders.count()) == (["column_name", "raw_value", "records"], 0)
-    assert rows_of(read_table(spark, str(tmp_path), "clean_incidents"), "cantidad") == [(1,)]
+    assert rows_of(read_table(spark, str(tmp_path), "clean_records"), "cantidad") == [(1,)]

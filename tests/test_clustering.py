@@ -133,7 +133,7 @@ def test_cost_does_not_rise_with_k_even_after_unlucky_starts(spark, monkeypatch)
 
 @pytest.mark.parametrize("distinct", [0, 1, 4])
 def test_fewer_distinct_points_than_clusters(spark, tmp_path, distinct):
-    rows = [incident(departamento=f"{n}{twin}", cantidad=n) for n in range(distinct) for twin in "ab"]
+    rows = [incident(departamento=str(n), cantidad=n // 2) for n in range(2 * distinct)]
     data = write_inputs(tmp_path, incidents=rows)
     assert clustering.clustering_study(spark, data).count() == 2 * distinct
     assert clustering.warm_start_clusters(spark, data).count() == 2 * distinct

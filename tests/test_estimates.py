@@ -15,13 +15,15 @@ FROM file_rows WHERE cod_muni IS NOT NULL GROUP BY ROLLUP (anio) ORDER BY anio
 def assert_is_cut(cut: int, percent: int, values: list[int]) -> None:
     """The cut is one of the values, and its rank is within 1% and one place of the percentage."""
     places = [place for place, value in enumerate(sorted(values), 1) if value == cut]
-    assert min(abs(place - len(values) * percent / 100) for place in places) <= len(values) / 100 + 1
+    off_by = min(abs(place - len(values) * percent / 100) for place in places)
+    assert off_by <= len(values) / 100 + 1
 
 
 def test_distinct_counts(spark, medium_dir, awkward_dir):
     for data in (medium_dir, awkward_dir):
         truth = [tuple(row.values()) for row in run_sql(data, TRUE_SPREAD).to_pylist()]
-        for found, true in zip(rows_of(dashboard.approx_distinct_kpis(spark, data)), truth, strict=True):
+        estimates = rows_of(dashboard.approx_distinct_kpis(spark, data))
+        for found, true in zip(estimates, truth, strict=True):
             assert found[:2] == true[:2]
             assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(found[2:], true[2:]))
 

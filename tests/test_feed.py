@@ -20,7 +20,8 @@ def _load(table, *messages: dict) -> None:
 def test_reports_are_inserted_replaced_deleted_and_restored(spark, tmp_path):
     table = CurrentReports(spark, str(tmp_path))
     first = message(1), message(2), message(3)
-    second = message(1, 3, zona=None), message(2, 2, withdrawn=True), message(3, 2, fecha_hecho=None)
+    taken_back = message(2, 2, withdrawn=True), message(3, 2, fecha_hecho=None)
+    second = message(1, 3, zona=None), *taken_back
     steps = [
         (first, [(1, 1, "URBANA"), (2, 1, "URBANA"), (3, 1, "URBANA")]),
         (second, [(1, 3, None)]),

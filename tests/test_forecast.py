@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from atalaya.models import forecast
-from atalaya.models.forecast_scores import forecast_errors, rounded_errors
+from atalaya.models.forecast_scores import forecast_errors, held_out, rounded_errors
 from atalaya.models.training import NotEnoughDataError
 from atalaya.operators import series
 from atalaya.operators.cleaning import clean_incidents
@@ -189,4 +189,5 @@ def test_a_gap_shifts_the_lags_unless_it_is_filled(spark):
 def test_errors_divide_by_at_least_one(spark):
     rows = [("test", 0, 2.0), ("test", 10, 5.0), ("train", 1, 99.0)]
     predictions = spark.createDataFrame(rows, "split string, total long, prediction double")
-    assert rows_of(rounded_errors(forecast_errors(predictions))) == [(3.8, 3.5, 125.0, 0.0)]
+    errors = forecast_errors(held_out(predictions))
+    assert rows_of(rounded_errors(errors)) == [(3.8, 3.5, 125.0, 0.0)]

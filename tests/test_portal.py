@@ -7,12 +7,15 @@ import urllib.request
 
 import pytest
 
-from atalaya.plans import ingest
+from atalaya.plans import ingest, warehouse
 from atalaya.sinks.tables import read_table
+from atalaya.sources.fetcher import Fetcher
 from atalaya.sources.portal import HttpPages, IncompleteDownloadError, download, scan_api
 from tests.compare import rows_of
 from tests.made_up import api_record, response, write_inputs
 
+IMPATIENT = Fetcher(attempts=1)
+
 
 def test_only_complete_pulls_are_written_and_failures_name_their_offset(spark, tmp_path):
     pages = {
@@ -46,20 +49,34 @@ def _portal(folder, records: int) -> str:
 
 def test_pulls_of_unknown_length_are_fetched_in_waves(spark, tmp_path):
     urls = {1: _portal(tmp_path / "a", 9), 2: _portal(tmp_path / "b", 2)}
-    result = download(spark, HttpPages(urls, page_size=2, pages_per_wave=2, attempts=1))
+    result = download(spark, HttpPages(urls, page_size=2, pages_per_wave=2, fetcher=IMPATIENT))
     assert rows_of(result.pulls) == [(1, "complete", 5, 9, None), (2, "complete", 2, 2, None)]
     counts = rows_of(result.records.filter("pull_id = 1"), "cantidad")
     assert counts == [(f"{n:02d}",) for n in range(9)]
 
 
 def test_a_scan_gives_all_records_or_fails(spark, tmp_path):
-    url, settings = _portal(tmp_path / "a", 7), {"page_size": 2, "attempts": 1}
+    url, settings = _portal(tmp_path / "a", 7), {"page_size": 2, "fetcher": IMPATIENT}
     assert scan_api(spark, url, **settings).count() == 7
     (tmp_path / "a" / "4-2.json").write_text('{"error": true}')
     with pytest.raises(IncompleteDownloadError, match="offset 4"):
         scan_api(spark, url, **settings)
 
 
+def test_the_warehouse_is_seeded_straight_from_the_portal(spark, tmp_path):
+    for offset in range(0, 128, 2):
+        records = [api_record()] * (2 if offset < 4 else 0)
+        (tmp_path / f"{offset}.json").write_text(json.dumps(records))
+    url = tmp_path.as_uri() + "/{offset}.json"
+    assert warehouse.portal_warehouse_seed(spark, url, page_size=2).count() == 4
+    assert ingest.portal_download(spark, url, page_size=2).count() == 4
+
+
+def test_an_address_must_take_the_offset():
+    with pytest.raises(ValueError, match="offset"):
+        HttpPages({1: "https://portal.invalid/"})
+
+
 def _refusal(code: int) -> urllib.error.HTTPError:
     return urllib.error.HTTPError("", code, "refused", None, None)
 
@@ -87,6 +104,5 @@ def test_requests_time_out_after_a_minute_and_passing_errors_are_retried(
         return page
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    source = HttpPages({}, page_size=50, retry_wait=0)
-    assert source.get("https://portal.invalid/?from={offset}&rows={limit}", 100) == answer
-    assert asked == [("https://portal.invalid/?from=100&rows=50", 60)] * requests
+    assert Fetcher(first_wait=0).get("https://portal.invalid/") == answer
+    assert asked == [("https://portal.invalid/", 60)] * requests

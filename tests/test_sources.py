@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from atalaya.plans import ingest
-from atalaya.schemas import PUBLISHED_HEADERS, REPORT_COLUMNS, MissingColumnError
+from atalaya.schemas import CSV_FILES, PUBLISHED_HEADERS, REPORT_COLUMNS, MissingColumnError
 from atalaya.sinks.tables import read_table
 from atalaya.sources.csv_exports import scan_csv
 from atalaya.sources.json_pages import check_responses, scan_json
@@ -127,7 +127,7 @@ def test_csv_deliveries_are_loaded_or_quarantined_with_a_reason(spark, tmp_path)
         ("b", "ZONA\nRURAL"),
         ("c", None),
     ]
-    files = [{"file_id": at, "file_name": n, "csv_text": text} for at, (n, text) in enumerate(texts)]
+    files = [dict(zip(CSV_FILES.names, (at, *file))) for at, file in enumerate(texts)]
     data = write_inputs(tmp_path, csv_files=files)
     place = ("05", "NORTE", "05001", 'EL "ALTO",\r\nSUR', "URBANA")
     loaded = (1, date(2019, 3, 7), *place, None, None, "RIÑA", "SIN DATO", 3)
