@@ -30,9 +30,13 @@ def normalize_columns(raw: DataFrame, names: Mapping[str, str] = _ALL_SPELLINGS)
     return raw if renamed == raw.columns else raw.toDF(*renamed)
 
 
+def _is_temporal(raw: DataFrame, column: str) -> bool:
+    return dict(raw.dtypes)[column] in ("date", "timestamp", "timestamp_ntz")
+
+
 def read_date(raw: DataFrame, column: str, layout: DateLayout = year_first_date) -> Column:
     """A column of text, dates or timestamps as dates; null where it cannot be read."""
-    if dict(raw.dtypes)[column] in ("date", "timestamp", "timestamp_ntz"):
+    if _is_temporal(raw, column):
         return F.col(column).cast("date")
     return layout(F.col(column).cast("string"))
 
@@ -93,7 +97,12 @@ def clean_incidents(
 ) -> DataFrame:
     """The dated records of any raw source, as the ``keep`` columns and the 11 report columns."""
     require_columns(raw.columns, REPORT_COLUMNS, "the raw records", _ALL_SPELLINGS)
-    dated = drop_undated(parse_date(normalize_columns(raw), strict=strict, layout=layout))
+    named = normalize_columns(raw)
+    if _is_temporal(named, "fecha_hecho"):
+        # Filtering afterwards would convert every timestamp twice.
+        dated = parse_date(drop_undated(named))
+    else:
+        dated = drop_undated(parse_date(named, strict=strict, layout=layout))
     counted = coerce_count(dated, strict=strict)
     return (fill_category(counted) if fill_class else counted).select(*keep, *REPORT_COLUMNS)
 

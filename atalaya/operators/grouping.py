@@ -1,10 +1,12 @@
-"""General aggregations: several groupings at once, complete cross tables, and quantile cuts."""
+"""General aggregations: several groupings at once, complete cross tables, cuts and bands."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.functions.measures import band
+from atalaya.operators.joins import attach_summary
 from atalaya.runtime import checkpoint
 
 # The quantiles, in percent, that part low from medium and medium from high volumes.
@@ -97,3 +99,11 @@ def cuts_as_rows(
         for percent, cut in zip(percents, cut_columns(percents))
     ]
     return cuts.filter(F.col("n") > 0).select(*keys, F.inline(F.array(*pairs)))
+
+
+def add_bands(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the exact band cuts of each group's totals, and the ``band`` of each row's total."""
+    stored = checkpoint(rows)
+    cuts = quantile_cuts(stored, "total", keys).drop("n")
+    graded = band(F.col("total"), cut_columns())
+    return attach_summary(stored, cuts, keys).withColumn("band", graded)

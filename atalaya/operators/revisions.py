@@ -4,23 +4,16 @@ A report's current version is its highest revision, whatever the order of delive
 therefore a maximum per report, and neither repeats nor the cutting into batches can change it.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.dates import month_start, period_label
 from atalaya.functions.measures import sum_or_zero
 from atalaya.operators.cleaning import coerce_count, fill_category
-from atalaya.operators.joins import broadcast_if_small
-from atalaya.runtime import checkpoint
 from atalaya.schemas import REPORT_COLUMNS
-from atalaya.sinks.table_set import Draft
 
-# Reports are stored in buckets made of runs of consecutive ids. A batch mostly holds recent ids,
-# and so touches few buckets. These two numbers are part of the layout of every stored table.
-IDS_PER_RUN = 2**24
-BUCKETS = 1024
+# What is known of a version apart from its content.
+VERSION_COLUMNS = ("report_id", "revision", "live")
 
 
 def as_versions(messages: DataFrame) -> DataFrame:
@@ -44,43 +37,6 @@ def live_reports(current: DataFrame) -> DataFrame:
     return current.filter("live").drop("live")
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The stored versions of the reports that a batch mentions, before and after it."""
-
-    before: DataFrame
-    after: DataFrame
-
-
-def _bucket() -> Column:
-    return F.expr(f"pmod(report_id DIV {IDS_PER_RUN}, {BUCKETS})").alias("bucket")
-
-
-def merge_versions(draft: Draft, table: str, versions: DataFrame) -> Changes:
-    """Insert, update and delete reports in a stored table.
-
-    A deleted report leaves its id and revision behind, so that a late older revision cannot bring
-    it back. Only the buckets that the batch touches are read and rewritten, and their other rows
-    are copied without a shuffle unless the batch is too large to broadcast its ids.
-    """
-    content = [name for name in versions.columns if name not in ("report_id", "revision", "live")]
-    erased = {name: F.when(F.col("live"), F.col(name)) for name in content}
-    arrivals = checkpoint(current_versions(versions.withColumns(erased)))
-    buckets = [row.bucket for row in arrivals.select(_bucket()).distinct().collect()]
-    if table in draft:
-        stored = draft.read(table, buckets)
-        ids = broadcast_if_small(arrivals.select("report_id"))
-        untouched = stored.join(ids, "report_id", "left_anti")
-        before = stored.join(ids, "report_id", "left_semi")
-        after = current_versions(before.unionByName(arrivals))
-    else:
-        untouched = before = arrivals.limit(0)
-        after = arrivals
-    gathered = after.select("*", _bucket()).repartitionByRange("bucket", "report_id")
-    draft.replace_buckets(table, gathered.unionByName(untouched.select("*", _bucket())), buckets)
-    return Changes(before, after)
-
-
 def completeness_by_month(messages: DataFrame) -> DataFrame:
     """Each month's total as it stood when the month ended, beside its total now.
 

@@ -18,9 +18,7 @@ from atalaya.functions.dates import (
     next_period,
     period_index,
 )
-from atalaya.functions.measures import band, reports, total
-from atalaya.operators.grouping import cut_columns, quantile_cuts
-from atalaya.operators.joins import attach_summary
+from atalaya.functions.measures import reports, total
 from atalaya.runtime import checkpoint, spread
 
 # The forecaster's inputs: earlier totals, the season and a trend. The last two years test it.
@@ -36,8 +34,13 @@ def in_time_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("month_start")
 
 
+def _whole_series(keys: Sequence[str]) -> WindowSpec:
+    """Ordered like every other window here, so that Spark sorts a series only once."""
+    return in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _length(keys: Sequence[str]) -> Column:
-    return F.count("*").over(Window.partitionBy(*keys))
+    return F.count("*").over(_whole_series(keys))
 
 
 def _later_rows(keys: Sequence[str]) -> Column:
@@ -99,7 +102,7 @@ def add_lags(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] =
 
 def add_first_month(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``first_month``, from which the trend counts, wherever it is not given already."""
-    first = F.min("month_start").over(Window.partitionBy(*keys))
+    first = F.min("month_start").over(_whole_series(keys))
     given = ["first_month"] if "first_month" in series.columns else []
     return series.withColumn("first_month", F.coalesce(*given, first))
 
@@ -158,11 +161,3 @@ def surges(
         .agg(recent.alias("recent_total"), usual.alias("usual_total"), score.alias("score"))
         .filter(F.col("score") >= min_score)
     )
-
-
-def add_bands(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the exact band cuts of each group's totals, and the ``band`` of each row's total."""
-    stored = checkpoint(rows)
-    cuts = quantile_cuts(stored, "total", keys).drop("n")
-    graded = band(F.col("total"), cut_columns())
-    return attach_summary(stored, cuts, keys).withColumn("band", graded)

@@ -13,7 +13,7 @@ from atalaya.models.silhouette import (
     score_cluster_counts,
     silhouettes,
 )
-from atalaya.operators.series import add_bands
+from atalaya.operators.grouping import add_bands
 from atalaya.plans.inputs import file_incidents
 from atalaya.runtime import output_folder
 from atalaya.sinks.tables import write_table, write_tables

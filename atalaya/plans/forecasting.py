@@ -23,8 +23,7 @@ from atalaya.models.forecast_scores import (
     rounded_errors,
 )
 from atalaya.operators.series import feature_table, gap_free_series, long_enough, monthly_series
-from atalaya.plans.inputs import file_incidents
-from atalaya.plans.series import DEPARTMENT, MUNICIPALITY
+from atalaya.plans.inputs import DEPARTMENT, MUNICIPALITY, file_incidents
 from atalaya.runtime import checkpoint, output_folder
 from atalaya.sinks.results import write_results
 from atalaya.sinks.tables import write_table

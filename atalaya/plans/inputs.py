@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from atalaya.operators.cleaning import clean_incidents
 from atalaya.sources.tables import API_RECORDS, INCIDENTS
 
+# The keys of the regional series.
+DEPARTMENT = ("departamento",)
+MUNICIPALITY = ("cod_muni",)
+
 
 def file_incidents(spark: SparkSession, data_dir: str, fill_class: bool = True) -> DataFrame:
     """The dated rows of the incident file, cleaned."""

@@ -6,14 +6,11 @@ from atalaya.functions.dates import period_index, period_label
 from atalaya.models import forecast
 from atalaya.models.forecast_scores import band_confusion, forecast_errors, held_out
 from atalaya.operators import series
-from atalaya.operators.grouping import cuts_as_rows, quantile_cuts
-from atalaya.plans.inputs import file_incidents
+from atalaya.operators.grouping import add_bands, cuts_as_rows, quantile_cuts
+from atalaya.plans.inputs import DEPARTMENT, MUNICIPALITY, file_incidents
 from atalaya.runtime import output_folder
 from atalaya.sinks.tables import write_table
 
-MUNICIPALITY = ("cod_muni",)
-DEPARTMENT = ("departamento",)
-
 
 def municipality_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every municipality's monthly series up to the latest month, with empty months as 0."""
@@ -46,7 +43,7 @@ def municipality_forecast_features(
 def department_level_bands(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
     """Grade each department's latest months as low, medium or high against its own history."""
     history = series.gap_free_series(file_incidents(spark, data_dir), DEPARTMENT)
-    graded = series.add_bands(series.after_warm_up(history, DEPARTMENT), DEPARTMENT)
+    graded = add_bands(series.after_warm_up(history, DEPARTMENT), DEPARTMENT)
     return series.last_periods(graded, months, DEPARTMENT).select(
         *DEPARTMENT, period_label("month_start").alias("fecha"), "total", "q33", "q66", "band"
     )

@@ -10,7 +10,8 @@ PAGE_KEY = ("pull_id", "page_offset")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STARTS_ARRAY = r"^[ \t\r\n]*+\["
-_HAS_FRACTION = r'"\s*+:\s*+-?\d++[.eE]'
+# A value with a fraction or an exponent, as opposed to the seconds of a time of day.
+_HAS_FRACTION = r":(?<!\d:)\s*+-?\d++[.eE]"
 # Everything up to the next number outside a string, and that number if it is an object's value.
 _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+[-\d]))*+:\s*+)'

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.measures import rolled_up
 from atalaya.models.classification import FEATURES, Classifier, has_class
-from atalaya.operators.revisions import as_versions, live_reports, merge_versions
+from atalaya.operators.revisions import as_versions, live_reports
 from atalaya.sinks.table_set import Draft
+from atalaya.sinks.upserts import merge_versions
 from atalaya.streaming.delivery import GROWING_STATE, StreamedTable, first_deliveries
 
 YEARLY_TOTALS = "yearly_totals"

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.operators.joins import null_safe_join
-from atalaya.operators.revisions import as_versions, live_reports, merge_versions
-from atalaya.runtime import map_concurrently
+from atalaya.operators.revisions import VERSION_COLUMNS, as_versions, live_reports
+from atalaya.runtime import checkpoint, map_concurrently
 from atalaya.sinks.table_set import Draft, TableSet
+from atalaya.sinks.upserts import merge_versions
 from atalaya.warehouse.star import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -85,15 +86,14 @@ class FeedWarehouse(FeedFollower):
         return Star(live_reports(tables.read(FACT_TABLE)), stored_dimensions(tables))
 
     def _merge(self, draft: Draft, versions: DataFrame) -> None:
-        live = versions.filter("live")
-        members = distinct_members(live, F.min(F.year("published_at")).alias("first_batch"))
+        batch = checkpoint(versions)
+        first_batch = F.min(F.year("published_at")).alias("first_batch")
+        members = distinct_members(batch.filter("live"), first_batch)
         map_concurrently(
             self.spark, lambda each: self._extend(draft, each, members[each.table]), DIMENSIONS
         )
-        identity = ["report_id", "revision", "live"]
-        facts = attach_ids(live, stored_dimensions(draft)).select(*identity, *FACT_COLUMNS)
-        deletions = versions.filter("NOT live").select(*identity)
-        merge_versions(draft, FACT_TABLE, facts.unionByName(deletions, allowMissingColumns=True))
+        facts = attach_ids(batch, stored_dimensions(draft))
+        merge_versions(draft, FACT_TABLE, facts.select(*VERSION_COLUMNS, *FACT_COLUMNS))
 
     @staticmethod
     def _extend(draft: Draft, dimension: Dimension, members: DataFrame) -> None:

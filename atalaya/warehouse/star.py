@@ -99,7 +99,9 @@ def attach_ids(
     for dimension in DIMENSIONS:
         on = LOCATION_CODES if dimension is LOCATION and not lossless else dimension.natural
         keyed.append((dimensions[dimension.table].select(dimension.key, *on), on))
-    return join_all(clean if lossless else clean.filter(_fully_coded()), lookups(keyed))
+    if lossless:
+        return join_all(clean, lookups(keyed), "left")
+    return join_all(clean.filter(_fully_coded()), lookups(keyed))
 
 
 def build_facts(

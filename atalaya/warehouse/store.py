@@ -54,7 +54,8 @@ class Warehouse:
         """
         existed = self.is_built()
         if existed and not force:
-            self._register()
+            if self.database and not self.spark.catalog.tableExists(self._name_of(FACT_TABLE)):
+                self._register()
             return "skipped"
         clean = load_clean()
         draft = self.write_dimensions(clean)
@@ -65,7 +66,8 @@ class Warehouse:
             star.check_ids()
             star.check_totals(clean)
         self._tables.commit(draft)
-        self._register()
+        if self.database:
+            self._register()
         return "rebuilt" if existed else "built"
 
     def write_dimensions(self, clean: DataFrame) -> Draft:
@@ -75,14 +77,16 @@ class Warehouse:
         map_concurrently(self.spark, lambda name: draft.replace(name, dimensions[name]), dimensions)
         return draft
 
+    def _name_of(self, table: str) -> str:
+        return f"{_quoted(self.database)}.{table}"
+
     def _register(self) -> None:
-        if self.database is None:
-            return
-        database, tables = _quoted(self.database), self._tables.latest()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-
-        def name_table(name: str) -> None:
-            files = f"parquet.{_quoted(tables.paths(name)[0])}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {files}")
+        """Name the stored tables by views, which can be replaced without touching any data."""
+        tables = self._tables.latest()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}")
+
+        def name_table(table: str) -> None:
+            content = f"SELECT * FROM parquet.{_quoted(tables.paths(table)[0])}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._name_of(table)} AS {content}")
 
         map_concurrently(self.spark, name_table, tables.tables)

@@ -3,7 +3,7 @@
 from atalaya.plans import dashboard, series
 from atalaya.plans.inputs_sql import FILE_ROWS, TOTAL
 from atalaya.sources.tables import INCIDENTS
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_is_cut, rows_of, run_sql
 
 TRUE_SPREAD = f"""
 WITH {FILE_ROWS}
@@ -12,13 +12,6 @@ FROM file_rows WHERE cod_muni IS NOT NULL GROUP BY ROLLUP (anio) ORDER BY anio
 """
 
 
-def assert_is_cut(cut: int, percent: int, values: list[int]) -> None:
-    """The cut is one of the values, and its rank is within 1% and one place of the percentage."""
-    places = [place for place, value in enumerate(sorted(values), 1) if value == cut]
-    off_by = min(abs(place - len(values) * percent / 100) for place in places)
-    assert off_by <= len(values) / 100 + 1
-
-
 def test_distinct_counts(spark, medium_dir, awkward_dir):
     for data in (medium_dir, awkward_dir):
         truth = [tuple(row.values()) for row in run_sql(data, TRUE_SPREAD).to_pylist()]

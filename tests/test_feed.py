@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from atalaya.operators.revisions import IDS_PER_RUN
 from atalaya.plans import feed, feed_sql
 from atalaya.schemas import REPORT_COLUMNS
 from atalaya.sinks.table_set import TableSet
+from atalaya.sinks.upserts import IDS_PER_RUN
 from atalaya.warehouse.incremental import CurrentReports, FeedWarehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import awkward_tables, frame, message, write_inputs

@@ -19,9 +19,8 @@ from atalaya.plans.reports_sql import MONTHLY_TREND
 from atalaya.plans.series_sql import MUNICIPALITY_MONTHLY_SERIES
 from atalaya.sinks.results import read_results
 from atalaya.sinks.tables import read_table
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_is_cut, rows_of, run_sql
 from tests.made_up import frame, incident, write_inputs
-from tests.test_estimates import assert_is_cut
 
 
 class ByHand:
