@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.measures import rolled_up, sum_or_zero
 from atalaya.models.classification import FEATURES, class_names, with_winner
-from atalaya.operators.joins import Lookup, join_all, lookups
+from atalaya.operators.joins import USES, Lookup, join_all, lookups
 from atalaya.runtime import checkpoint
 
 
@@ -84,11 +84,12 @@ class NaiveBayes:
     def _evidence(self) -> list[Lookup]:
         """Per feature, the logarithms of each value's smoothed counts, in class order."""
         logarithms = F.transform("by_class", lambda count: F.log(count + self.smoothing))
+        uses = F.aggregate("by_class", F.lit(0).cast("long"), lambda a, b: a + b).alias(USES)
         tables = []
         for feature in self._distinct_values:
             columns = F.col("feature_value").alias(feature), logarithms.alias(f"_log_{feature}")
             values = self._counts.filter(F.col("feature") == feature)
-            tables.append((values.select(*columns), [feature]))
+            tables.append((values.select(*columns, uses), [feature]))
         return lookups(tables)
 
     def _log_score(self, place: int) -> Column:

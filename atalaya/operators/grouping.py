@@ -66,8 +66,9 @@ def quantile_cuts(
     """Per group, the number ``n`` of values and a column ``q<percent>`` for each cut.
 
     An exact cut is the smallest value with at least that percentage of values at or below it; it
-    is found on the counts of the distinct values. With an ``error``, cuts come from a sketch of
-    fixed size instead, and their rank may be off by that share of ``n``.
+    is found on the counts of the distinct values. That suits totals, since c cases can make only
+    about sqrt(2c) different ones. With an ``error``, cuts come from a sketch of fixed size instead,
+    and their rank may be off by that share of ``n``.
     """
     if error:
         # Merging the sketches of many tasks adds error of its own, so leave a margin.

@@ -15,6 +15,8 @@ from atalaya.runtime import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 # How many of the commonest keys are served by broadcast when a whole table is too large for it.
 HOT_KEYS = 10_000
+# The column in which a lookup table may say how many rows use each entry. That spares a scan.
+USES = "_uses"
 
 _ROW_OVERHEAD = 32
 
@@ -82,17 +84,19 @@ class Lookup:
         A small table is broadcast. Of a large one, only the entries for the rows' commonest keys
         are. Just the remaining rows are shuffled, and no key among them is common.
         """
+        entries = self.table.drop(USES)
         if self.small:
-            return null_safe_join(rows, F.broadcast(self.table), self.on, how)
+            return null_safe_join(rows, F.broadcast(entries), self.on, how)
         fingerprint = F.xxhash64(*self.on)
-        counts = rows.groupBy(fingerprint.alias("_hot")).count()
-        hot = checkpoint(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot"))
+        usage = self.table if USES in self.table.columns else rows.withColumn(USES, F.lit(1))
+        counts = usage.groupBy(fingerprint.alias("_hot")).agg(F.sum(USES).alias(USES))
+        hot = checkpoint(counts.orderBy(F.desc(USES)).limit(HOT_KEYS).select("_hot"))
 
         def part(side: DataFrame, selection: str) -> DataFrame:
             return side.join(F.broadcast(hot), fingerprint == F.col("_hot"), selection)
 
-        hot_entries = broadcast_if_small(part(self.table, "left_semi"))
-        other_entries = part(self.table, "left_anti").hint("merge")
+        hot_entries = broadcast_if_small(checkpoint(part(entries, "left_semi")))
+        other_entries = part(entries, "left_anti").hint("merge")
         common = null_safe_join(part(rows, "left_semi"), hot_entries, self.on, how)
         rare = null_safe_join(part(rows, "left_anti"), other_entries, self.on, how)
         return common.unionByName(rare)

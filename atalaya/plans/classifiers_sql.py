@@ -31,23 +31,23 @@ def model(rows: str) -> str:
 
 
 def scored(rows: str) -> str:
-    """``scored``: each row with each ``predicted`` class, its ``probability`` and its ``place``."""
-    return f"""numbered AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {rows}),
-    scores AS (
-        SELECT id, t.label AS predicted,
+    """``scored``: the rows with their prediction, and their ``chance`` of the target class."""
+    return f"""profiled AS (SELECT *, to_json([{FEATURE_LIST}]) AS profile FROM {rows}), scores AS (
+        SELECT profile, t.label,
             any_value(prior) * product((coalesce(reports, 0) + 1) / denominator) AS score
-        FROM (SELECT id, {_AS_PAIRS} FROM numbered) v JOIN terms t USING (feature)
+        FROM (SELECT profile, {_AS_PAIRS} FROM (SELECT DISTINCT ON (profile) * FROM profiled)) v
+        JOIN terms t USING (feature)
         LEFT JOIN counts c ON c.label = t.label AND c.feature = v.feature
             AND c.feature_value IS NOT DISTINCT FROM v.feature_value
-        GROUP BY id, t.label
+        GROUP BY profile, t.label
     ), scored AS (
-        SELECT *, row_number() OVER (
-            PARTITION BY id ORDER BY round(probability, 12) DESC, predicted
-        ) AS place
-        FROM numbered LEFT JOIN (
-            SELECT id, predicted, score / sum(score) OVER (PARTITION BY id) AS probability
-            FROM scores
-        ) USING (id)
+        SELECT * EXCLUDE (profile) FROM profiled LEFT JOIN (
+            SELECT profile, first(label ORDER BY round(share, 12) DESC, label) AS predicted,
+                max(share) AS probability,
+                max(if(label = 'FEMINICIDIO', round(share, 12), 0)) AS chance
+            FROM (SELECT *, score / sum(score) OVER (PARTITION BY profile) AS share FROM scores)
+            GROUP BY profile
+        ) USING (profile)
     )"""
 
 
@@ -69,16 +69,14 @@ LEFT JOIN counts c ON c.label = t.label AND c.feature = v.feature
 
 NAIVE_BAYES_PREDICTIONS = f"""
 WITH {_SIDES}, {model("train")}, {scored("test")}
-SELECT * EXCLUDE (id, place) FROM scored WHERE place = 1
+SELECT * EXCLUDE (chance) FROM scored
 """
 
 NAIVE_BAYES_THRESHOLD_CURVE = f"""
 WITH {_SIDES}, {model("train")}, {scored("test")}, trials AS (
-    SELECT unnest(range(0, 100, 5)) AS percent, * FROM (
-        SELECT label = 'FEMINICIDIO' AS target,
-            max(if(predicted = 'FEMINICIDIO', round(probability, 12), 0)) AS chance
-        FROM scored GROUP BY id, label
-    )
+    SELECT unnest(range(0, 100, 5)) AS percent, label = 'FEMINICIDIO' AS target,
+        coalesce(chance, 0) AS chance
+    FROM scored
 )
 SELECT percent::INT AS percent, count(*) FILTER (chance >= percent / 100) AS flagged,
     count(*) FILTER (chance >= percent / 100 AND target) AS hits,

@@ -42,5 +42,5 @@ WITH {LABELLED}, {model("labelled")}, unclassified AS (
     SELECT DISTINCT report_id, revision, {FEATURE_LIST} FROM incident_feed
     WHERE NOT withdrawn AND coalesce(spoa_caracterizacion, 'SIN DATO') = 'SIN DATO'
 ), {scored("unclassified")}
-SELECT report_id, revision, predicted, probability FROM scored WHERE place = 1
+SELECT report_id, revision, predicted, probability FROM scored
 """

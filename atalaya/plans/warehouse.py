@@ -71,9 +71,9 @@ def warehouse_seed(
 ) -> DataFrame:
     """Build the warehouse from the API records unless it exists, and return its facts.
 
-    Facts are matched by codes, which reproduces the published figures: a record with a null
-    attribute gives none, and a place with two spellings gives two. ``force`` replaces all five
-    tables, but only once the new ones are complete.
+    Facts are matched by codes and plain equality: a record with a null attribute gives none, and a
+    place with two spellings gives two. ``force`` replaces all five tables, but only once the new
+    ones are complete.
     """
     return _seeded_facts(spark, lambda: api_incidents(spark, data_dir), output, force, database)
 
@@ -123,7 +123,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             return spark.range(1).select(*labels)
         return warehouse.star().facts.agg(*labels, F.count("*").alias("facts"), total())
 
-    warehouse.write_dimensions(api_incidents(spark, data_dir))
+    warehouse.write_dimensions(star.build_dimensions(api_incidents(spark, data_dir)))
     runs = after(1, "stopped")
     for run in (2, 3):
         outcome = warehouse.ensure(lambda: api_incidents(spark, data_dir), lossless=False)

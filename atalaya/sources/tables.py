@@ -38,14 +38,12 @@ class ParquetSource:
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including those that land later."""
         path = self.path(data_dir)
-        if filesystem.is_file(spark, path):
+        single = filesystem.is_file(spark, path)
+        landed = single or any(filesystem.names_descending(spark, f"{path}/[^_.]*"))
+        stored = self._stored_schema(spark, path) if landed else self.schema
+        if single:
             # A file stream takes a folder or a pattern, but not the name of a single file.
             path = f"{path[:-1]}[{path[-1]}]"
-            stored = self._stored_schema(spark, path)
-        elif any(filesystem.names_descending(spark, f"{path}/[^_.]*")):
-            stored = self._stored_schema(spark, path)
-        else:
-            stored = self.schema
         reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips files that are a week older than the newest, but none is too late.
         return self._conform(reader.option("maxFileAge", "36500d").parquet(path), stored)

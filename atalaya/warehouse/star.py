@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.measures import reports, sum_or_zero, total
 from atalaya.operators.cleaning import with_calendar
 from atalaya.operators.grouping import group_by_each
-from atalaya.operators.joins import join_all, lookups
+from atalaya.operators.joins import USES, join_all, lookups
 from atalaya.operators.ranking import number_rows
 from atalaya.runtime import checkpoint, map_concurrently
 
@@ -28,9 +28,13 @@ class Dimension:
     def numbered(
         self, members: DataFrame, first_by: Sequence[str] = (), after: int = 0
     ) -> DataFrame:
-        """Distinct members as rows of this table, with the ids that follow ``after``."""
+        """Distinct members as rows of this table, with the ids that follow ``after``.
+
+        Further columns of the members are kept, and those in ``first_by`` lead the order.
+        """
+        further = members.columns[len(self.natural) :]
         keyed = number_rows(members, self.key, [*first_by, *self.natural], after)
-        return with_calendar(keyed, *self.attributes).select(self.key, *self.attributes, *first_by)
+        return with_calendar(keyed, *self.attributes).select(self.key, *self.attributes, *further)
 
     def build(self, clean: DataFrame) -> DataFrame:
         """This dimension of some clean incidents."""
@@ -71,8 +75,8 @@ def distinct_members(clean: DataFrame, *measures: Column) -> dict[str, DataFrame
 
 
 def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions of some clean incidents, by table name."""
-    members = distinct_members(clean)
+    """The four dimensions of some clean incidents, by table name, with each member's ``USES``."""
+    members = distinct_members(clean, F.count("*").alias(USES))
     tables = map_concurrently(
         clean.sparkSession, lambda each: each.numbered(members[each.table]), DIMENSIONS
     )
@@ -91,14 +95,15 @@ def attach_ids(
     """Add the four dimension ids to clean incidents.
 
     If ``lossless``, each incident finds exactly the members that equal its own values. Otherwise
-    facts are matched by codes, as in the published figures: an incident with a null code, zone,
-    weapon, circumstance or sex is left out, and one whose place has several spellings appears
-    under each of them.
+    it is matched by codes and plain equality: an incident with a null code, zone, weapon,
+    circumstance or sex is left out, and one whose place has several spellings appears under each.
     """
     keyed = []
     for dimension in DIMENSIONS:
         on = LOCATION_CODES if dimension is LOCATION and not lossless else dimension.natural
-        keyed.append((dimensions[dimension.table].select(dimension.key, *on), on))
+        table = dimensions[dimension.table]
+        needed = [name for name in table.columns if name in (dimension.key, *on, USES)]
+        keyed.append((table.select(needed), on))
     if lossless:
         return join_all(clean, lookups(keyed), "left")
     return join_all(clean.filter(_fully_coded()), lookups(keyed))

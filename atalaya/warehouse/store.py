@@ -1,9 +1,10 @@
 """The stored warehouse: built once, reused afterwards, and rebuilt only on request."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atalaya.operators.joins import USES
 from atalaya.runtime import map_concurrently
 from atalaya.sinks.table_set import Draft, Snapshot, TableSet
 from atalaya.warehouse.star import DIMENSIONS, FACT_TABLE, Star, build_dimensions, build_facts
@@ -58,11 +59,11 @@ class Warehouse:
                 self._register()
             return "skipped"
         clean = load_clean()
-        draft = self.write_dimensions(clean)
-        dimensions = stored_dimensions(draft)
+        dimensions = build_dimensions(clean)
+        draft = self.write_dimensions(dimensions)
         draft.replace(FACT_TABLE, build_facts(clean, dimensions, lossless))
         if verify:
-            star = Star(draft.read(FACT_TABLE), dimensions)
+            star = Star(draft.read(FACT_TABLE), stored_dimensions(draft))
             star.check_ids()
             star.check_totals(clean)
         self._tables.commit(draft)
@@ -70,11 +71,12 @@ class Warehouse:
             self._register()
         return "rebuilt" if existed else "built"
 
-    def write_dimensions(self, clean: DataFrame) -> Draft:
+    def write_dimensions(self, dimensions: Mapping[str, DataFrame]) -> Draft:
         """The first half of a build: the new dimensions, written but not yet in force."""
         draft = self._tables.draft()
-        dimensions = build_dimensions(clean)
-        map_concurrently(self.spark, lambda name: draft.replace(name, dimensions[name]), dimensions)
+        map_concurrently(
+            self.spark, lambda name: draft.replace(name, dimensions[name].drop(USES)), dimensions
+        )
         return draft
 
     def _name_of(self, table: str) -> str:

@@ -38,7 +38,7 @@ def _unreachable():
 
 def test_matching_by_codes_loses_and_repeats_facts_and_lossless_matching_does_not(clean):
     dimensions = build_dimensions(clean)
-    assert rows_of(dimensions["dim_arma"]) == [(1, "PROYECTIL"), (2, None)]
+    assert rows_of(dimensions["dim_arma"]) == [(1, "PROYECTIL", 3), (2, None, 1)]
     assert rows_of(dimensions["dim_tiempo"], "tiempo_id", "dia_semana")[0] == (1, 0)
     for lossless, counts in ((True, [1, 2, 3, 4]), (False, [2, 3, 3, 4, 4])):
         facts = build_facts(clean, dimensions, lossless)
@@ -79,7 +79,7 @@ def test_a_forced_run_replaces_all_tables_or_none(spark, clean, tmp_path):
 
 def test_a_restarted_build_equals_an_uninterrupted_one(spark, clean, tmp_path):
     stopped, steady = (Warehouse(spark, str(tmp_path / name)) for name in ("stopped", "steady"))
-    stopped.write_dimensions(clean.withColumn("arma_medio", F.lit("LEFT OVER")))
+    stopped.write_dimensions(build_dimensions(clean.withColumn("arma_medio", F.lit("LEFT OVER"))))
     assert not stopped.is_built()
     assert [each.ensure(lambda: clean) for each in (stopped, steady)] == ["built", "built"]
     assert rows_of(stopped.star().facts) == rows_of(steady.star().facts)
@@ -93,6 +93,7 @@ def test_the_seeded_tables_can_be_queried_with_sql(spark, tmp_path):
         data = write_inputs(tmp_path, api_records=RECORDS)
         jobs.warehouse_seed(spark, data, data, force=True, database="seeded")
         assert len(spark.catalog.listTables("seeded")) == 5
+        assert spark.table("seeded.dim_arma").columns == ["arma_id", "arma_medio"]
         totals = spark.sql(
             """SELECT anio, sum(cantidad) FROM seeded.fact_homicidios
             JOIN seeded.dim_tiempo USING (tiempo_id) GROUP BY anio"""
