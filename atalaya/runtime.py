@@ -66,7 +66,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once and keep it in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Spark can fail to join a checkpoint back to its source unless its columns are named anew.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,12 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, SQL[name])
 
 
+@pytest.mark.parametrize("name", ["csv_file_audit", "dim_modality", "feed_upsert"])
+def test_result_is_the_same_without_adaptive_execution(spark, awkward_dir, name, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, SQL[name])
+
+
 @pytest.mark.parametrize("name", ["totals_by_department_year", "monthly_trend"])
 def test_ordered_results_come_in_order(spark, data_dir, name, many_partitions):
     found = JOBS[name](spark, data_dir).toArrow()
