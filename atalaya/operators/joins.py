@@ -90,7 +90,8 @@ class Lookup:
         fingerprint = F.xxhash64(*self.on)
         usage = self.table if USES in self.table.columns else rows.withColumn(USES, F.lit(1))
         counts = usage.groupBy(fingerprint.alias("_hot")).agg(F.sum(USES).alias(USES))
-        hot = checkpoint(counts.orderBy(F.desc(USES)).limit(HOT_KEYS).select("_hot"))
+        repeated = counts.filter(F.col(USES) > 1)
+        hot = checkpoint(repeated.orderBy(F.desc(USES)).limit(HOT_KEYS).select("_hot"))
 
         def part(side: DataFrame, selection: str) -> DataFrame:
             return side.join(F.broadcast(hot), fingerprint == F.col("_hot"), selection)

@@ -8,10 +8,14 @@ from atalaya.schemas import API_KEYS, API_RECORDS
 
 PAGE_KEY = ("pull_id", "page_offset")
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 _STARTS_ARRAY = r"^[ \t\r\n]*+\["
-# A value with a fraction or an exponent, as opposed to the seconds of a time of day.
-_HAS_FRACTION = r":(?<!\d:)\s*+-?\d++[.eE]"
+# A number that Spark would respell, as opposed to the seconds of a time of day.
+_FRAGILE_NUMBER = r":(?<!\d:)\s*+(?:-0|-?\d++[.eE])"
 # Everything up to the next number outside a string, and that number if it is an object's value.
 _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+[-\d]))*+:\s*+)'
@@ -20,30 +24,39 @@ _NEXT_NUMBER = (
 
 
 def _with_numbers_as_text(body: Column) -> Column:
-    """Quote the numbers of a body that has fractions, which Spark would otherwise respell."""
+    """Quote a body's numbers if any would not keep its spelling, as ``2.50`` would not."""
     quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
-    return F.when(body.rlike(_HAS_FRACTION), quoted).otherwise(body)
+    return F.when(body.rlike(_FRAGILE_NUMBER), quoted).otherwise(body)
 
 
 def _seal(body: Column) -> Column:
-    return F.xxhash64(body).cast("string")
-
+    """A text that the body does not hold.
 
-def _parse_sealed(value: Column, seal: Column, kind: T.DataType) -> Column:
-    """Parse ``[value, seal]``.
-
-    ``from_json`` ignores whatever follows the first value. Only if the text is exactly one value
-    does the seal come out as the second and last element.
+    ``from_json`` ignores whatever follows the first value. A body is therefore parsed as
+    ``[body, seal]``: only if it is exactly one value does the seal come out second and last.
     """
-    pair = F.concat(F.lit("["), value, F.lit(","), seal, F.lit("]"))
-    return F.from_json(pair, T.ArrayType(kind), _STANDARD_JSON)
+    return F.xxhash64(body).cast("string")
 
 
 def _is_json(body: Column) -> Column:
-    pair = _parse_sealed(body, _seal(body), T.StringType())
+    sealed = F.concat(F.lit("["), body, F.lit(","), _seal(body), F.lit("]"))
+    pair = F.from_json(sealed, "array<string>", _STANDARD_JSON)
     return F.slice(pair, 2, 2).eqNullSafe(F.array(_seal(body)))
 
 
+def _parse_page(body: Column) -> Column:
+    """A struct of the sealed ``_pair`` of record arrays, and ``_corrupt`` if any error was met."""
+    sealed = F.concat(
+        F.lit('{"_pair":['),
+        _with_numbers_as_text(body),
+        F.lit(',[{"cantidad":"'),
+        _seal(body),
+        F.lit('"}]]}'),
+    )
+    schema = T.StructType().add("_pair", T.ArrayType(T.ArrayType(API_RECORDS)))
+    return F.from_json(sealed, schema.add("_corrupt", "string"), _STANDARD_JSON)
+
+
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``ok``, its ``records`` and ``record_count``.
 
@@ -51,12 +64,11 @@ def check_responses(responses: DataFrame) -> DataFrame:
     ``not_array``, ``bad_record`` (an element is not an object) and ``ok``. A good body is parsed
     once and then set to null; a bad one is kept, and read again to find what is wrong with it.
     """
-    body, status, pair = F.col("body"), F.col("http_status"), F.col("_pair")
-    seal = F.concat(F.lit('[{"cantidad":"'), _seal(body), F.lit('"}]'))
-    parsed = _parse_sealed(_with_numbers_as_text(body), seal, T.ArrayType(API_RECORDS))
+    body, status, pair = F.col("body"), F.col("http_status"), F.col("_page._pair")
     records = F.get(pair, 0)
     holds_only_objects = (
-        (F.size(pair) == 2)
+        F.isnull("_page._corrupt")
+        & (F.size(pair) == 2)
         & (F.get(F.get(pair, 1), 0)["cantidad"] == _seal(body))
         & F.forall(records, lambda record: record.isNotNull())
     )
@@ -74,8 +86,8 @@ def check_responses(responses: DataFrame) -> DataFrame:
         "record_count": F.when(usable, F.size(records)),
         "body": F.when(~usable, body),
     }
-    judged = responses.withColumn("_pair", F.when(status < 400, parsed))
-    return judged.withColumn("verdict", verdict).withColumns(content).drop("_pair")
+    judged = responses.withColumn("_page", F.when(status < 400, _parse_page(body)))
+    return judged.withColumn("verdict", verdict).withColumns(content).drop("_page")
 
 
 def unusable_responses(checked: DataFrame) -> DataFrame:
