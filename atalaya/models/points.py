@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.operators.joins import attach_summary
@@ -12,17 +12,26 @@ from atalaya.runtime import checkpoint
 PROFILE_AXES = ("anio_z", "total_z")
 
 
+def _mean_and_deviation(column: str) -> Column:
+    """From exact sums, so that not even the last bit depends on how the rows are partitioned."""
+    value = F.col(column).cast("decimal(19,0)")
+    n, summed, squares = F.count(value), F.sum(value), F.sum(value * value)
+    variance = F.try_divide((n * squares - summed * summed).cast("double"), n * (n - 1.0))
+    mean = F.try_divide(summed.cast("double"), n)
+    return F.struct(mean.alias("mean"), F.sqrt(variance).alias("deviation"))
+
+
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_z``: the distance from the mean in sample deviations, or 0 without spread."""
-    moments = [F.avg(name).alias(f"_mean_{name}") for name in columns]
-    moments += [F.stddev_samp(name).alias(f"_deviation_{name}") for name in columns]
-    scores = [
-        F.coalesce(
-            F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_deviation_{name}"), F.lit(0.0)
-        ).alias(f"{name}_z")
-        for name in columns
-    ]
-    return attach_summary(rows, rows.agg(*moments)).select(*rows.columns, *scores)
+    """Add ``<column>_z`` for columns of whole numbers.
+
+    It is the distance from the mean in sample deviations, or 0 where there is no spread.
+    """
+    moments = rows.agg(*(_mean_and_deviation(name).alias(f"_{name}") for name in columns))
+    scores = []
+    for name in columns:
+        score = F.try_divide(F.col(name) - F.col(f"_{name}.mean"), f"_{name}.deviation")
+        scores.append(F.coalesce(score, F.lit(0.0)).alias(f"{name}_z"))
+    return attach_summary(rows, moments).select(*rows.columns, *scores)
 
 
 def year_profiles(incidents: DataFrame, place: str) -> DataFrame:
@@ -44,7 +53,7 @@ def _grid_cells(
 ) -> DataFrame:
     weight = F.col("weight")
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
 
     position = [F.col(axis) for axis in axes]

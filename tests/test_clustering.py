@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from atalaya.models import kmeans, silhouette
-from atalaya.models.points import distinct_sites, summarize
+from atalaya.models.points import PROFILE_AXES, distinct_sites, summarize
 from atalaya.plans import clustering
 from atalaya.plans.inputs_sql import FILE_ROWS, TOTAL
 from atalaya.sinks.tables import read_table
@@ -79,6 +79,16 @@ def test_the_study_labels_every_profile_under_the_best_k(spark, data_dir, tmp_pa
     assert read_table(spark, str(tmp_path), "cluster_summaries").count() == 3 * k
 
 
+def test_partitioning_changes_neither_points_nor_clusters(spark, small_dir, configure):
+    outcomes = []
+    for merge_partitions in ("true", "false"):
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions})
+        points = clustering.department_year_profiles(spark, small_dir)
+        assigned = kmeans.assign(points, PROFILE_AXES, kmeans.fit(points, PROFILE_AXES))
+        outcomes.append(rows_of(assigned.drop("distance")))
+    assert outcomes[0] == outcomes[1]
+
+
 def test_boxes_describe_the_stored_assignment(spark, data_dir, tmp_path):
     boxes = rows_of(clustering.cluster_box_summary(spark, data_dir, str(tmp_path)))
     profiles = read_table(spark, str(tmp_path), "summarized_assignment").toPandas()
