@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +69,16 @@ class Forecaster:
                 f"which {WARM_UP_MONTHS} feed the lags and {TEST_MONTHS} are held out"
             )
         identity = [*keys, "month_start"]
-        rows = training.select(*identity, *FEATURES, "total")
-        stages = [
-            VectorAssembler(inputCols=list(FEATURES), outputCol="_vector", handleInvalid="skip"),
-            GBTRegressor(
-                featuresCol="_vector", labelCol="total", maxIter=trees, maxDepth=depth, seed=seed
-            ),
-        ]
-        laid_out = laid_out_for_training(rows, months, identity, _MONTHS_PER_TASK)
+        assembler = VectorAssembler(
+            inputCols=list(FEATURES), outputCol="_vector", handleInvalid="skip"
+        )
+        vectors = assembler.transform(training).select(*identity, "_vector", "total")
+        booster = GBTRegressor(
+            featuresCol="_vector", labelCol="total", maxIter=trees, maxDepth=depth, seed=seed
+        )
+        fitted = booster.fit(laid_out_for_training(vectors, months, identity, _MONTHS_PER_TASK))
         first_months = features.select(*keys, "first_month").distinct()
-        return cls(Pipeline(stages=stages).fit(laid_out), first_months)
+        return cls(PipelineModel([assembler, fitted]), first_months)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":

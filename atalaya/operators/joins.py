@@ -15,7 +15,8 @@ from atalaya.runtime import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 # How many of the commonest keys are served by broadcast when a whole table is too large for it.
 HOT_KEYS = 10_000
-# The column in which a lookup table may say how many rows use each entry. That spares a scan.
+# The column in which a lookup table that was built from the very rows it is joined to may say how
+# many of them use each entry. That spares a scan.
 USES = "_uses"
 
 _ROW_OVERHEAD = 32

@@ -19,6 +19,9 @@ from atalaya import filesystem
 from atalaya.runtime import no_rows
 from atalaya.sinks import editions
 
+MAX_LOOSE_PARTS = 100
+_LOOSE = "loose-"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed while a draft was being written."""
@@ -39,17 +42,17 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str, buckets: Iterable[int] | None = None) -> list[str]:
-        """The folders that hold a table, or some of its buckets."""
+    def paths(self, name: str, only: Iterable[int | str] | None = None) -> list[str]:
+        """The folders that hold a table, or ``only`` some of its parts, such as buckets."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been committed in {self.folder}")
         parts = self.tables[name]["parts"]
-        wanted = parts if buckets is None else map(str, buckets)
+        wanted = parts if only is None else map(str, only)
         return [f"{self.folder}/{parts[part]}" for part in wanted if part in parts]
 
-    def read(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
-        """A table, or some of its buckets, under the schema it was written with."""
-        paths = self.paths(name, buckets)
+    def read(self, name: str, only: Iterable[int | str] | None = None) -> DataFrame:
+        """A table, or ``only`` some of its parts, under the schema it was written with."""
+        paths = self.paths(name, only)
         table = self.tables[name]
         schema = T.StructType.fromJson(table["schema"])
         if not paths:
@@ -77,9 +80,18 @@ class Draft(Snapshot):
         self._record(name, rows.schema, {}, {self.edition: path}, file_format)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        path = self._write(name, rows)
-        self._record(name, rows.schema, self._parts_of(name), {self.edition: path})
+        """Add rows to a table.
+
+        Now and then the additions since last time are rewritten as one, so that a long stream
+        does not leave a folder per batch.
+        """
+        kept, key = dict(self._parts_of(name)), f"{_LOOSE}{self.edition}"
+        loose = [part for part in kept if part.startswith(_LOOSE)]
+        if len(loose) >= MAX_LOOSE_PARTS:
+            rows, key = rows.unionByName(self.read(name, loose)), self.edition
+            for part in loose:
+                del kept[part]
+        self._record(name, rows.schema, kept, {key: self._write(name, rows)})
 
     def replace_buckets(self, name: str, rows: DataFrame, buckets: Iterable[int]) -> None:
         """Write some buckets of a table anew: exactly those in the rows' ``bucket`` column."""

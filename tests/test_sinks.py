@@ -54,6 +54,17 @@ def test_a_run_removes_only_its_own_outdated_editions(spark, tmp_path):
     assert later_run.outdated_editions() == [f"{later_run.folder}/v00000001"]
 
 
+def test_appended_parts_are_merged_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("atalaya.sinks.table_set.MAX_LOOSE_PARTS", 2)
+    tables = TableSet(spark, str(tmp_path))
+    for number in range(7):
+        draft = tables.draft()
+        draft.append("numbers", spark.range(number, number + 1))
+        tables.commit(draft)
+    assert rows_of(tables.latest().read("numbers")) == [(number,) for number in range(7)]
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_a_failed_write_leaves_the_last_table_and_no_write_touches_other_files(spark, tmp_path):
     bystander = tmp_path / "numbers" / "notes.txt"
     bystander.parent.mkdir()
