@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.dates import month_range, next_period, period_label
@@ -44,12 +44,25 @@ def split_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return temporal_split(forecast_features(series, keys), keys)
 
 
+def _mean_lag() -> Column:
+    return sum(F.col(f"lag_{lag}") for lag in LAGS) / len(LAGS)
+
+
+def _relative_lags() -> dict[str, Column]:
+    return {f"lag_{lag}": F.col(f"lag_{lag}") / F.col("scale") for lag in LAGS}
+
+
 @dataclass(frozen=True)
 class Forecaster:
-    """Boosted trees shared by all series, and the month from which each series' trend counts."""
+    """Boosted trees, and per series the ``first_month`` of its trend and its ``scale``.
+
+    Trees split only between quantiles of a feature, so a model shared by many series would lump
+    the few large ones together. Each of those series is therefore learned in units of its own mean
+    training month. The single national series is learned as it is.
+    """
 
     model: PipelineModel
-    first_months: DataFrame
+    anchors: DataFrame
 
     @classmethod
     def fit(
@@ -68,48 +81,56 @@ class Forecaster:
                 f"No month is left to train on: a series needs at least {MIN_MONTHS} months, of "
                 f"which {WARM_UP_MONTHS} feed the lags and {TEST_MONTHS} are held out"
             )
-        identity = [*keys, "month_start"]
+        scale = F.greatest(F.avg(F.abs("total")), F.lit(1.0)) if keys else F.lit(1.0)
+        anchors = checkpoint(training.groupBy(*keys, "first_month").agg(scale.alias("scale")))
+        scaled = attach_summary(training, anchors.drop("first_month"), keys)
+        relative = scaled.withColumns(_relative_lags() | {"total": F.col("total") / F.col("scale")})
         assembler = VectorAssembler(
             inputCols=list(FEATURES), outputCol="_vector", handleInvalid="skip"
         )
-        vectors = assembler.transform(training).select(*identity, "_vector", "total")
         booster = GBTRegressor(
             featuresCol="_vector", labelCol="total", maxIter=trees, maxDepth=depth, seed=seed
         )
+        identity = [*keys, "month_start"]
+        vectors = assembler.transform(relative).select(*identity, "_vector", "total")
         fitted = booster.fit(laid_out_for_training(vectors, months, identity, _MONTHS_PER_TASK))
-        first_months = features.select(*keys, "first_month").distinct()
-        return cls(PipelineModel([assembler, fitted]), first_months)
+        return cls(PipelineModel([assembler, fitted]), anchors)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forecaster":
         """Read the forecaster last saved in a folder."""
         path = current_path(spark, folder)
-        return cls(PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/first_months"))
+        return cls(PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/anchors"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model with its feature order and first months, in place of the last one."""
+        """Write the model with its feature order and anchors, in place of the last one."""
         path = new_path(spark, folder)
         self.model.save(f"{path}/model")
-        self.first_months.write.parquet(f"{path}/first_months")
+        self.anchors.write.parquet(f"{path}/anchors")
         commit_edition(spark, path, features=self.model.stages[0].getInputCols())
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that tell the series apart."""
+        return self.anchors.drop("first_month", "scale").columns
+
     def predict(self, features: DataFrame) -> DataFrame:
-        """Add the unclamped ``prediction`` to rows that have the features."""
-        return self.model.transform(features).drop("_vector")
+        """Add the unclamped ``prediction``. A series unknown at training is scaled by its lags."""
+        given = features.withColumn("_given", F.struct(*features.columns))
+        scale = F.coalesce("scale", clamp(_mean_lag(), 1.0))
+        known = attach_summary(given, self.anchors.drop("first_month"), self.keys)
+        relative = known.withColumn("scale", scale).withColumns(_relative_lags())
+        prediction = (F.col("prediction") * F.col("scale")).alias("prediction")
+        return self.model.transform(relative).select("_given.*", prediction)
 
     def anchored(self, series: DataFrame) -> DataFrame:
         """The series with the first months known at training, which outlive trimmed history."""
-        return attach_summary(series, self.first_months, self.keys)
+        return attach_summary(series, self.anchors.drop("scale"), self.keys)
 
     def backtest(self, series: DataFrame) -> DataFrame:
         """Predict every feature month of the series one step ahead, from its true features."""
         return self.predict(split_features(self.anchored(series), self.keys))
 
-    @property
-    def keys(self) -> list[str]:
-        """The columns that tell the series apart."""
-        return self.first_months.columns[:-1]
-
 
 def same_month_last_year(features: DataFrame) -> DataFrame:
     """The predictor that repeats the total of twelve months before."""
@@ -118,14 +139,14 @@ def same_month_last_year(features: DataFrame) -> DataFrame:
 
 def mean_of_lags(features: DataFrame) -> DataFrame:
     """The predictor that averages the lagged totals."""
-    return features.withColumn("prediction", sum(F.col(f"lag_{lag}") for lag in LAGS) / len(LAGS))
+    return features.withColumn("prediction", _mean_lag())
 
 
 def _roll_forward(origins: DataFrame, predict: Predictor, horizon: int) -> DataFrame:
     """Predict each origin's ``_months`` in turn, appending every prediction to its ``_history``.
 
-    An origin is one row, so all origins advance together and no step needs a shuffle. Returns one
-    row per origin and ``step``, with that step's ``month_start`` and ``prediction``.
+    An origin is one row, so all origins advance together. Returns one row per origin and ``step``,
+    with that step's ``month_start`` and ``prediction``.
     """
     lags = {f"lag_{lag}": F.element_at("_history", -lag) for lag in LAGS}
     extended = F.array_append("_history", clamp(F.col("prediction")))

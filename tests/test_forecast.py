@@ -169,6 +169,21 @@ def test_municipality_forecasts_follow_recent_volume(spark, small_dir):
     assert ahead.prediction.corr(ahead.recent_total) > 0.5
 
 
+def test_a_shared_model_tells_the_few_large_series_apart(spark):
+    levels = [900, 300, 100, *(n % 40 for n in range(200))]
+    places = _monthly(spark, [0] * 48).select("month_start", F.posexplode(F.lit(levels)))
+    features = forecast.split_features(places.toDF("month_start", "place", "total"), ["place"])
+    predicted = forecast.Forecaster.fit(features, ["place"], trees=5).predict(features)
+    largest = predicted.filter("place < 3").groupBy("place").avg("prediction")
+    assert [mean for _, mean in rows_of(largest)] == pytest.approx(levels[:3], rel=0.05)
+
+
+def test_a_series_that_the_model_has_not_seen_is_predicted_at_its_own_level(spark):
+    old, new = (_monthly(spark, [n] * 48).withColumn("place", F.lit(n)) for n in (7, 500))
+    forecaster = forecast.Forecaster.fit(forecast.split_features(old, ["place"]), ["place"], 2)
+    assert set(rows_of(forecaster.backtest(new), "prediction")) == {(500,)}
+
+
 def test_recursion_over_a_long_horizon(spark):
     past = [5, -90, 3, 8, 0, 7, -60, 2, 9, 4, 6, 1, 12]
     found = forecast.recursive_forecast(forecast.mean_of_lags, _monthly(spark, past), horizon=14)
