@@ -19,6 +19,7 @@ from atalaya.functions.dates import (
     period_index,
 )
 from atalaya.functions.measures import reports, total
+from atalaya.operators.joins import attach_summary
 from atalaya.runtime import checkpoint, spread
 
 # The forecaster's inputs: earlier totals, the season and a trend. The last two years test it.
@@ -145,19 +146,28 @@ def surges(
 ) -> DataFrame:
     """The series whose last ``months`` stand out from the ``periods`` of that length before.
 
-    The newest month is left out, since it is rarely complete. ``score`` is the excess over the
-    usual total in Poisson deviations, taking that total as at least 1 so that it is always defined.
+    The newest month is left out, since it is rarely complete. A series is expected to have kept
+    its share of all cases, so a nationwide rise marks none. ``score`` is the excess in Poisson
+    deviations, taking the expected total as at least 1 so that it is always defined.
     """
     age, cases = F.col("_age"), F.col("total")
     span = months * (periods + 1)
-    recent = F.sum(F.when(age <= months, cases))
-    usual = F.sum(F.when(age > months, cases)) / periods
-    score = (recent - usual) / F.sqrt(F.greatest(usual, F.lit(1)))
-    return (
+    totals = checkpoint(
         long_enough(series, keys, span + 1)
         .withColumn("_age", _later_rows(keys))
         .filter(age.between(1, span))
         .groupBy(*keys)
-        .agg(recent.alias("recent_total"), usual.alias("usual_total"), score.alias("score"))
+        .agg(
+            F.sum(F.when(age <= months, cases)).alias("recent_total"),
+            F.sum(F.when(age > months, cases)).alias("earlier_total"),
+        )
+    )
+    recent, earlier = F.col("recent_total"), F.col("earlier_total")
+    overall = totals.agg(F.try_divide(F.sum(recent), F.sum(earlier)).alias("growth"))
+    expected = earlier * F.col("growth")
+    score = (recent - expected) / F.sqrt(F.greatest(expected, F.lit(1)))
+    return (
+        attach_summary(totals, overall)
+        .select(*keys, recent, expected.alias("expected_total"), score.alias("score"))
         .filter(F.col("score") >= min_score)
     )

@@ -50,7 +50,7 @@ def department_level_bands(spark: SparkSession, data_dir: str, months: int = 36)
 
 
 def emerging_hotspots(spark: SparkSession, data_dir: str, min_score: float = 2.0) -> DataFrame:
-    """Find the municipalities whose last full twelve months far exceed their three years before."""
+    """Find the municipalities whose cases rose far more than the nation's in the last year."""
     months = series.gap_free_series(file_incidents(spark, data_dir), MUNICIPALITY)
     return series.surges(months, MUNICIPALITY, min_score)
 

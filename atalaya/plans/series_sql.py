@@ -93,11 +93,15 @@ FROM series JOIN cuts USING (departamento) WHERE place > 12 AND remain < 36
 """
 
 EMERGING_HOTSPOTS = f"""
-WITH {_filled("cod_muni")}
-SELECT cod_muni, (sum(total) FILTER (remain BETWEEN 1 AND 12))::BIGINT AS recent_total,
-    sum(total) FILTER (remain BETWEEN 13 AND 48) / 3 AS usual_total,
-    (recent_total - usual_total) / sqrt(greatest(usual_total, 1)) AS score
-FROM series GROUP BY cod_muni HAVING count(*) > 48 AND score >= 2
+WITH {_filled("cod_muni")}, periods AS (
+    SELECT cod_muni, (sum(total) FILTER (remain BETWEEN 1 AND 12))::BIGINT AS recent_total,
+        sum(total) FILTER (remain BETWEEN 13 AND 48) AS earlier
+    FROM series GROUP BY cod_muni HAVING count(*) > 48
+)
+SELECT cod_muni, recent_total,
+    earlier * (sum(recent_total) OVER () / nullif(sum(earlier) OVER (), 0)) AS expected_total,
+    (recent_total - expected_total) / sqrt(greatest(expected_total, 1)) AS score
+FROM periods QUALIFY score >= 2
 """
 
 BASELINE_ERRORS = f"""

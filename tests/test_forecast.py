@@ -200,6 +200,16 @@ def test_a_gap_shifts_the_lags_unless_it_is_filled(spark):
         assert rows_of(series.add_lags(build(clean)), "month_start", "lag_1")[-1][1] == before_april
 
 
+def test_a_surge_is_a_rise_beyond_the_nation_s(spark):
+    rises = {"steady": 2, "also steady": 2, "surging": 4}
+    places = [
+        _monthly(spark, [10] * 36 + [10 * rise] * 12 + [999]).withColumn("place", F.lit(name))
+        for name, rise in rises.items()
+    ]
+    found = series.surges(places[0].union(places[1]).union(places[2]), ["place"], 2)
+    assert rows_of(found) == [("surging", 480, 320, pytest.approx(160 / math.sqrt(320)))]
+
+
 def test_errors_divide_by_at_least_one(spark):
     rows = [("test", 0, 2.0), ("test", 10, 5.0), ("train", 1, 99.0)]
     predictions = spark.createDataFrame(rows, "split string, total long, prediction double")
