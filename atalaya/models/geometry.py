@@ -19,7 +19,9 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return squared_distances(points, centres).argmin(axis=1)
 
 
-def sums_by_cluster(clusters: np.ndarray, k: int, weights: np.ndarray, values: np.ndarray):
+def sums_by_cluster(
+    clusters: np.ndarray, k: int, weights: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     """A row for each of k clusters: its weight, then the weighted sum of each column of values."""
     columns = [weights, *(weights * column for column in values.T)]
     return np.column_stack([np.bincount(clusters, column, minlength=k) for column in columns])

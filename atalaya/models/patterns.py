@@ -68,7 +68,9 @@ def _support() -> Column:
     return (F.col("baskets") / F.col("all_baskets")).alias("support")
 
 
-def _strongest(found: DataFrame, keys: Sequence[str], order: list[str], limit: int | None):
+def _strongest(
+    found: DataFrame, keys: Sequence[str], order: list[str], limit: int | None
+) -> DataFrame:
     return found if limit is None else top_k_per_group(found, keys, order, limit).drop("row_no")
 
 

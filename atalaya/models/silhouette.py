@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,9 @@ BLOCK_SITES = 2048
 _FIRST_GRID_CELLS = 4096
 
 
-def _tiles(sites: DataFrame, targets: DataFrame, axes: Sequence[str], by: Sequence[str]):
+def _tiles(
+    sites: DataFrame, targets: DataFrame, axes: Sequence[str], by: Sequence[str]
+) -> GroupedData:
     """Sites and targets, grouped so that each site meets each target in exactly one tile."""
 
     def blocks(rows: DataFrame) -> int:

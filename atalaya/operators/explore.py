@@ -22,8 +22,10 @@ Day = datetime.date | str | None
 def slice_incidents(
     incidents: DataFrame, date_range: tuple[Day, Day] = (None, None), **members: Sequence[str]
 ) -> DataFrame:
-    """The incidents from one day to another, inclusive, that have one of the listed values in
-    every named column. An open end or an empty list allows everything."""
+    """The incidents in a range of days that have one of the listed values in each named column.
+
+    Both days are included. An open end or an empty list allows everything.
+    """
     first, last = date_range
     conditions = [F.col(name).isin(list(allowed)) for name, allowed in members.items() if allowed]
     if first is not None:
@@ -114,11 +116,10 @@ def drilldown(incidents: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def yearly_spread(incidents: DataFrame, precision: int = 14) -> DataFrame:
-    """Per year, and for all years under a null year: reports, and estimates of the municipalities
-    and municipality-days that have one.
+    """Per year, the reports and estimates of the municipalities and municipality-days with one.
 
-    Each task sends on two HyperLogLog sketches per year, whatever it read. At the default
-    precision a sketch takes 16 KB, and its standard error is 0.8%.
+    A null year stands for all years. Each task sends on two HyperLogLog sketches per year, whatever
+    it read. At the default precision a sketch takes 16 KB, and its standard error is 0.8%.
     """
     counted = {"municipalities": ["cod_muni"], "municipality_days": ["cod_muni", "fecha_hecho"]}
     sketches = [

@@ -24,7 +24,7 @@ class ParquetSource:
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a folder of input tables; it may be a file or a folder."""
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table of this name in a folder of input tables."""

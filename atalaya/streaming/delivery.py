@@ -96,7 +96,10 @@ class StreamedTable:
             # Even a repeated batch has to be computed in full, or its state would not be saved.
             batch.count()
             draft = tables.draft()
-            if batch_id > draft.notes.get("batch_id", -1):
+            stored = draft.notes.get("batch_id", -1)
+            if batch_id < stored:
+                raise RuntimeError(f"The progress in {tables.folder} is older than its tables")
+            if batch_id > stored:
                 self.apply(draft, batch)
                 tables.commit(draft, batch_id=batch_id)
         finally:

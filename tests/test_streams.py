@@ -3,6 +3,7 @@
 import pytest
 
 from atalaya.plans import streams, streams_sql
+from atalaya.sinks.table_set import TableSet
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import api_record, awkward_tables, incident, message, write_inputs
 
@@ -47,6 +48,14 @@ def test_a_stream_may_start_before_its_first_file_lands(spark, tmp_path, name):
     assert getattr(streams, name)(spark, str(tmp_path)).count() == 0
 
 
+def test_a_stream_whose_progress_is_lost_fails_instead_of_skipping_input(spark, tmp_path):
+    data = write_inputs(tmp_path, incident_feed=[message(1)])
+    tables = TableSet(spark, f"{data}/correction_stream")
+    tables.commit(tables.draft(), batch_id=5)
+    with pytest.raises(Exception, match="older than its tables"):
+        streams.stream_corrected_totals(spark, data, data)
+
+
 def test_undated_records_are_quarantined_as_they_came(spark, tmp_path):
     data = write_inputs(tmp_path, api_records=[api_record(), api_record("ayer", cantidad="DOS")])
     assert streams.stream_clean_records(spark, data, data).count() == 1
