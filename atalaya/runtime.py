@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -19,6 +21,9 @@ from atalaya import filesystem
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folders that were made inside the innermost ``releasing_intermediates`` block.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def build_session(name: str = "atalaya", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and sizing are left to ``spark-submit``."""
@@ -63,11 +68,28 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else scratch_folder(spark, "output")
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and stages that a block made when it ends, however it ends."""
+    made: list[str] = []
+    outer = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for path in made:
+            filesystem.remove_folder(spark, path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once and keep it in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile()
+    if folder.isDefined():
+        _intermediates.get([]).append(folder.get())
     # Spark can fail to join a checkpoint back to its source unless its columns are named anew.
-    return rows.checkpoint().toDF(*rows.columns)
+    return stored.toDF(*rows.columns)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -75,9 +97,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and are planned from the table's real size.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stage_result(rows.sparkSession, lambda: rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation returns, and release the intermediates that led to it."""
+    path = scratch_folder(spark, "stage")
+    _intermediates.get([]).append(path)
+    with releasing_intermediates(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,5 +137,8 @@ def map_concurrently(
     """Run a few independent Spark actions side by side, so that none leaves the cluster idle."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
