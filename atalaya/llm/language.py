@@ -58,8 +58,10 @@ class HashedNgrams:
             row_starts = np.maximum(offsets[rows] - start, 0)
             hashes = np.zeros(end - start, np.uint32)
             for back in range(self.longest):
-                hashes = (hashes ^ hashes >> 15 ^ points[start - back : end - back]) * _MIXER
-                yield rows, row_starts, (hashes >> 32 - self.bits).astype(np.intp)
+                hashes = (hashes ^ (hashes >> 15) ^ points[start - back : end - back]) * _MIXER
+                # Blanks at the end add nothing to the hash, so the length has to.
+                buckets = (hashes * (2 * back + 1)) >> (32 - self.bits)
+                yield rows, row_starts, buckets.astype(np.intp)
 
 
 def _count_ngrams(examples: DataFrame, ngrams: HashedNgrams) -> DataFrame:
