@@ -69,16 +69,25 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         vocabulary, codes, offsets = code_words(texts)
-        # Letters with a stop or comma after them are two words, both of which are likely known.
-        bare = pc.ascii_rtrim(vocabulary, ".,")
-        one_mark = pc.equal(pc.subtract(pc.binary_length(vocabulary), pc.binary_length(bare)), 1)
-        marks = pc.utf8_slice_codeunits(vocabulary, -1)
-        spaced = pc.binary_join_element_wise(bare, marks, " ")
-        is_two = pc.and_(one_mark, pc.utf8_is_alpha(bare))
-        parts = code_words(pc.if_else(is_two, spaced, vocabulary))
+        parts = code_words(self._with_stops_apart(vocabulary))
         ids = concatenate_lists(self._look_up(parts.vocabulary).take(parts.codes), parts.offsets)
         return concatenate_lists(ids.take(codes), offsets)
 
+    def _with_stops_apart(self, words: pa.Array) -> pa.Array:
+        """Letters with a stop or comma after them as two words, both of which are likely known.
+
+        A few letters are normalized to signs that would join the stop, so each ending is tried.
+        """
+        bare, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+        stopped = pc.and_(pc.is_in(last, pa.array([".", ","])), pc.utf8_is_alpha(bare))
+        endings = pc.utf8_slice_codeunits(words, -2)
+        tried = endings.filter(stopped).unique().to_pylist()
+        joined = _encode_each(self.tokenizer, tried)
+        apart = _encode_each(self.tokenizer, list(map(" ".join, tried)))
+        safe = pa.array([it for it, one, two in zip(tried, joined, apart) if one == two], "string")
+        parted = pc.and_(stopped, pc.is_in(endings, safe))
+        return pc.if_else(parted, pc.binary_join_element_wise(bare, last, " "), words)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones go to the tokenizer."""
         if len(self.known_words) > _REMEMBERED_WORDS:
