@@ -90,8 +90,9 @@ def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """One row per match that is long enough, with its position and a hash of its value."""
     matches = [_matches(F.col("text"), detector, at) for at, detector in enumerate(detectors)]
     found = docs.select("row", "repository", "owner", F.inline(F.concat(*matches)))
-    so_far = Window.partitionBy("row", "detector").orderBy("place")
-    placed = found.withColumns(
+    so_far = Window.partitionBy("row", "repository", "owner", "detector").orderBy("place")
+    once = found.repartition("row").distinct()
+    placed = once.withColumns(
         {"end": F.sum("characters").over(so_far), "byte_end": F.sum("bytes").over(so_far)}
     )
     value = F.col("value")
@@ -133,16 +134,16 @@ def _redacted(text: Column, findings: Column, mark: str) -> Column:
         return F.transform(F.array(value), use)[0]
 
     def rejoin(known: Column) -> Column:
-        # With starts and ends each in order, the text is uncovered just where the n-th end is not
-        # after the start that follows the n-th.
+        # With starts and ends each in order, text is uncovered just where the n-th end comes before
+        # the start that follows the n-th.
         def gap(after: Column, before: Column) -> Column:
             between = F.substring(known["bytes"], after + 1, before - after)
-            return F.when(before >= after, between.cast("string"))
+            return F.when((before > after) | (after == 0), between.cast("string"))
 
         return F.array_join(F.zip_with(known["ends"], known["starts"], gap), mark)
 
     ends = F.array_prepend(F.sort_array(findings["byte_end"]), 0)
-    starts = F.array_append(F.sort_array(findings["byte_start"]), F.octet_length(text))
+    starts = F.array_append(F.sort_array(findings["byte_start"]), F.octet_length(text) + 1)
     parts = text.cast("binary").alias("bytes"), ends.alias("ends"), starts.alias("starts")
     return F.when(F.size(findings) > 0, bound(F.struct(*parts), rejoin)).otherwise(text)
 
@@ -179,7 +180,7 @@ class SecretScanner:
         )
 
     def redact(self, docs: DataFrame, mark: str = "<SECRET>") -> DataFrame:
-        """Replace all findings but examples by the mark, once where several overlap.
+        """Replace all findings but examples by the mark, once where several meet or overlap.
 
         Every document stays, and the rest of its text is unchanged. A null text stays null.
         """
