@@ -40,27 +40,22 @@ STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_LIFT = 12
 # The weight from which a learned term is as good as one of the seed lexicon.
 _STRONG = 1.5
-_BURST_WORDS = 100
+_BURST_WORDS = 200
 _SLICE_BYTES = 8 << 20
 
+# Four lexicons are each measured over the whole text and in its worst stretch. No feature but the
+# first grows with a text's length.
+_LEXICONS = ("seed", "word", "stem", "strong")
 FEATURES = (
     "log_words",
-    "seed_hits",
-    "seed_density",
-    "word_weight",
-    "word_density",
-    "stem_weight",
-    "stem_density",
-    "strong_hits",
-    "strong_density",
-    "longest_burst",
+    *(f"{lexicon}_{measure}" for lexicon in _LEXICONS for measure in ("density", "burst")),
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
     "exclamation_rate",
     "punctuation_run_rate",
     "obfuscation_rate",
-    "obfuscated_hits",
+    "obfuscated_insult_rate",
 )
 
 
@@ -156,13 +151,15 @@ def _totals(words: CodedWords, values: np.ndarray) -> np.ndarray:
     return np.bincount(rows, values[words.codes[positions]], len(words.offsets) - 1)
 
 
-def _longest_burst(words: CodedWords, insults: np.ndarray) -> np.ndarray:
-    """The most insults in a short stretch, which shows an outburst in a long and calm text."""
-    positions, rows = _occurrences(words, insults)
-    ends = np.minimum(positions + _BURST_WORDS, words.offsets[rows + 1])
-    longest = np.zeros(len(words.offsets) - 1, np.int64)
-    np.maximum.at(longest, rows, np.searchsorted(positions, ends) - np.arange(len(positions)))
-    return longest
+def _bursts(words: CodedWords, values: np.ndarray) -> np.ndarray:
+    """Like ``_totals``, but over a text's worst stretch, which shows an outburst in a long one."""
+    positions, rows = _occurrences(words, values > 0)
+    ends = np.searchsorted(positions, np.minimum(positions + _BURST_WORDS, words.offsets[rows + 1]))
+    bounds = np.column_stack([np.arange(len(positions)), ends]).ravel()
+    sums = np.add.reduceat(np.append(values[words.codes[positions]], 0.0), bounds)[::2]
+    worst = np.zeros(len(words.offsets) - 1)
+    np.maximum.at(worst, rows, sums)
+    return worst
 
 
 def _proximity(words: CodedWords, insults: np.ndarray, addresses: np.ndarray) -> np.ndarray:
@@ -189,25 +186,17 @@ def _feature_matrix(texts: pa.Array, lexicon: pa.Table, weights: str) -> np.ndar
 
     found = {
         "log_words": np.log(sizes),
-        "seed_hits": _totals(words, seeded),
-        "word_weight": _totals(words, by_word**2),
-        "stem_weight": _totals(words, by_stem**2),
-        "strong_hits": _totals(words, strong),
-        "longest_burst": _longest_burst(words, strong),
         "second_person_rate": _totals(words, addresses) / sizes,
         "second_person_proximity": _proximity(words, strong, addresses),
         "capitals_rate": rate(r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$"),
         "exclamation_rate": rate(r"[!?]"),
         "punctuation_run_rate": rate(r"[!?.*#]{2}"),
         "obfuscation_rate": _totals(words, disguised) / sizes,
-        "obfuscated_hits": _totals(words, disguised & strong),
-    }
-    found |= {
-        "seed_density": found["seed_hits"] / sizes,
-        "word_density": found["word_weight"] / sizes,
-        "stem_density": found["stem_weight"] / sizes,
-        "strong_density": found["strong_hits"] / sizes,
+        "obfuscated_insult_rate": _totals(words, disguised & strong) / sizes,
     }
+    for name, values in zip(_LEXICONS, (seeded, by_word**2, by_stem**2, strong)):
+        found[f"{name}_density"] = _totals(words, values) / sizes
+        found[f"{name}_burst"] = _bursts(words, values)
     return np.column_stack([found[name] for name in FEATURES])
 
 
