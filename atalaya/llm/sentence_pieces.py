@@ -58,6 +58,16 @@ def _marked_words(normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, bounds)
 
 
+def _traced_back(path: list[tuple]) -> list[int]:
+    """The ids on the best way to the last node of a path."""
+    backward, depth = [], len(path) - 1
+    while depth:
+        _, piece, ids, _ = path[depth]
+        backward += ids[::-1]
+        depth -= len(piece)
+    return backward[::-1]
+
+
 class Segmenter:
     """The search over one model's pieces."""
 
@@ -92,31 +102,29 @@ class Segmenter:
         steps, neighbours, merges = self.steps, self.neighbours, self.merges
         if len(neighbours) > _REMEMBERED_PAIRS:
             neighbours.clear()
-        # For each trie node down to the current one: its forward score, the last piece and the ids
-        # of its best path, and its longest ending that may yet grow into a piece.
+        # For each trie node down to the current one: its forward score, the last piece of its best
+        # path, that piece's ids, and its longest ending that may yet grow into a piece.
         path = [(0.0, "", (), "")]
         previous, flat, offsets = "", [], [0]
         for word in words:
-            shared = len(previous)
             while not word.startswith(previous):
-                shared -= 1
-                previous = previous[:shared]
-            del path[shared + 1 :]
-            for character in word[shared:]:
+                previous = previous[: min(len(word), len(previous) - 1)]
+            del path[len(previous) + 1 :]
+            for character in word[len(previous) :]:
                 ending = path[-1][3] + character
                 ending, candidates = steps.get(ending) or self._step(ending)
                 best = None
-                for piece, back, piece_score, piece_ids in candidates:
-                    score, last, ids, _ = path[back]
+                for piece, back, piece_score, ids in candidates:
+                    score, last, _, _ = path[back]
                     if merges:
                         allowed = neighbours.get((last, piece))
-                        if allowed or allowed is None and self._may_follow(last, piece):
-                            best = score + piece_score, piece, ids + piece_ids, ending
+                        if allowed or (allowed is None and self._may_follow(last, piece)):
+                            best = score + piece_score, piece, ids, ending
                             break
                     elif best is None or score + piece_score > best[0]:
-                        best = score + piece_score, piece, ids + piece_ids, ending
+                        best = score + piece_score, piece, ids, ending
                 path.append(best)
-            flat += path[-1][2]
+            flat += _traced_back(path)
             offsets.append(len(flat))
             previous = word
         # A model without pieces for bytes has one unknown piece for a run of unknown characters.
