@@ -11,16 +11,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.measures import rolled_up, sum_or_zero
-from atalaya.models.classification import FEATURES, class_names, with_winner
+from atalaya.models.classification import (
+    FEATURES,
+    MAX_CLASSES,
+    ValueCounts,
+    class_names,
+    with_winner,
+)
 from atalaya.operators.joins import Lookup, join_all, lookups
-from atalaya.runtime import checkpoint
-
-
-def count_values(profiles: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The ``reports`` per ``label``, ``feature`` and ``feature_value``: all the model learns."""
-    values = profiles.unpivot(["label", "reports"], list(features), "feature", "feature_value")
-    return values.groupBy("label", "feature", "feature_value").agg(*rolled_up("reports"))
 
 
 class NaiveBayes:
@@ -30,24 +28,30 @@ class NaiveBayes:
     added to the count of every value that the feature took in training.
     """
 
-    def __init__(self, counts: DataFrame, smoothing: float = 1.0):
-        """Build the model from stored ``count_values``, or from a stored ``table``."""
+    def __init__(self, counts: ValueCounts, smoothing: float = 1.0):
         self.smoothing = smoothing
-        self.classes = class_names(counts)
-        of_class = [F.when(F.col("label") == name, F.col("reports")) for name in self.classes]
-        by_class = F.array(*map(sum_or_zero, of_class)).cast("array<long>").alias("by_class")
-        self._counts = checkpoint(counts.groupBy("feature", "feature_value").agg(by_class))
-        class_sizes = F.array(*(F.sum(F.get("by_class", at)) for at in range(len(self.classes))))
-        sizes = sorted(self._counts.groupBy("feature").agg(F.count("*"), class_sizes).collect())
-        self._distinct_values = {feature: values for feature, values, _ in sizes}
-        self._class_sizes = sizes[0][2] if sizes else []
+        self.classes = counts.classes
+        self._counts = counts.table
+        self._distinct_values = counts.distinct_values
+        self._class_sizes = counts.class_sizes
 
     @classmethod
     def fit(
-        cls, profiles: DataFrame, features: Sequence[str] = FEATURES, smoothing: float = 1.0
+        cls,
+        profiles: DataFrame,
+        features: Sequence[str] = FEATURES,
+        smoothing: float = 1.0,
+        max_classes: int = MAX_CLASSES,
     ) -> "NaiveBayes":
         """Learn from ``count_profiles``."""
-        return cls(checkpoint(count_values(profiles, features)), smoothing)
+        return cls(ValueCounts.of_profiles(profiles, features, max_classes), smoothing)
+
+    @classmethod
+    def from_table(
+        cls, stored: DataFrame, smoothing: float = 1.0, max_classes: int = MAX_CLASSES
+    ) -> "NaiveBayes":
+        """Rebuild the model from stored ``count_values``, or from a stored ``table``."""
+        return cls(ValueCounts(stored, class_names(stored, max_classes)), smoothing)
 
     def table(self) -> DataFrame:
         """Every class with every value seen: ``reports``, ``likelihood`` and class ``prior``."""
@@ -67,16 +71,15 @@ class NaiveBayes:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, its ``probability``, and ``probabilities``, a map by class."""
-        places = range(len(self.classes))
         # Scores are taken relative to the best, so that none underflows.
-        odds = [F.exp(F.get("_scores", at) - F.array_max("_scores")) for at in places]
-        all_odds = sum(F.get("_odds", at) for at in places)
-        chances = [F.get("_odds", at) / all_odds for at in places]
+        odds = F.transform("_scores", lambda score: F.exp(score - F.array_max("_scores")))
+        all_odds = F.aggregate("_odds", F.lit(0.0), lambda so_far, more: so_far + more)
+        divisors = F.array_repeat(all_odds, len(self.classes))
         scored = (
             join_all(rows, self._evidence, "left")
-            .withColumn("_scores", F.array(*map(self._log_score, places)))
-            .withColumn("_odds", F.array(*odds))
-            .withColumn("_chances", F.array(*chances).cast("array<double>"))
+            .withColumn("_scores", self._log_scores())
+            .withColumn("_odds", odds)
+            .withColumn("_chances", F.zip_with("_odds", divisors, lambda own, every: own / every))
         )
         return with_winner(scored, self.classes, rows.columns)
 
@@ -91,11 +94,16 @@ class NaiveBayes:
             tables.append((values.select(*columns), [feature]))
         return lookups(tables)
 
-    def _log_score(self, place: int) -> Column:
-        size = self._class_sizes[place]
-        unseen = F.lit(math.log(self.smoothing))
-        constant = math.log(size / sum(self._class_sizes)) - sum(
-            math.log(size + self.smoothing * values) for values in self._distinct_values.values()
-        )
-        seen = (F.get(f"_log_{feature}", place) for feature in self._distinct_values)
-        return sum((F.coalesce(logarithm, unseen) for logarithm in seen), F.lit(constant))
+    def _log_scores(self) -> Column:
+        """An array in class order. Array functions keep the plan small however many there are."""
+
+        def before_evidence(size: int) -> float:
+            divisors = (size + self.smoothing * n for n in self._distinct_values.values())
+            return math.log(size / sum(self._class_sizes)) - sum(map(math.log, divisors))
+
+        scores = F.lit(list(map(before_evidence, self._class_sizes))).cast("array<double>")
+        unseen = F.array_repeat(F.lit(math.log(self.smoothing)), len(self.classes))
+        for feature in self._distinct_values:
+            seen = F.coalesce(f"_log_{feature}", unseen)
+            scores = F.zip_with(scores, seen, lambda so_far, more: so_far + more)
+        return scores

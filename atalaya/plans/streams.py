@@ -7,8 +7,8 @@ interval in ``every``, it keeps running instead. On the same output, it resumes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.models.classification import count_profiles, labelled_rows
-from atalaya.models.naive_bayes import NaiveBayes, count_values
+from atalaya.models.classification import count_profiles, count_values, labelled_rows
+from atalaya.models.naive_bayes import NaiveBayes
 from atalaya.plans.inputs import file_incidents
 from atalaya.runtime import output_folder
 from atalaya.schemas import REPORT_COLUMNS
@@ -79,6 +79,6 @@ def stream_classify_reports(
         profiles = count_profiles(labelled_rows(file_incidents(spark, data_dir)))
         draft.replace("model", count_values(profiles))
         tables.commit(draft)
-    model = NaiveBayes(tables.latest().read("model"))
+    model = NaiveBayes.from_table(tables.latest().read("model"))
     proposals = feed.class_proposals(INCIDENT_FEED.stream(spark, data_dir), model)
     return proposals.maintain(tables, every)

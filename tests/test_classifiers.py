@@ -98,7 +98,7 @@ def test_saved_models_predict_as_the_fitted_ones(spark, awkward_dir, tmp_path):
     forest, bayes = Forest.fit(train, trees=5), NaiveBayes.fit(train)
     forest.save(spark, str(tmp_path))
     stored_table = classifiers.naive_bayes_model(spark, awkward_dir)
-    copies = Forest.load(spark, str(tmp_path)), NaiveBayes(stored_table)
+    copies = Forest.load(spark, str(tmp_path)), NaiveBayes.from_table(stored_table)
     for fitted, loaded in zip((forest, bayes), copies):
         before, after = (model.predict(test).drop("probabilities") for model in (fitted, loaded))
         assert rows_of(before) == rows_of(after)
@@ -117,6 +117,40 @@ def test_null_is_a_value_and_free_notes_and_unseen_values_are_scored(spark, tmp_
     assert kind.fit(train).predict(test).filter("label = predicted").count() == 600
 
 
+@pytest.mark.parametrize("reports_per_value", [1, 6])
+def test_the_forest_tells_a_thousand_values_apart(spark, tmp_path, reports_per_value):
+    classes = {f"note {n}": "ABCD"[n * n % 7 % 4] for n in range(1000)}
+    rows = [
+        incident(modalidad_presunta=note, spoa_caracterizacion=label)
+        for note, own in classes.items()
+        for label in [own] * reports_per_value + [None]
+    ]
+    proposals = classifiers.classify_unlabelled(spark, write_inputs(tmp_path, incidents=rows))
+    assert dict(rows_of(proposals, "modalidad_presunta", "predicted")) == classes
+
+
+def test_a_bounded_sample_keeps_the_shares_of_the_classes(spark):
+    counted = [("A", 3 * 10**9), ("B", 10**9)]
+    profiles = spark.createDataFrame(counted, ["label", "reports"]).withColumn("zona", F.lit("X"))
+    forest = Forest.fit(profiles, ["zona"], trees=10, features_per_split=1, max_reports=4000)
+    assert forest.predict(profiles).first().probability == pytest.approx(0.75, abs=0.01)
+
+
+def test_the_limit_on_classes_can_be_raised(spark):
+    profiles = spark.range(MAX_CLASSES + 1).selectExpr("string(id)", "string(id)", "50L")
+    profiles = profiles.toDF("label", "zona", "reports")
+    model = NaiveBayes.fit(profiles, ["zona"], max_classes=MAX_CLASSES + 1)
+    assert all(row.label == row.predicted for row in model.predict(profiles).collect())
+
+
+def test_the_split_is_stored_as_two_tables(spark, tmp_path):
+    rows = [incident(TRAIN_DAY)] * 2 + [incident(TEST_DAY), incident(spoa_caracterizacion=None)]
+    data = write_inputs(tmp_path, incidents=rows)
+    classifiers.classification_split(spark, data, data)
+    days = [rows_of(read_table(spark, data, name), "fecha_hecho") for name in ("train", "test")]
+    assert [[str(day) for (day,) in side] for side in days] == [[TRAIN_DAY] * 2, [TEST_DAY]]
+
+
 def test_a_single_training_report_and_a_class_that_only_the_test_has(spark, tmp_path):
     rows = [incident(TRAIN_DAY), incident(TEST_DAY, spoa_caracterizacion="OTRO", zona="NUEVA")]
     data = write_inputs(tmp_path, incidents=rows)
