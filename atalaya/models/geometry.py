@@ -33,18 +33,6 @@ def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.divide(sums[:, 1:], weights, out=centres.copy(), where=weights > 0)
 
 
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: list[int], iterations: int
-) -> np.ndarray:
-    """Centres drawn by k-means++ (Arthur and Vassilvitskii, 2007) and settled on these points."""
-    random = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * squared_distances(points, centres).min(axis=1)
-    for _ in range(iterations):
-        sums = sums_by_cluster(nearest(points, centres), len(centres), weights, points)
-        previous, centres = centres, moved_centres(centres, sums)
-        if np.array_equal(previous, centres):
-            break
-    return centres
+def draw_odds(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How likely k-means++ (Arthur and Vassilvitskii, 2007) makes each point the next centre."""
+    return weights * squared_distances(points, centres).min(axis=1) if len(centres) else weights

@@ -3,26 +3,24 @@
 MLlib's estimator makes one start per fit and takes no starting centres, so trying six values of k
 from ten starts would scan the points sixty times per iteration. Here all starts share each pass:
 tasks sum their points by nearest centre for every start at once, and only those sums come back.
+The starts are drawn from all points in passes of the same kind.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.models.geometry import moved_centres, nearest, starting_centres, sums_by_cluster
-from atalaya.models.points import distinct_sites, summarize
+from atalaya.models.geometry import draw_odds, moved_centres, nearest, sums_by_cluster
+from atalaya.models.points import distinct_sites
 
 STARTS = 10
 MAX_ITERATIONS = 300
 CLUSTER_COUNTS = range(3, 9)
 
-_SEEDING_CELLS = 8192
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -62,34 +60,42 @@ def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(distances)})")
 
 
+def _summaries(
+    sites: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], width: int
+) -> list[np.ndarray]:
+    """One pass, in which each task reduces its batches of sites to small matrices of a width."""
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summary = summarize(np.column_stack(batch.columns).astype(float))
+            yield pa.record_batch({"summary": [summary.tobytes()]})
+
+    rows = sites.mapInArrow(reduce_batches, "summary binary").collect()
+    return [np.frombuffer(row.summary).reshape(-1, width) for row in rows]
+
+
 def _cluster_sums(
-    sites: DataFrame, axes: list[str], runs: dict[int, tuple[np.ndarray | None, np.ndarray]]
+    sites: DataFrame, runs: dict[int, tuple[np.ndarray | None, np.ndarray]]
 ) -> dict[int, np.ndarray]:
-    """One pass for all runs, each given as its previous and its present centres.
+    """One pass over weights and positions for all runs, given as previous and present centres.
 
     Returns, per run and cluster: the weight, the sum of each axis, the sum of squared distances to
     the centre, and the weight that has changed cluster.
     """
-    measures = [f"sum_{place}" for place in range(len(axes) + 3)]
 
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            points, weights = batch[axes].to_numpy(float), batch["weight"].to_numpy(float)
-            blocks = []
-            for run, (previous, centres) in runs.items():
-                k, clusters = len(centres), nearest(points, centres)
-                changed = clusters != (-1 if previous is None else nearest(points, previous))
-                costs = ((points - centres[clusters]) ** 2).sum(axis=1)
-                sums = sums_by_cluster(clusters, k, weights, np.c_[points, costs, changed])
-                blocks.append(np.c_[np.full(k, run), np.arange(k), sums])
-            yield pd.DataFrame(np.vstack(blocks), columns=["run", "cluster", *measures])
-
-    schema = ", ".join(f"{name} double" for name in ["run", "cluster", *measures])
-    totals = sites.mapInPandas(partial_sums, schema).groupBy("run", "cluster").sum(*measures)
-    by_run = defaultdict(list)
-    for run, _, *sums in sorted(totals.collect()):
-        by_run[int(run)].append(sums)
-    return {run: np.array(sums) for run, sums in by_run.items()}
+    def partial_sums(batch: np.ndarray) -> np.ndarray:
+        weights, points, blocks = batch[:, 0], batch[:, 1:], []
+        for previous, centres in runs.values():
+            clusters = nearest(points, centres)
+            changed = clusters != (-1 if previous is None else nearest(points, previous))
+            costs = ((points - centres[clusters]) ** 2).sum(axis=1)
+            measures = np.column_stack([points, costs, changed])
+            blocks.append(sums_by_cluster(clusters, len(centres), weights, measures))
+        return np.vstack(blocks)
+
+    parts = _summaries(sites, partial_sums, len(sites.columns) + 2)
+    ends = np.cumsum([len(centres) for _, centres in runs.values()])
+    return dict(zip(runs, np.split(sum(parts), ends))) if parts else {}
 
 
 def refine(
@@ -107,11 +113,12 @@ def refine(
         Clustering(centres, centres, 0.0, len(centres), tuple(range(len(centres))))
         for _, centres in runs.values()
     ]
+    weighted = sites.select("weight", *axes)
     for _ in range(max_iterations):
         if not runs:
             break
         unsettled = {}
-        for run, sums in _cluster_sums(sites, list(axes), runs).items():
+        for run, sums in _cluster_sums(weighted, runs).items():
             centres = runs[run][1]
             means = moved_centres(centres, sums[:, :-2])
             weights, costs, changed = sums[:, 0], sums[:, -2], sums[:, -1]
@@ -125,29 +132,36 @@ def refine(
     return outcomes
 
 
-def _draw_starts(
-    sites: DataFrame, axes: list[str], ks: list[int], starts: int, seed: int, iterations: int
-) -> list[list[list[float]]]:
-    """Starting centres for each k, drawn in parallel from a summary of bounded size.
+def _draw_next_centres(
+    sites: DataFrame, axes: list[str], chosen: np.ndarray, seed: int
+) -> np.ndarray:
+    """One pass of k-means++ for all starts, whose centres so far are ``chosen``.
 
-    They are settled on that summary first, which leaves few passes to make over all points.
+    Every site enters a race with a time that is exponentially distributed, by a hash of its
+    position, at the rate of its odds. The winner is thus a fair draw, whichever task holds it.
     """
+    starts, step = chosen.shape[:2]
+    hashes = [F.xxhash64(*axes, F.lit(f"{seed} {start} {step}")) for start in range(starts)]
 
-    def draw(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        k, start = map(int, key)
-        cells = cells.sort_values(axes)
-        points, weights = cells[axes].to_numpy(float), cells["weight"].to_numpy(float)
-        centres = starting_centres(points, weights, k, [seed, k, start], iterations)
-        return pd.DataFrame({"k": [k], "start": [start], "centres": [centres.tolist()]})
-
-    drawn = (
-        summarize(sites, axes, _SEEDING_CELLS)
-        .withColumn("k", F.explode(F.lit(ks)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
-        .groupBy("k", "start")
-        .applyInPandas(draw, "k int, start int, centres array<array<double>>")
-    )
-    return [row.centres for row in sorted(drawn.collect())]
+    def local_winners(batch: np.ndarray) -> np.ndarray:
+        weights, points, lots = batch[:, 0], batch[:, 1:-starts], batch[:, -starts:]
+        odds = np.column_stack([draw_odds(points, weights, centres) for centres in chosen])
+        speeds = odds / -np.log(lots / 2**64 + 0.5)
+        return np.column_stack([speeds.max(axis=0), points[speeds.argmax(axis=0)]])
+
+    entrants = sites.select("weight", *axes, *hashes)
+    winners = np.array(_summaries(entrants, local_winners, 1 + len(axes)))
+    return winners[winners[:, :, 0].argmax(axis=0), np.arange(starts), 1:]
+
+
+def _draw_starts(
+    sites: DataFrame, axes: list[str], ks: list[int], starts: int, seed: int
+) -> list[np.ndarray]:
+    """Starting centres for each k. A start for fewer clusters is the beginning of one for more."""
+    chosen = np.empty((starts, 0, len(axes)))
+    for _ in range(max(ks)):
+        chosen = np.hstack([chosen, _draw_next_centres(sites, axes, chosen, seed)[:, None]])
+    return [centres[:k] for k in ks for centres in chosen]
 
 
 def _with_farthest_site(sites: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
@@ -172,7 +186,7 @@ def fit(
     if not distinct:
         return {}
     feasible = sorted({min(k, distinct) for k in ks})
-    drawn = _draw_starts(sites, list(axes), feasible, starts, seed, max_iterations)
+    drawn = _draw_starts(sites, list(axes), feasible, starts, seed)
     outcomes = refine(sites, axes, drawn, max_iterations)
     best = {}
     for place, k in enumerate(feasible):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atalaya.operators.joins import attach_summary
 from atalaya.operators.olap import totals_by
-from atalaya.runtime import checkpoint
+from atalaya.runtime import checkpoint, spread
 
 PROFILE_AXES = ("anio_z", "total_z")
 
@@ -45,7 +45,8 @@ def year_profiles(incidents: DataFrame, place: str) -> DataFrame:
 
 def distinct_sites(points: DataFrame, axes: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The positions that the points of each group take, with their number in ``weight``."""
-    return checkpoint(points.groupBy(*keys, *axes).agg(F.count("*").alias("weight")))
+    sites = points.groupBy(*keys, *axes).agg(F.count("*").alias("weight"))
+    return checkpoint(spread(sites, *axes).sortWithinPartitions(*axes))
 
 
 def _grid_cells(

@@ -32,23 +32,23 @@ def _tiles(
 ) -> GroupedData:
     """Sites and targets, grouped so that each site meets each target in exactly one tile."""
 
-    def blocks(rows: DataFrame) -> int:
-        largest = rows.groupBy(*by).count().agg(F.max("count")).first()[0]
-        return math.ceil((largest or 1) / BLOCK_SITES)
+    def groups_and_blocks(rows: DataFrame) -> tuple[int, int]:
+        groups, largest = rows.groupBy(*by).count().agg(F.count("*"), F.max("count")).first()
+        return groups or 1, math.ceil((largest or 1) / BLOCK_SITES)
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
         placed = rows.withColumn(own, F.pmod(F.hash(*axes), F.lit(own_blocks)))
         return placed.withColumn(other, every_other)
 
-    rows, columns = blocks(sites), blocks(targets)
+    (groups, rows), (_, columns) = groups_and_blocks(sites), groups_and_blocks(targets)
     down = dealt(sites, "_row", rows, "_column", columns)
     across = dealt(targets, "_column", columns, "_row", rows)
     tile = [*by, "_row", "_column"]
     # Tiles are small but slow, so Spark must not size the tasks by their bytes.
-    tasks = min(rows * columns, 4 * sites.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(groups * rows * columns, 4 * sites.sparkSession.sparkContext.defaultParallelism)
     both = down.unionByName(across, allowMissingColumns=True)
-    return both.repartition(tasks, *tile).groupBy(*tile)
+    return both.repartitionByRange(tasks, *tile).groupBy(*tile)
 
 
 def _distance_sums(

@@ -124,8 +124,17 @@ def test_when_iterations_run_out_points_keep_their_last_cluster(spark):
     assert (stopped.cost, stopped.centres[2, 0]) == (32, 99)
 
 
-def test_planted_clusters_are_found_from_a_coarse_summary(spark, monkeypatch, many_partitions):
-    monkeypatch.setattr(kmeans, "_SEEDING_CELLS", 64)
+def test_starts_are_drawn_from_all_sites_by_weight_and_distance(spark):
+    points = spark.createDataFrame([(0.0,)] * 6 + [(1.0,), (100.0,)], "x double")
+    sites = distinct_sites(points, ["x"])
+    drawn = np.array(kmeans._draw_starts(sites, ["x"], [3], 80, 1))[:, :, 0]
+    assert (np.sort(drawn) == [0, 1, 100]).all() and 100 not in drawn[:, 2]
+    assert (drawn[:, 0] == 0).mean() == pytest.approx(0.75, abs=0.15)
+    merged = kmeans._draw_starts(sites.coalesce(1), ["x"], [3], 80, 1)
+    assert np.array_equal(np.array(merged)[:, :, 0], drawn)
+
+
+def test_planted_clusters_are_found(spark, many_partitions):
     points = _blobs(spark, 100)
     assigned = kmeans.assign(points, AXES, kmeans.fit(points, AXES, [3, 4, 5], starts=4))
     scored = silhouette.silhouettes(assigned, AXES, "cluster", by=["k"])
