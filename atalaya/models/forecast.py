@@ -34,6 +34,9 @@ CHART_MONTHS = 36
 
 _MONTHS_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 6
+# Trees split only between so many quantiles of a feature. Series of all sizes need more than one.
+_BINS_FOR_ONE_SERIES = 32
+_BINS_FOR_MANY_SERIES = 512
 
 # Adds a ``prediction`` column to rows that have the ``FEATURES``.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -54,11 +57,10 @@ def _relative_lags() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Boosted trees, and per series the ``first_month`` of its trend and its ``scale``.
+    """Boosted trees, with ``anchors`` that hold a row for each series that they learned.
 
-    Trees split only between quantiles of a feature, so a model shared by many series would lump
-    the few large ones together. Each of those series is therefore learned in units of its own mean
-    training month. The single national series is learned as it is.
+    It has the ``first_month`` of the trend, the last month learned as ``trained_through``, and the
+    ``scale`` in whose units the series was learned.
     """
 
     model: PipelineModel
@@ -72,27 +74,41 @@ class Forecaster:
         trees: int = 100,
         depth: int = 4,
         seed: int = 42,
+        relative: bool = False,
     ) -> "Forecaster":
-        """Learn ``total`` from the training months of ``split_features``."""
-        training = features.filter(F.col("split") == "train")
+        """Learn ``total`` from the training months of ``split_features`` that have all features.
+
+        If ``relative``, each series is learned in units of its own mean training month. That lets
+        small and large places share what they have in common, and keeps the few largest apart.
+        """
+        training = features.filter(F.col("split") == "train").dropna(subset=list(FEATURES))
         months = training.count()
         if not months:
             raise NotEnoughDataError(
                 f"No month is left to train on: a series needs at least {MIN_MONTHS} months, of "
                 f"which {WARM_UP_MONTHS} feed the lags and {TEST_MONTHS} are held out"
             )
-        scale = F.greatest(F.avg(F.abs("total")), F.lit(1.0)) if keys else F.lit(1.0)
-        anchors = checkpoint(training.groupBy(*keys, "first_month").agg(scale.alias("scale")))
-        scaled = attach_summary(training, anchors.drop("first_month"), keys)
-        relative = scaled.withColumns(_relative_lags() | {"total": F.col("total") / F.col("scale")})
+        scale = F.greatest(F.avg(F.abs("total")), F.lit(1.0)) if relative else F.lit(1.0)
+        learned = F.max("month_start").alias("trained_through"), scale.alias("scale")
+        anchors = checkpoint(training.groupBy(*keys, "first_month").agg(*learned))
+        scaled = attach_summary(training, anchors.select(*keys, "scale"), keys).withColumns(
+            _relative_lags() | {"total": F.col("total") / F.col("scale")}
+        )
+        # An assembler that skips rows adds a filter, into which Spark would copy every earlier step
+        # of a recursive forecast.
         assembler = VectorAssembler(
-            inputCols=list(FEATURES), outputCol="_vector", handleInvalid="skip"
+            inputCols=list(FEATURES), outputCol="_vector", handleInvalid="keep"
         )
         booster = GBTRegressor(
-            featuresCol="_vector", labelCol="total", maxIter=trees, maxDepth=depth, seed=seed
+            featuresCol="_vector",
+            labelCol="total",
+            maxIter=trees,
+            maxDepth=depth,
+            maxBins=_BINS_FOR_MANY_SERIES if keys and not relative else _BINS_FOR_ONE_SERIES,
+            seed=seed,
         )
         identity = [*keys, "month_start"]
-        vectors = assembler.transform(relative).select(*identity, "_vector", "total")
+        vectors = assembler.transform(scaled).select(*identity, "_vector", "total")
         fitted = booster.fit(laid_out_for_training(vectors, months, identity, _MONTHS_PER_TASK))
         return cls(PipelineModel([assembler, fitted]), anchors)
 
@@ -112,20 +128,20 @@ class Forecaster:
     @property
     def keys(self) -> list[str]:
         """The columns that tell the series apart."""
-        return self.anchors.drop("first_month", "scale").columns
+        return self.anchors.drop("first_month", "trained_through", "scale").columns
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the unclamped ``prediction``. A series unknown at training is scaled by its lags."""
         given = features.withColumn("_given", F.struct(*features.columns))
         scale = F.coalesce("scale", clamp(_mean_lag(), 1.0))
-        known = attach_summary(given, self.anchors.drop("first_month"), self.keys)
+        known = attach_summary(given, self.anchors.select(*self.keys, "scale"), self.keys)
         relative = known.withColumn("scale", scale).withColumns(_relative_lags())
         prediction = (F.col("prediction") * F.col("scale")).alias("prediction")
         return self.model.transform(relative).select("_given.*", prediction)
 
     def anchored(self, series: DataFrame) -> DataFrame:
         """The series with the first months known at training, which outlive trimmed history."""
-        return attach_summary(series, self.anchors.drop("scale"), self.keys)
+        return attach_summary(series, self.anchors.select(*self.keys, "first_month"), self.keys)
 
     def backtest(self, series: DataFrame) -> DataFrame:
         """Predict every feature month of the series one step ahead, from its true features."""
@@ -146,7 +162,7 @@ def _roll_forward(origins: DataFrame, predict: Predictor, horizon: int) -> DataF
     """Predict each origin's ``_months`` in turn, appending every prediction to its ``_history``.
 
     An origin is one row, so all origins advance together. Returns one row per origin and ``step``,
-    with that step's ``month_start`` and ``prediction``.
+    with that step's ``month_start``, ``FEATURES`` and ``prediction``.
     """
     lags = {f"lag_{lag}": F.element_at("_history", -lag) for lag in LAGS}
     extended = F.array_append("_history", clamp(F.col("prediction")))
@@ -159,19 +175,23 @@ def _roll_forward(origins: DataFrame, predict: Predictor, horizon: int) -> DataF
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
     steps = state.select("*", F.posexplode("_months").alias("_ahead", "month_start"))
-    prediction = F.get("_history", F.col("_ahead") + WARM_UP_MONTHS)
-    return steps.withColumns({"step": F.col("_ahead") + 1, "prediction": prediction}).drop(
-        "_history", "_months", "_ahead", "first_month"
-    )
+    place = F.col("_ahead") + WARM_UP_MONTHS
+    used = {f"lag_{lag}": F.get("_history", place - lag) for lag in LAGS}
+    outcome = {"step": F.col("_ahead") + 1, "prediction": F.get("_history", place)}
+    return steps.withColumns(used | time_features("month_start") | outcome)
 
 
 def recursive_forecast(
-    predict: Predictor, series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON
+    predict: Predictor,
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    horizon: int = HORIZON,
+    show: Sequence[str] = ("recent_total",),
 ) -> DataFrame:
     """The next months of every series that has a year of history.
 
     Each ``prediction`` is clamped at 0 and fed back unrounded; ``total`` is it in whole cases.
-    ``recent_total`` is the sum of that last year.
+    ``show`` may name the ``FEATURES`` that a step used, and ``recent_total``, that last year's sum.
     """
     last_year = in_time_order(keys).rowsBetween(1 - WARM_UP_MONTHS, 0)
     recent = last_periods(add_first_month(series, keys), WARM_UP_MONTHS, keys)
@@ -186,7 +206,7 @@ def recursive_forecast(
         *keys,
         "step",
         period_label("month_start").alias("fecha"),
-        "recent_total",
+        *show,
         "prediction",
         clamp_round(F.col("prediction")).cast("long").alias("total"),
     )

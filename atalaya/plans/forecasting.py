@@ -1,6 +1,7 @@
 """Jobs that train the boosted-tree forecaster, test it on the last two years, and look ahead."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,15 @@ from atalaya.models.forecast_scores import (
     held_out,
     rounded_errors,
 )
-from atalaya.operators.series import feature_table, gap_free_series, long_enough, monthly_series
+from atalaya.operators.series import (
+    LAGS,
+    feature_table,
+    gap_free_series,
+    long_enough,
+    monthly_series,
+)
 from atalaya.plans.inputs import DEPARTMENT, MUNICIPALITY, file_incidents
-from atalaya.runtime import checkpoint, output_folder
+from atalaya.runtime import checkpoint, map_concurrently, output_folder
 from atalaya.sinks.results import write_results
 from atalaya.sinks.tables import write_table
 
@@ -34,14 +41,18 @@ _CUT_ERROR = 0.01
 class _Training:
     """The national series or one series per key, their features, and the forecaster they give."""
 
-    def __init__(self, incidents: DataFrame, keys: Sequence[str] = ()):
+    def __init__(self, incidents: DataFrame, keys: Sequence[str] = (), relative: bool = False):
         if keys:
             self.series = long_enough(gap_free_series(incidents, keys), keys)
         else:
             self.series = checkpoint(monthly_series(incidents))
         self.keys = keys
+        self.relative = relative
         self.features = checkpoint(split_features(self.series, keys))
-        self.forecaster = Forecaster.fit(self.features, keys)
+
+    @cached_property
+    def forecaster(self) -> Forecaster:
+        return Forecaster.fit(self.features, self.keys, relative=self.relative)
 
     def predictions(self) -> DataFrame:
         labels = {"fecha": period_label("month_start"), "actual": F.col("total")}
@@ -61,8 +72,11 @@ def monthly_forecast_run(
     """
     folder = output_folder(spark, output)
     training = _Training(file_incidents(spark, data_dir))
-    write_table(feature_table(training.features.drop("split")), folder, "features")
-    predictions = checkpoint(training.predictions())
+    steps = (
+        lambda: checkpoint(training.predictions()),
+        lambda: write_table(feature_table(training.features.drop("split")), folder, "features"),
+    )
+    predictions, _ = map_concurrently(spark, lambda step: step(), steps)
     results = {
         "metrics": rounded_errors(forecast_errors(held_out(predictions))),
         "history": forecast_history(training.features),
@@ -114,25 +128,53 @@ def saved_forecaster_reuse(
     )
 
 
+def train_forecaster(
+    spark: SparkSession, data_dir: str, output: str, horizon: int = HORIZON
+) -> DataFrame:
+    """Train the national ``forecaster``, save it in the output, and forecast with it."""
+    folder = output_folder(spark, output)
+    _Training(file_incidents(spark, data_dir)).forecaster.save(spark, f"{folder}/forecaster")
+    return forecast_from_saved(spark, data_dir, folder, horizon)
+
+
 def forecast_from_saved(
     spark: SparkSession, data_dir: str, output: str, horizon: int = HORIZON
 ) -> DataFrame:
-    """Forecast the next months with the national ``forecaster`` saved in the output, untrained."""
+    """Forecast the months after the current reports with the saved ``forecaster``, untrained.
+
+    Each step shows the lags and the trend that it used, and the last month that the model learned.
+    """
     forecaster = Forecaster.load(spark, f"{output_folder(spark, output)}/forecaster")
     series = forecaster.anchored(monthly_series(file_incidents(spark, data_dir)))
-    return recursive_forecast(forecaster.predict, series, horizon=horizon)
+    inputs = [*(f"lag_{lag}" for lag in LAGS), "t"]
+    learned = forecaster.anchors.select(period_label("trained_through")).scalar()
+    return recursive_forecast(forecaster.predict, series, horizon=horizon, show=inputs).select(
+        "step", "fecha", learned.alias("trained_through"), *inputs, "prediction", "total"
+    )
 
 
-def department_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every department's months one step ahead, beside "same month last year"."""
-    predictions = _Training(file_incidents(spark, data_dir), DEPARTMENT).predictions()
+def department_forecast_backtest(
+    spark: SparkSession, data_dir: str, relative: bool = False
+) -> DataFrame:
+    """Predict every department's months one step ahead, beside "same month last year".
+
+    With ``relative``, each department is learned in units of its own mean month.
+    """
+    predictions = _Training(file_incidents(spark, data_dir), DEPARTMENT, relative).predictions()
     baseline = F.col("lag_12").cast("long").alias("baseline")
     return predictions.select(*DEPARTMENT, "fecha", "split", "actual", baseline, "prediction")
 
 
 def municipality_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    horizon: int = HORIZON,
+    relative: bool = False,
 ) -> DataFrame:
-    """Write ``municipality_forecasts`` for the next months, to see where cases will concentrate."""
-    ahead = _Training(file_incidents(spark, data_dir), MUNICIPALITY).forecast(horizon)
+    """Write ``municipality_forecasts`` for the next months, to see where cases will concentrate.
+
+    With ``relative``, each municipality is learned in units of its own mean month.
+    """
+    ahead = _Training(file_incidents(spark, data_dir), MUNICIPALITY, relative).forecast(horizon)
     return write_table(ahead, output_folder(spark, output), "municipality_forecasts")

@@ -16,6 +16,7 @@ from atalaya.operators import series
 from atalaya.operators.cleaning import clean_incidents
 from atalaya.plans import forecasting
 from atalaya.plans.reports_sql import MONTHLY_TREND
+from atalaya.plans.series import baseline_horizon_errors, municipality_forecast_features
 from atalaya.plans.series_sql import MUNICIPALITY_MONTHLY_SERIES
 from atalaya.sinks.results import read_results
 from atalaya.sinks.tables import read_table
@@ -121,6 +122,11 @@ def test_a_saved_forecaster_serves_without_training(
     monkeypatch.delattr(forecast.Forecaster, "fit")
     ahead = forecasting.forecast_from_saved(spark, awkward_dir, str(tmp_path))
     assert rows_of(ahead, "fecha", "total") == by_hand.forecast()
+    first_step = ahead.filter("step = 1").first()
+    assert (first_step.lag_1, first_step.lag_12) == (by_hand.totals[-1], by_hand.totals[-12])
+    assert first_step.trained_through == by_hand.months[-25]
+    with pytest.raises(FileNotFoundError, match="nowhere/forecaster"):
+        forecasting.forecast_from_saved(spark, awkward_dir, f"{tmp_path}/nowhere")
 
 
 def test_the_trend_counts_from_the_first_month_known_at_training(spark):
@@ -148,8 +154,9 @@ def test_training_needs_37_months(spark, tmp_path):
             job(spark, data)
 
 
-def test_departments_are_predicted_better_than_by_last_year(spark, medium_dir):
-    months = forecasting.department_forecast_backtest(spark, medium_dir).toPandas()
+@pytest.mark.parametrize("relative", [False, True])
+def test_departments_are_predicted_better_than_by_last_year(spark, medium_dir, relative):
+    months = forecasting.department_forecast_backtest(spark, medium_dir, relative).toPandas()
     for _, own in months.sort_values("fecha").groupby("departamento"):
         assert list(own.split) == ["train"] * (len(own) - 24) + ["test"] * 24
         assert list(own.baseline[12:]) == list(own.actual[:-12])
@@ -169,18 +176,22 @@ def test_municipality_forecasts_follow_recent_volume(spark, small_dir):
     assert ahead.prediction.corr(ahead.recent_total) > 0.5
 
 
-def test_a_shared_model_tells_the_few_large_series_apart(spark):
+@pytest.mark.parametrize("relative", [False, True])
+def test_a_shared_model_tells_the_few_large_series_apart(spark, relative):
     levels = [900, 300, 100, *(n % 40 for n in range(200))]
     places = _monthly(spark, [0] * 48).select("month_start", F.posexplode(F.lit(levels)))
     features = forecast.split_features(places.toDF("month_start", "place", "total"), ["place"])
-    predicted = forecast.Forecaster.fit(features, ["place"], trees=5).predict(features)
+    forecaster = forecast.Forecaster.fit(features, ["place"], trees=5, relative=relative)
+    assert forecaster.anchors.agg(F.max("scale")).first()[0] == (900 if relative else 1)
+    predicted = forecaster.predict(features)
     largest = predicted.filter("place < 3").groupBy("place").avg("prediction")
     assert [mean for _, mean in rows_of(largest)] == pytest.approx(levels[:3], rel=0.05)
 
 
 def test_a_series_that_the_model_has_not_seen_is_predicted_at_its_own_level(spark):
     old, new = (_monthly(spark, [n] * 48).withColumn("place", F.lit(n)) for n in (7, 500))
-    forecaster = forecast.Forecaster.fit(forecast.split_features(old, ["place"]), ["place"], 2)
+    features = forecast.split_features(old, ["place"])
+    forecaster = forecast.Forecaster.fit(features, ["place"], trees=2, relative=True)
     assert set(rows_of(forecaster.backtest(new), "prediction")) == {(500,)}
 
 
@@ -193,6 +204,27 @@ def test_recursion_over_a_long_horizon(spark):
     assert rows_of(found, "fecha")[-1] == ("2002-03",)
 
 
+def _one_report_a_month(folder, counts) -> str:
+    days = [f"{2000 + n // 12}-{n % 12 + 1:02d}-01" for n in range(len(counts))]
+    rows = [incident(day, cantidad=count) for day, count in zip(days, counts)]
+    return write_inputs(folder, incidents=rows)
+
+
+def test_one_surprise_in_the_last_month_is_missed_once_at_every_step(spark, tmp_path):
+    errors = baseline_horizon_errors(spark, _one_report_a_month(tmp_path, [10] * 39 + [40]))
+    found = rows_of(errors, "step", "mae", "rmse", "mape")
+    expected = [(step, 30 / n, 30 / n**0.5, 75 / n) for step, n in ((1, 24), (2, 23), (3, 22))]
+    assert found == list(map(pytest.approx, expected))
+
+
+def test_training_and_test_months_are_stored_apart(spark, tmp_path):
+    data = _one_report_a_month(tmp_path, range(40))
+    municipality_forecast_features(spark, data, data)
+    [edition] = tmp_path.glob("municipality_features/v*")
+    for side, totals in (("train", range(12, 16)), ("test", range(16, 40))):
+        assert rows_of(spark.read.parquet(f"{edition}/split={side}"), "total") == list(zip(totals))
+
+
 def test_a_gap_shifts_the_lags_unless_it_is_filled(spark):
     months = [incident(f"2020-0{n}-15", cantidad=10 * n) for n in (1, 2, 4)]
     clean = clean_incidents(frame(spark, "incidents", months))
