@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file, as opposed to a folder or nothing."""
     files, location = _locate(spark, path)
@@ -52,6 +58,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another path, which must be free."""
+    files, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(location, target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     files, location = _locate(spark, path)

@@ -12,26 +12,32 @@ from atalaya.warehouse.star import LOCATION
 
 
 def feed_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, years_per_commit: int = 8
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Merge the feed into a table of current reports, batch by batch, and return that table.
 
     Run again on the same output, it merges only the years of publication that have new messages.
+    ``compact`` then rewrites the table without its outdated versions.
     """
     table = CurrentReports(spark, f"{output_folder(spark, output)}/current_reports")
-    table.catch_up(INCIDENT_FEED.read(spark, data_dir), years_per_commit)
+    table.catch_up(INCIDENT_FEED.read(spark, data_dir))
+    if compact:
+        table.compact()
     return table.read()
 
 
 def warehouse_incremental_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, years_per_commit: int = 8
+    spark: SparkSession, data_dir: str, output: str | None = None, compact: bool = False
 ) -> DataFrame:
     """Load the feed's new years of publication into a warehouse whose ids never change.
 
     Returns every location with the year that added it, and the facts and cases it has now.
+    ``compact`` first rewrites the facts without their outdated versions.
     """
     warehouse = FeedWarehouse(spark, f"{output_folder(spark, output)}/feed_warehouse")
-    warehouse.catch_up(INCIDENT_FEED.read(spark, data_dir), years_per_commit)
+    warehouse.catch_up(INCIDENT_FEED.read(spark, data_dir))
+    if compact:
+        warehouse.compact()
     star = warehouse.star()
     counts = star.facts.groupBy(LOCATION.key).agg(F.count("*").alias("facts"), total())
     locations = star.dimensions[LOCATION.table].join(counts, LOCATION.key, "left")

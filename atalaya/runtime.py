@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -81,6 +81,13 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
             filesystem.remove_folder(spark, path)
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_folder`` that is released like a stage."""
+    path = scratch_folder(spark, purpose)
+    _intermediates.get([]).append(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once and keep it in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
@@ -92,21 +99,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored.toDF(*rows.columns)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large results and for the state of a loop.
 
     Later steps read only the columns they need, and are planned from the table's real size.
     """
-    return stage_result(rows.sparkSession, lambda: rows)
+    return stage_result(rows.sparkSession, lambda: rows, partition_by)
 
 
-def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def stage_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Stage what a computation returns, and release the intermediates that led to it."""
-    path = scratch_folder(spark, "stage")
-    _intermediates.get([]).append(path)
+    path = intermediate_folder(spark, "stage")
     with releasing_intermediates(spark):
         rows = compute()
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,8 @@ each table, including those of earlier editions that did not change::
 There may be many readers, but only one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,6 +22,7 @@ from atalaya.sinks import editions
 
 MAX_LOOSE_PARTS = 100
 _LOOSE = "loose-"
+_ABANDONED = "_abandoned"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -42,15 +44,15 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str, only: Iterable[int | str] | None = None) -> list[str]:
-        """The folders that hold a table, or ``only`` some of its parts, such as buckets."""
+    def paths(self, name: str, only: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or ``only`` some of its parts."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been committed in {self.folder}")
         parts = self.tables[name]["parts"]
-        wanted = parts if only is None else map(str, only)
+        wanted = parts if only is None else only
         return [f"{self.folder}/{parts[part]}" for part in wanted if part in parts]
 
-    def read(self, name: str, only: Iterable[int | str] | None = None) -> DataFrame:
+    def read(self, name: str, only: Iterable[str] | None = None) -> DataFrame:
         """A table, or ``only`` some of its parts, under the schema it was written with."""
         paths = self.paths(name, only)
         table = self.tables[name]
@@ -79,11 +81,13 @@ class Draft(Snapshot):
         path = self._write(name, rows, file_format)
         self._record(name, rows.schema, {}, {self.edition: path}, file_format)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(
+        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Add rows to a table.
 
         Now and then the additions since last time are rewritten as one, so that a long stream
-        does not leave a folder per batch.
+        does not leave a folder per batch. ``condense`` may thin out whatever is written.
         """
         kept, key = dict(self._parts_of(name)), f"{_LOOSE}{self.edition}"
         loose = [part for part in kept if part.startswith(_LOOSE)]
@@ -91,21 +95,16 @@ class Draft(Snapshot):
             rows, key = rows.unionByName(self.read(name, loose)), self.edition
             for part in loose:
                 del kept[part]
+        rows = condense(rows) if condense else rows
         self._record(name, rows.schema, kept, {key: self._write(name, rows)})
 
-    def replace_buckets(self, name: str, rows: DataFrame, buckets: Iterable[int]) -> None:
-        """Write some buckets of a table anew: exactly those in the rows' ``bucket`` column."""
-        path = self._write(name, rows, partition_by="bucket")
-        new = {str(bucket): f"{path}/bucket={bucket}" for bucket in buckets}
-        self._record(name, rows.drop("bucket").schema, self._parts_of(name), new)
-
     def _parts_of(self, name: str) -> dict[str, str]:
         return self.tables[name]["parts"] if name in self else {}
 
-    def _write(self, name: str, rows: DataFrame, file_format="parquet", partition_by=None) -> str:
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         path = f"{self.edition}/{name}"
         writer = rows.write.option("ignoreNullFields", False)
-        writer.save(f"{self.folder}/{path}", file_format, partitionBy=partition_by)
+        writer.save(f"{self.folder}/{path}", file_format)
         return path
 
     def _record(
@@ -144,13 +143,25 @@ class TableSet:
         path = f"{self.folder}/{draft.edition}"
         editions.commit_edition(self.spark, path, tables=draft.tables, notes=draft.notes)
         self._remove_own_outdated_folders(draft)
+        self._set_aside_abandoned_drafts(draft)
 
     def outdated_editions(self) -> list[str]:
         """The folders that earlier runs left and no table needs any more, for housekeeping."""
         latest = self.latest()
         foreign = set(editions.all_editions(self.spark, self.folder)) - self._written_here
         unused = foreign - latest.folders_in_use()
-        return [f"{self.folder}/{name}" for name in sorted(unused) if name < (latest.edition or "")]
+        names = [name for name in sorted(unused) if name < (latest.edition or "")]
+        abandoned = editions.all_editions(self.spark, f"{self.folder}/{_ABANDONED}")
+        names += [f"{_ABANDONED}/{name}" for name in abandoned]
+        return [f"{self.folder}/{name}" for name in names]
+
+    def _set_aside_abandoned_drafts(self, draft: Draft) -> None:
+        """Take what stopped runs left since the last commit out of the editions, but keep it."""
+        newest_first = editions.all_editions(self.spark, self.folder)
+        for name in takewhile(lambda name: name > (draft.base.edition or ""), newest_first):
+            if name < draft.edition:
+                kept_at = f"{self.folder}/{_ABANDONED}/{name}"
+                filesystem.rename(self.spark, f"{self.folder}/{name}", kept_at)
 
     def _remove_own_outdated_folders(self, draft: Draft) -> None:
         """Keep a long run from piling up editions.

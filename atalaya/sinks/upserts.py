@@ -1,54 +1,59 @@
-"""Merging report versions into a stored table without rewriting all of it."""
+"""Merging report versions into a stored table without rewriting it.
+
+A batch only appends its own highest revisions. Which version of a report is current is decided when
+the table is read, and outdated ones are dropped whenever appended parts are merged.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.operators.joins import broadcast_if_small
 from atalaya.operators.revisions import VERSION_COLUMNS, current_versions
 from atalaya.runtime import checkpoint
-from atalaya.sinks.table_set import Draft
-
-# Reports are stored in buckets made of runs of consecutive ids. A batch mostly holds recent ids,
-# and so touches few buckets. These two numbers are part of the layout of every stored table.
-IDS_PER_RUN = 2**24
-BUCKETS = 1024
+from atalaya.sinks.table_set import Draft, Snapshot
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The stored versions of the reports that a batch mentions, before and after it."""
+    """The current versions of the reports that a batch mentions, before and after it."""
 
     before: DataFrame
     after: DataFrame
 
 
-def _bucket() -> Column:
-    return F.expr(f"pmod(report_id DIV {IDS_PER_RUN}, {BUCKETS})").alias("bucket")
+def read_current(tables: Snapshot, table: str) -> DataFrame:
+    """The current version of every report in a stored table."""
+    return current_versions(tables.read(table))
 
 
-def merge_versions(draft: Draft, table: str, versions: DataFrame) -> Changes:
+def merge_versions(draft: Draft, table: str, versions: DataFrame) -> None:
     """Insert, update and delete reports in a stored table.
 
     A deleted report leaves its id and revision behind, so that a late older revision cannot bring
-    it back. Only the buckets that the batch touches are read and rewritten, and their other rows
-    are copied without a shuffle unless the batch is too large to broadcast its ids.
+    it back.
     """
     content = [name for name in versions.columns if name not in VERSION_COLUMNS]
     erased = {name: F.when(F.col("live"), F.col(name)) for name in content}
-    arrivals = checkpoint(current_versions(versions.withColumns(erased)))
-    buckets = [row.bucket for row in arrivals.select(_bucket()).distinct().collect()]
-    if table in draft:
-        stored = draft.read(table, buckets)
-        ids = broadcast_if_small(arrivals.select("report_id"))
-        untouched = stored.join(ids, "report_id", "left_anti")
-        before = checkpoint(stored.join(ids, "report_id", "left_semi"))
-        after = current_versions(before.unionByName(arrivals))
-    else:
-        untouched = before = arrivals.limit(0)
-        after = arrivals
-    # Ranges keep the files per bucket few, and still split a bucket that gets most of the batch.
-    changed = after.select("*", _bucket()).repartitionByRange("bucket", "report_id")
-    draft.replace_buckets(table, changed.unionByName(untouched.select("*", _bucket())), buckets)
-    return Changes(before, after)
+    draft.append(table, versions.withColumns(erased), condense=current_versions)
+
+
+def compact(draft: Draft, table: str) -> None:
+    """Rewrite a stored table with only the current versions."""
+    draft.replace(table, read_current(draft, table))
+
+
+def of_same_reports(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the reports in a batch. Files without ids in its range are skipped."""
+    ids = checkpoint(batch.select("report_id").distinct())
+    lowest, highest = ids.agg(F.min("report_id"), F.max("report_id")).first()
+    near = stored.filter(F.col("report_id").between(lowest, highest))
+    return near.join(broadcast_if_small(ids), "report_id", "left_semi")
+
+
+def changes_by(tables: Snapshot, table: str, versions: DataFrame) -> Changes:
+    """What merging some versions into a stored table would change."""
+    known = of_same_reports(tables.read(table), versions) if table in tables else versions.limit(0)
+    before = checkpoint(current_versions(known))
+    return Changes(before, current_versions(before.unionByName(versions)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from atalaya.runtime import no_rows
+from atalaya.runtime import no_rows, releasing_intermediates
 from atalaya.sinks.table_set import Draft, TableSet
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -100,7 +100,8 @@ class StreamedTable:
             if batch_id < stored:
                 raise RuntimeError(f"The progress in {tables.folder} is older than its tables")
             if batch_id > stored:
-                self.apply(draft, batch)
+                with releasing_intermediates(tables.spark):
+                    self.apply(draft, batch)
                 tables.commit(draft, batch_id=batch_id)
         finally:
             batch.unpersist()

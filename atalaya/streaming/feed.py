@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from atalaya.functions.measures import rolled_up
 from atalaya.models.classification import FEATURES, Classifier, has_class
 from atalaya.operators.revisions import as_versions, live_reports
+from atalaya.runtime import checkpoint
 from atalaya.sinks.table_set import Draft
-from atalaya.sinks.upserts import merge_versions
+from atalaya.sinks.upserts import changes_by, merge_versions, of_same_reports
 from atalaya.streaming.delivery import GROWING_STATE, StreamedTable, first_deliveries
 
 YEARLY_TOTALS = "yearly_totals"
@@ -38,7 +39,8 @@ def corrected_totals(messages: DataFrame) -> StreamedTable:
         )
 
     def apply(draft: Draft, versions: DataFrame) -> None:
-        changes = merge_versions(draft, "reports", versions)
+        changes = changes_by(draft, "reports", versions)
+        merge_versions(draft, "reports", versions)
         movements = counted(changes.after, 1).union(counted(changes.before, -1))
         groups = _with_stored(draft, YEARLY_TOTALS, movements).groupBy("departamento", "anio")
         totals = groups.agg(*rolled_up("reports", "total"))
@@ -78,11 +80,18 @@ def weekly_delays(messages: DataFrame) -> StreamedTable:
 
 
 def class_proposals(messages: DataFrame, model: Classifier) -> StreamedTable:
-    """A proposed legal class for each revision that has none and is not a withdrawal."""
+    """A proposed legal class for each revision that has none and is not a withdrawal.
+
+    The stream keeps no state of its own: the ids of the stored proposals show what is redelivered.
+    """
     unclassified = messages.filter(~F.col("withdrawn") & ~has_class()).select(*_MESSAGE, *FEATURES)
 
-    def apply(draft: Draft, new: DataFrame) -> None:
-        draft.append(PROPOSALS, model.predict(new).select(*_MESSAGE, "predicted", "probability"))
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        new = batch.distinct()
+        if PROPOSALS in draft:
+            proposed = of_same_reports(draft.read(PROPOSALS).select(*_MESSAGE), batch)
+            new = new.join(proposed, list(_MESSAGE), "left_anti")
+        scored = model.predict(checkpoint(new))
+        draft.append(PROPOSALS, scored.select(*_MESSAGE, "predicted", "probability"))
 
-    arrivals = first_deliveries(unclassified)
-    return StreamedTable(PROPOSALS, arrivals, "update", apply, GROWING_STATE)
+    return StreamedTable(PROPOSALS, unclassified, "append", apply)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from atalaya.operators.joins import null_safe_join
 from atalaya.operators.revisions import VERSION_COLUMNS, as_versions, live_reports
-from atalaya.runtime import checkpoint, map_concurrently
+from atalaya.runtime import map_concurrently, releasing_intermediates, stage
 from atalaya.sinks.table_set import Draft, TableSet
-from atalaya.sinks.upserts import merge_versions
+from atalaya.sinks.upserts import compact, merge_versions, read_current
 from atalaya.warehouse.star import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -25,36 +25,47 @@ from atalaya.warehouse.store import stored_dimensions
 class FeedFollower(ABC):
     """Tables into which messages are merged, all or nothing, and any number of times over."""
 
+    # The table that holds the versions of the reports.
+    TABLE: str
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = TableSet(spark, folder)
 
     def load(self, messages: DataFrame, **notes) -> None:
-        """Merge some messages in one commit."""
+        """Merge some stored messages in one commit."""
         draft = self.tables.draft()
-        self._merge(draft, as_versions(messages))
+        with releasing_intermediates(self.spark):
+            self._merge(draft, as_versions(messages))
         self.tables.commit(draft, **notes)
 
-    def catch_up(self, feed: DataFrame, years_per_commit: int = 1) -> None:
-        """Load every batch of the whole feed that is not loaded yet, oldest first.
+    def catch_up(self, feed: DataFrame) -> None:
+        """Load every batch of the whole feed that is not loaded yet, oldest first, a commit each.
 
         Each commit notes how many messages each loaded year had. A year that has gained some since
-        is loaded again, which is how the running year and late deliveries get in. Committing a
-        backlog several years at a time gives the same tables from fewer scans, but leaves more to
-        redo after a stop.
+        is loaded again, which is how the running year and late deliveries get in. The pending
+        messages are sorted into a folder per year once, so that a batch reads only its own.
         """
         state = self.tables.latest()
         loaded = state.notes.get("loaded", {})
-        published = F.year("published_at")
-        sizes = dict(sorted(feed.groupBy(published).count().collect()))
+        batched, batch = feed.withColumn("batch", F.year("published_at")), F.col("batch")
+        sizes = dict(sorted(batched.groupBy(batch).count().collect()))
         pending = [year for year, size in sizes.items() if loaded.get(str(year)) != size]
-        for start in range(0, len(pending), years_per_commit):
-            years = pending[start : start + years_per_commit]
-            loaded = loaded | {str(year): sizes[year] for year in years}
-            self.load(feed.filter(published.isin(years)), loaded=loaded)
-        if not pending and state.edition is None:
+        if pending:
+            with releasing_intermediates(self.spark):
+                backlog = stage(batched.filter(batch.isin(pending)), partition_by=["batch"])
+                for year in pending:
+                    loaded = loaded | {str(year): sizes[year]}
+                    self.load(backlog.filter(batch == year), loaded=loaded)
+        elif state.edition is None:
             self.load(feed)
 
+    def compact(self) -> None:
+        """Drop all outdated versions in one commit, which makes later reads cheaper."""
+        draft = self.tables.draft()
+        compact(draft, self.TABLE)
+        self.tables.commit(draft)
+
     @abstractmethod
     def _merge(self, draft: Draft, versions: DataFrame) -> None:
         """Apply report versions to the draft's tables."""
@@ -67,7 +78,7 @@ class CurrentReports(FeedFollower):
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return live_reports(self.tables.latest().read(self.TABLE))
+        return live_reports(read_current(self.tables.latest(), self.TABLE))
 
     def _merge(self, draft: Draft, versions: DataFrame) -> None:
         merge_versions(draft, self.TABLE, versions.drop("published_at"))
@@ -80,20 +91,21 @@ class FeedWarehouse(FeedFollower):
     year that added each.
     """
 
+    TABLE = FACT_TABLE
+
     def star(self) -> Star:
         """The tables as of the last complete batch. Facts carry their report and revision."""
         tables = self.tables.latest()
-        return Star(live_reports(tables.read(FACT_TABLE)), stored_dimensions(tables))
+        return Star(live_reports(read_current(tables, self.TABLE)), stored_dimensions(tables))
 
     def _merge(self, draft: Draft, versions: DataFrame) -> None:
-        batch = checkpoint(versions)
         first_batch = F.min(F.year("published_at")).alias("first_batch")
-        members = distinct_members(batch.filter("live"), first_batch)
+        members = distinct_members(versions.filter("live"), first_batch)
         map_concurrently(
             self.spark, lambda each: self._extend(draft, each, members[each.table]), DIMENSIONS
         )
-        facts = attach_ids(batch, stored_dimensions(draft))
-        merge_versions(draft, FACT_TABLE, facts.select(*VERSION_COLUMNS, *FACT_COLUMNS))
+        facts = attach_ids(versions, stored_dimensions(draft))
+        merge_versions(draft, self.TABLE, facts.select(*VERSION_COLUMNS, *FACT_COLUMNS))
 
     @staticmethod
     def _extend(draft: Draft, dimension: Dimension, members: DataFrame) -> None:
@@ -101,5 +113,7 @@ class FeedWarehouse(FeedFollower):
         if dimension.table in draft:
             stored = draft.read(dimension.table).select(*dimension.natural)
             members = null_safe_join(members, stored, dimension.natural, "left_anti")
+            if members.isEmpty():
+                return
             known = stored.count()
         draft.append(dimension.table, dimension.numbered(members, ["first_batch"], after=known))

@@ -3,11 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from atalaya.plans import feed, feed_sql
 from atalaya.schemas import REPORT_COLUMNS
 from atalaya.sinks.table_set import TableSet
-from atalaya.sinks.upserts import IDS_PER_RUN
 from atalaya.warehouse.incremental import CurrentReports, FeedWarehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import awkward_tables, frame, message, write_inputs
@@ -34,12 +34,30 @@ def test_reports_are_inserted_replaced_deleted_and_restored(spark, tmp_path):
         assert rows_of(table.read(), "report_id", "revision", "zona") == expected
 
 
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def test_a_batch_writes_only_its_own_reports_until_the_table_is_compacted(spark, tmp_path):
     table = CurrentReports(spark, str(tmp_path))
-    _load(table, message(1), message(IDS_PER_RUN))
-    _load(table, message(IDS_PER_RUN + 1))
-    assert [path.name for path in tmp_path.glob("v*2/reports/bucket=*")] == ["bucket=1"]
-    assert table.read().count() == 3
+    ids = F.explode(F.sequence(F.lit(1), F.lit(50_000).cast("long")))
+    table.load(frame(spark, "incident_feed", [message(0)]).withColumn("report_id", ids))
+    _load(table, message(7, 2, withdrawn=True))
+    assert spark.read.parquet(f"{tmp_path}/v00000002/reports").count() == 1
+    assert table.read().count() == 49_999
+    table.compact()
+    assert table.tables.latest().read(table.TABLE).count() == 50_000
+    _load(table, message(7))
+    assert table.read().count() == 49_999
+
+
+def test_each_year_is_one_commit_that_reads_only_its_own_messages(spark, tmp_path, monkeypatch):
+    messages = [message(year, published=f"{year}-12-31T23:59") for year in range(2002, 2026)]
+    scanned = []
+
+    def load(_, batch, **notes):
+        files_read = batch.rdd.getNumPartitions()
+        scanned.append((batch.first().report_id, files_read, len(notes["loaded"])))
+
+    monkeypatch.setattr(CurrentReports, "load", load)
+    CurrentReports(spark, str(tmp_path)).catch_up(frame(spark, "incident_feed", messages))
+    assert scanned == [(2001 + number, 1, number) for number in range(1, 25)]
 
 
 def test_the_cutting_into_batches_does_not_matter(spark, awkward_dir, tmp_path):
@@ -62,12 +80,12 @@ def test_a_stopped_load_stays_readable_and_resumes(spark, awkward_dir, tmp_path,
 
     monkeypatch.setattr(TableSet, "commit", stop_before_the_third)
     with pytest.raises(InterruptedError):
-        feed.warehouse_incremental_load(spark, awkward_dir, str(tmp_path), years_per_commit=1)
+        feed.warehouse_incremental_load(spark, awkward_dir, str(tmp_path))
     warehouse = FeedWarehouse(spark, f"{tmp_path}/feed_warehouse")
     warehouse.star().check_ids()
     given = {name: set(rows_of(table)) for name, table in warehouse.star().dimensions.items()}
 
-    result = feed.warehouse_incremental_load(spark, awkward_dir, str(tmp_path), years_per_commit=1)
+    result = feed.warehouse_incremental_load(spark, awkward_dir, str(tmp_path))
     assert committed[3] == committed[2]
     assert_matches_sql(result, awkward_dir, feed_sql.WAREHOUSE_INCREMENTAL_LOAD)
     star = warehouse.star()
@@ -80,8 +98,8 @@ def test_a_year_is_loaded_again_only_if_it_gained_messages(spark, tmp_path):
     data = write_inputs(tmp_path, incident_feed=[message(1), message(2, published="2021-01-01")])
     tables = TableSet(spark, f"{data}/current_reports")
     for _ in range(2):
-        assert feed.feed_upsert(spark, data, data, years_per_commit=1).count() == 2
+        assert feed.feed_upsert(spark, data, data).count() == 2
         assert tables.latest().edition == "v00000002"
     write_inputs(tmp_path, incident_feed=[message(3)])
-    assert feed.feed_upsert(spark, data, data, years_per_commit=1).count() == 3
+    assert feed.feed_upsert(spark, data, data).count() == 3
     assert tables.latest().edition == "v00000003"
