@@ -63,19 +63,24 @@ WAREHOUSE_REPORT = (BY_DEPARTMENT_YEAR, TOP_WEAPON_ZONE, MONTHLY_TREND, TOP_SEX_
 FILE_REPORT = (BY_DEPARTMENT_YEAR, TOP_WEAPON_ZONE, MONTHLY_TREND, TOP_MUNICIPALITIES)
 
 
-def attributes_of(analyses: Sequence[Analysis]) -> list[str]:
-    """All columns that some analyses group by."""
-    return list(dict.fromkeys(key for analysis in analyses for key in analysis.keys))
+def groupings_of(analyses: Sequence[Analysis]) -> dict[str, Sequence[str]]:
+    """The columns that each of some analyses groups by."""
+    return {analysis.name: analysis.keys for analysis in analyses}
+
+
+def number_totals(
+    totals: Mapping[str, DataFrame], analyses: Sequence[Analysis]
+) -> dict[str, DataFrame]:
+    """The totals of ``groupings_of`` some analyses as their results, numbered in ``row_no``."""
+    spark = next(iter(totals.values())).sparkSession
+    results = map_concurrently(spark, lambda each: each.numbered(totals[each.name]), analyses)
+    return dict(zip(totals, results))
 
 
 def run_analyses(incidents: DataFrame, analyses: Sequence[Analysis]) -> dict[str, DataFrame]:
     """Several analyses from one scan, by name, each numbered in ``row_no``."""
-    rows = with_calendar(incidents, *attributes_of(analyses))
-    totals = group_by_each(rows, {analysis.name: analysis.keys for analysis in analyses}, total())
-    results = map_concurrently(
-        rows.sparkSession, lambda analysis: analysis.numbered(totals[analysis.name]), analyses
-    )
-    return dict(zip(totals, results))
+    rows = with_calendar(incidents, *(key for analysis in analyses for key in analysis.keys))
+    return number_totals(group_by_each(rows, groupings_of(analyses), total()), analyses)
 
 
 def as_one_table(results: Mapping[str, DataFrame], analyses: Sequence[Analysis]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that build the star-schema warehouse and answer from it."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from atalaya.functions.measures import total
 from atalaya.operators import olap
 from atalaya.operators.cleaning import clean_incidents
 from atalaya.plans.inputs import api_incidents, file_incidents
-from atalaya.runtime import output_folder, stage
+from atalaya.runtime import output_folder, releasing_intermediates, stage
 from atalaya.sinks.results import write_results
 from atalaya.sinks.tables import write_table
 from atalaya.sources.json_pages import (
@@ -19,9 +18,10 @@ from atalaya.sources.json_pages import (
     page_records,
     unusable_responses,
 )
-from atalaya.sources.portal import scan_api
+from atalaya.sources.portal import HttpPages, IncompleteDownloadError
 from atalaya.sources.tables import API_PAGES
 from atalaya.warehouse import star
+from atalaya.warehouse.portal_seed import REFUSED, seed_from_portal
 from atalaya.warehouse.store import Warehouse
 
 DATABASE = "incident_warehouse"
@@ -49,19 +49,6 @@ def dim_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.MODALITY.build(api_incidents(spark, data_dir))
 
 
-def _seeded_facts(
-    spark: SparkSession,
-    load_clean: Callable[[], DataFrame],
-    output: str | None,
-    force: bool,
-    database: str,
-) -> DataFrame:
-    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
-    outcome = warehouse.ensure(load_clean, force, lossless=False)
-    log.info("Warehouse %s", outcome)
-    return warehouse.star().facts
-
-
 def warehouse_seed(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +62,10 @@ def warehouse_seed(
     place with two spellings gives two. ``force`` replaces all five tables, but only once the new
     ones are complete.
     """
-    return _seeded_facts(spark, lambda: api_incidents(spark, data_dir), output, force, database)
+    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
+    outcome = warehouse.ensure(lambda: api_incidents(spark, data_dir), force, lossless=False)
+    log.info("Warehouse %s", outcome)
+    return warehouse.star().facts
 
 
 def portal_warehouse_seed(
@@ -86,12 +76,16 @@ def portal_warehouse_seed(
     database: str = DATABASE,
     page_size: int = 1000,
 ) -> DataFrame:
-    """Like ``warehouse_seed``, but from an address with ``{offset}`` and ``{limit}`` in it."""
+    """Like ``warehouse_seed``, but from an address with ``{offset}`` and ``{limit}`` in it.
 
-    def downloaded() -> DataFrame:
-        return stage(clean_incidents(scan_api(spark, url, page_size=page_size)))
-
-    return _seeded_facts(spark, downloaded, output, force, database)
+    If a page cannot be had, it writes ``failed_pulls``, leaves the warehouse alone and fails.
+    """
+    folder = output_folder(spark, output)
+    outcome = seed_from_portal(spark, HttpPages({0: url}, page_size), folder, force, database)
+    if outcome == REFUSED:
+        raise IncompleteDownloadError(f"A page is missing; see {folder}/failed_pulls")
+    log.info("Warehouse %s", outcome)
+    return Warehouse(spark, f"{folder}/warehouse").star().facts
 
 
 def warehouse_lossless(
@@ -115,34 +109,43 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each run's outcome, with the facts and cases stored after it.
     """
-    warehouse = Warehouse(spark, output_folder(spark, None))
+    folder = output_folder(spark, None)
+
+    def load_clean() -> DataFrame:
+        return api_incidents(spark, data_dir)
 
     def after(run: int, outcome: str) -> DataFrame:
+        warehouse = Warehouse(spark, folder)
         labels = F.lit(run).alias("run"), F.lit(outcome).alias("outcome")
         if not warehouse.is_built():
             return spark.range(1).select(*labels)
         return warehouse.star().facts.agg(*labels, F.count("*").alias("facts"), total())
 
-    warehouse.write_dimensions(star.build_dimensions(api_incidents(spark, data_dir)))
+    with releasing_intermediates(spark):
+        Warehouse(spark, folder).write_dimensions(star.build_dimensions(load_clean()))
     runs = after(1, "stopped")
     for run in (2, 3):
-        outcome = warehouse.ensure(lambda: api_incidents(spark, data_dir), lossless=False)
+        outcome = Warehouse(spark, folder).ensure(load_clean, lossless=False)
         runs = runs.unionByName(after(run, outcome), allowMissingColumns=True)
     return runs
 
 
-def olap_report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def olap_report_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, force: bool = False
+) -> DataFrame:
     """Publish the warehouse's four standing analyses as JSON, building it first if it is missing.
 
-    If anything fails, no result is published and those of the last run stay.
+    ``force`` rebuilds the warehouse first. If anything fails, no result is published and those of
+    the last run stay.
     """
     folder = output_folder(spark, output)
     try:
         warehouse = Warehouse(spark, f"{folder}/warehouse")
-        warehouse.ensure(lambda: api_incidents(spark, data_dir), lossless=False)
-        facts = warehouse.star().join(olap.attributes_of(olap.WAREHOUSE_REPORT))
-        results = olap.run_analyses(facts, olap.WAREHOUSE_REPORT)
-        published = write_results(spark, results, f"{folder}/warehouse_report")
+        warehouse.ensure(lambda: api_incidents(spark, data_dir), force, lossless=False)
+        with releasing_intermediates(spark):
+            totals = warehouse.star().totals_by_each(olap.groupings_of(olap.WAREHOUSE_REPORT))
+            results = olap.number_totals(totals, olap.WAREHOUSE_REPORT)
+            published = write_results(spark, results, f"{folder}/warehouse_report")
     except Exception:
         log.exception("The warehouse report failed, and nothing was published")
         raise
@@ -155,11 +158,12 @@ def cold_start_report(spark: SparkSession, data_dir: str, output: str | None = N
     Responses that cannot be loaded are written to ``quarantine``.
     """
     folder = output_folder(spark, output)
-    checked = stage(check_responses(API_PAGES.read(spark, data_dir)))
-    write_table(unusable_responses(checked), folder, "quarantine")
-    clean = stage(clean_incidents(page_records(latest_pages(checked))))
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    warehouse.ensure(lambda: clean, force=True, lossless=False)
+    with releasing_intermediates(spark):
+        checked = stage(check_responses(API_PAGES.read(spark, data_dir)))
+        write_table(unusable_responses(checked), folder, "quarantine")
+        clean = stage(clean_incidents(page_records(latest_pages(checked))))
+        warehouse.ensure(lambda: clean, force=True, lossless=False)
     return olap.BY_DEPARTMENT_YEAR(warehouse.star().join(olap.BY_DEPARTMENT_YEAR.keys))
 
 

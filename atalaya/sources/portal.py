@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.measures import sum_or_zero
 from atalaya.operators.joins import lookup_join
-from atalaya.runtime import checkpoint, scratch_folder, stage
+from atalaya.runtime import checkpoint, intermediate_folder, stage
 from atalaya.schemas import API_PAGES, REPORT_COLUMNS
 from atalaya.sources.fetcher import Fetcher
 from atalaya.sources.json_pages import PAGE_KEY, check_responses, latest_pages, page_records
@@ -61,7 +61,7 @@ class HttpPages:
             raise ValueError("An address without {offset} would give the same page for ever")
 
     def checked_responses(self, spark: SparkSession) -> DataFrame:
-        log = scratch_folder(spark, "responses")
+        log = intermediate_folder(spark, "responses")
         pulls = spark.createDataFrame(list(self.urls.items()), "pull_id long, url string")
         open_pulls = pulls.withColumn("resume_at", F.lit(0).cast("long"))
         for wave in count():
@@ -110,6 +110,11 @@ class Download:
     pulls: DataFrame
     records: DataFrame
 
+    @property
+    def failed_pulls(self) -> DataFrame:
+        """The pulls that broke off, each with the offset of its missing page."""
+        return self.pulls.filter(F.col("status") == "failed").select("pull_id", "failed_offset")
+
 
 def _next_offset() -> Column:
     """The offset after a page; null if the page ends its pull or is unusable."""

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.measures import reports, sum_or_zero, total
+from atalaya.functions.measures import reports, rolled_up, sum_or_zero, total
 from atalaya.operators.cleaning import with_calendar
 from atalaya.operators.grouping import group_by_each
 from atalaya.operators.joins import USES, join_all, lookups
@@ -133,6 +133,26 @@ class Star:
         wanted = dict.fromkeys([*attributes, "cantidad"])
         return join_all(self.facts, lookups(keyed)).select(*wanted)
 
+    def totals_by_each(self, groupings: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+        """The cases by each named list of attributes, from one scan of the facts.
+
+        The circumstances grow with free notes, so facts are summed by their id, and only those sums
+        meet the texts.
+        """
+
+        def by_id(keys: Sequence[str]) -> list[str]:
+            coded = (MODALITY.key if key in MODALITY.attributes else key for key in keys)
+            return list(dict.fromkeys(coded))
+
+        coded = {name: by_id(keys) for name, keys in groupings.items()}
+        facts = self.join([key for keys in coded.values() for key in keys])
+        sums = group_by_each(facts, coded, total())
+        for name, keys in groupings.items():
+            if MODALITY.key in sums[name].columns:
+                spelled = sums[name].join(self.dimensions[MODALITY.table], MODALITY.key)
+                sums[name] = spelled.groupBy(*keys).agg(*rolled_up("total"))
+        return sums
+
     def check_ids(self) -> None:
         """Raise unless every id in the facts names exactly one row of its dimension."""
         keys = [dimension.key for dimension in DIMENSIONS]

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.operators.joins import USES
-from atalaya.runtime import map_concurrently
+from atalaya.runtime import map_concurrently, releasing_intermediates
 from atalaya.sinks.table_set import Draft, Snapshot, TableSet
 from atalaya.warehouse.star import DIMENSIONS, FACT_TABLE, Star, build_dimensions, build_facts
 
@@ -54,11 +54,17 @@ class Warehouse:
         ``verify``, a lossless build is checked before it is committed.
         """
         existed = self.is_built()
-        if existed and not force:
-            if self.database and not self.spark.catalog.tableExists(self._name_of(FACT_TABLE)):
-                self._register()
-            return "skipped"
-        clean = load_clean()
+        if force or not existed:
+            with releasing_intermediates(self.spark):
+                self._build(load_clean(), lossless, verify)
+        if self.database:
+            # Even after a skipped build, as the names may stand for another warehouse by now.
+            self._register()
+        if not existed:
+            return "built"
+        return "rebuilt" if force else "skipped"
+
+    def _build(self, clean: DataFrame, lossless: bool, verify: bool) -> None:
         dimensions = build_dimensions(clean)
         draft = self.write_dimensions(dimensions)
         draft.replace(FACT_TABLE, build_facts(clean, dimensions, lossless))
@@ -67,9 +73,6 @@ class Warehouse:
             star.check_ids()
             star.check_totals(clean)
         self._tables.commit(draft)
-        if self.database:
-            self._register()
-        return "rebuilt" if existed else "built"
 
     def write_dimensions(self, dimensions: Mapping[str, DataFrame]) -> Draft:
         """The first half of a build: the new dimensions, written but not yet in force."""

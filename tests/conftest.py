@@ -57,6 +57,18 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def new_intermediates(spark):
+    """Lists the folders of the shared folder that have gained files since the test began."""
+
+    def filled() -> set[str]:
+        walk = os.walk(spark.conf.get("spark.checkpoint.dir"))
+        return {folder for folder, _, files in walk if files}
+
+    before = filled()
+    return lambda: filled() - before
+
+
 def _sample_tables(scale: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

@@ -10,9 +10,17 @@ import pytest
 from atalaya.plans import ingest, warehouse
 from atalaya.sinks.tables import read_table
 from atalaya.sources.fetcher import Fetcher
-from atalaya.sources.portal import HttpPages, IncompleteDownloadError, download, scan_api
+from atalaya.sources.portal import (
+    HttpPages,
+    IncompleteDownloadError,
+    RecordedPages,
+    download,
+    scan_api,
+)
+from atalaya.warehouse.portal_seed import seed_from_portal
+from atalaya.warehouse.store import Warehouse
 from tests.compare import rows_of
-from tests.made_up import api_record, response, write_inputs
+from tests.made_up import api_record, frame, response, write_inputs
 
 IMPATIENT = Fetcher(attempts=1)
 
@@ -72,6 +80,18 @@ def test_the_warehouse_is_seeded_straight_from_the_portal(spark, tmp_path):
     assert ingest.portal_download(spark, url, page_size=2).count() == 4
 
 
+def test_a_missing_page_leaves_the_warehouse_as_it_was(spark, tmp_path):
+    folder, stored = str(tmp_path), Warehouse(spark, f"{tmp_path}/warehouse")
+    whole = RecordedPages(frame(spark, "api_pages", [response(1, 1)]))
+    broken = RecordedPages(frame(spark, "api_pages", [response(1, 0), response(2, 2, pull=7)]))
+    assert seed_from_portal(spark, broken, folder) == "refused" and not stored.is_built()
+    assert seed_from_portal(spark, whole, folder) == "built"
+    assert seed_from_portal(spark, None, folder) == "skipped"
+    assert seed_from_portal(spark, broken, folder, force=True) == "refused"
+    assert stored.star().facts.count() == 1
+    assert rows_of(read_table(spark, folder, "failed_pulls")) == [(7, 2)]
+
+
 def test_an_address_must_take_the_offset():
     with pytest.raises(ValueError, match="offset"):
         HttpPages({1: "https://portal.invalid/"})

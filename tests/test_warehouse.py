@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from atalaya.operators import olap
+from atalaya.cli import JOBS
+from atalaya.operators import joins, olap
 from atalaya.operators.cleaning import clean_incidents
 from atalaya.plans import warehouse as jobs
 from atalaya.plans.inputs import api_incidents
@@ -79,7 +80,8 @@ def test_a_forced_run_replaces_all_tables_or_none(spark, clean, tmp_path):
 
 def test_a_restarted_build_equals_an_uninterrupted_one(spark, clean, tmp_path):
     stopped, steady = (Warehouse(spark, str(tmp_path / name)) for name in ("stopped", "steady"))
-    stopped.write_dimensions(build_dimensions(clean.withColumn("arma_medio", F.lit("LEFT OVER"))))
+    left_over = build_dimensions(clean.withColumn("arma_medio", F.lit("LEFT OVER")))
+    Warehouse(spark, str(tmp_path / "stopped")).write_dimensions(left_over)
     assert not stopped.is_built()
     assert [each.ensure(lambda: clean) for each in (stopped, steady)] == ["built", "built"]
     assert rows_of(stopped.star().facts) == rows_of(steady.star().facts)
@@ -101,6 +103,44 @@ def test_the_seeded_tables_can_be_queried_with_sql(spark, tmp_path):
         assert rows_of(totals) == [(2024, 8 * deliveries), (2025, 8 * deliveries)]
 
 
+def test_a_skipped_seed_points_the_database_back_at_its_own_tables(spark, tmp_path):
+    first = write_inputs(tmp_path / "first", api_records=[api_record()])
+    second = write_inputs(tmp_path / "second", api_records=[api_record()] * 2)
+    for data, facts in ((first, 1), (second, 2), (first, 1)):
+        jobs.warehouse_seed(spark, data, data, database="repointed")
+        assert spark.table("repointed.fact_homicidios").count() == facts
+
+
+@pytest.mark.parametrize(
+    "name", ["warehouse_seed", "cold_start_report", "api_pages_ingest", "api_paged_download"]
+)
+def test_a_load_leaves_no_intermediate_behind(spark, tmp_path, new_intermediates, name):
+    data = write_inputs(tmp_path, api_records=RECORDS, api_pages=[response(1, 1)])
+    assert JOBS[name](spark, data, data).count() > 0
+    assert not new_intermediates()
+
+
+def test_the_report_reads_the_facts_once_when_the_notes_are_too_many_to_broadcast(
+    spark, monkeypatch
+):
+    notes = [api_record(modalidad_presunta=f"note {n % 50} " * 20) for n in range(100)]
+    clean = clean_incidents(frame(spark, "api_records", notes))
+    dimensions, reads = build_dimensions(clean), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    facts = build_facts(clean, dimensions)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    star = Star(facts.mapInArrow(counting, facts.schema), dimensions)
+    totals = star.totals_by_each(olap.groupings_of(olap.WAREHOUSE_REPORT))
+    for analysis in olap.WAREHOUSE_REPORT:
+        assert rows_of(totals[analysis.name]) == rows_of(olap.totals_by(clean, *analysis.keys))
+    assert reads.value == 100
+
+
 def test_checks_find_dangling_ids_repeated_ids_and_lost_facts(clean):
     dimensions = build_dimensions(clean)
     facts, weapons = build_facts(clean, dimensions), dimensions["dim_arma"]
