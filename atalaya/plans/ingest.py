@@ -1,21 +1,33 @@
 """Jobs that bring raw deliveries in, and account for whatever cannot be loaded."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.functions.measures import date_span, sum_or_zero
 from atalaya.operators import quality
-from atalaya.operators.cleaning import clean_incidents, coerce_count, fill_category, with_calendar
+from atalaya.operators.changes import changes_between
+from atalaya.operators.cleaning import (
+    clean_incidents,
+    coerce_count,
+    fill_category,
+    normalize_columns,
+    parse_date,
+    with_calendar,
+)
 from atalaya.plans.inputs import api_incidents, file_incidents
-from atalaya.runtime import no_rows, output_folder, stage
-from atalaya.schemas import REPORT_COLUMNS
+from atalaya.runtime import no_rows, output_folder, releasing_intermediates, stage
+from atalaya.schemas import API_KEYS, PUBLISHED_HEADERS, REPORT_COLUMNS
 from atalaya.sinks.tables import write_table, write_tables
-from atalaya.sources.csv_exports import account_for_files, delivered_records
+from atalaya.sources.csv_exports import account_for_files, delivered_records, exported_records
+from atalaya.sources.folders import TextFolder
 from atalaya.sources.json_pages import (
     check_responses,
     latest_pages,
     page_records,
+    saved_records,
     unusable_responses,
 )
 from atalaya.sources.portal import RecordedPages, download, scan_api
@@ -38,25 +50,31 @@ def api_pages_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     Of a page that was answered several times, the last usable answer counts. Writes
     ``raw_records``, and the unusable responses with their reasons to ``quarantine``.
     """
-    checked = stage(check_responses(API_PAGES.read(spark, data_dir)))
-    tables = write_tables(
-        output_folder(spark, output),
-        raw_records=page_records(latest_pages(checked)),
-        quarantine=unusable_responses(checked),
-    )
+    with releasing_intermediates(spark):
+        checked = stage(check_responses(API_PAGES.read(spark, data_dir)))
+        tables = write_tables(
+            output_folder(spark, output),
+            raw_records=page_records(latest_pages(checked)),
+            quarantine=unusable_responses(checked),
+        )
     return tables["raw_records"]
 
 
 def api_paged_download(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow each pull of the response log page by page, and tell complete ones from failed ones.
 
-    Writes the ``raw_records`` of complete pulls, and ``failed_pulls`` with the offset at which each
-    of the others broke off. ``portal_download`` does the same download over HTTP.
+    Writes the ``pulls``, the ``raw_records`` of the complete ones, and ``failed_pulls`` with the
+    offset at which each of the others broke off. ``portal_download`` does the same over HTTP.
     """
-    result = download(spark, RecordedPages(API_PAGES.read(spark, data_dir)))
-    failed = result.pulls.filter(F.col("status") == "failed").select("pull_id", "failed_offset")
-    write_tables(output_folder(spark, output), raw_records=result.records, failed_pulls=failed)
-    return result.pulls.drop("failed_offset")
+    with releasing_intermediates(spark):
+        result = download(spark, RecordedPages(API_PAGES.read(spark, data_dir)))
+        tables = write_tables(
+            output_folder(spark, output),
+            pulls=result.pulls.drop("failed_offset"),
+            raw_records=result.records,
+            failed_pulls=result.failed_pulls,
+        )
+    return tables["pulls"]
 
 
 def portal_download(
@@ -66,8 +84,9 @@ def portal_download(
 
     Fails, naming the offset, if a page cannot be had.
     """
-    records = scan_api(spark, url, page_size=page_size)
-    return write_table(records, output_folder(spark, output), "raw_records")
+    with releasing_intermediates(spark):
+        records = scan_api(spark, url, page_size=page_size)
+        return write_table(records, output_folder(spark, output), "raw_records")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +114,70 @@ def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return stored.filter(F.col("destination") == "clean").select("file_id", *REPORT_COLUMNS)
 
 
+def csv_folder_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of published CSV files, and sum up what arrived by outcome, place and year.
+
+    Writes under ``csv_load``: ``clean_incidents``, the ``quarantine`` with every rejected file and
+    record and its ``reason``, and that ``summary``.
+    """
+    loaded = F.col("outcome") == "loaded"
+    reason = F.coalesce("outcome", "status").alias("reason")
+    place = [F.when(loaded, F.col(key)).alias(key) for key in ("departamento", "municipio", "anio")]
+    with releasing_intermediates(spark):
+        rows = fill_category(coerce_count(exported_records(TextFolder(spark, folder))))
+        groups = with_calendar(rows.dropna(subset="outcome"), "anio").groupBy("outcome", *place)
+        tables = write_tables(
+            f"{output_folder(spark, output)}/csv_load",
+            clean_incidents=rows.filter(loaded).select(*REPORT_COLUMNS),
+            quarantine=rows.filter(~reason.isin("loaded", "ok")).select("file", reason, "record"),
+            summary=groups.agg(
+                F.count("*").alias("records"),
+                F.count_distinct("file").alias("files"),
+                F.sum(F.when(loaded, F.col("cantidad"))).alias("total"),
+            ),
+        )
+    return tables["summary"]
+
+
+def json_folder_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of saved JSON responses, and say of every file what it gave.
+
+    A file is accepted only if it is one whole array of objects. Writes under ``json_load``:
+    ``clean_incidents``, the ``quarantine`` with every other file and every undated record and its
+    ``reason``, and that account of the ``files``.
+    """
+    accepted, loaded = F.col("verdict") == "ok", F.isnotnull("fecha_hecho")
+    undated = F.isnotnull("record") & ~loaded
+    reason = F.when(undated, "undated").otherwise(F.col("verdict")).alias("reason")
+    with releasing_intermediates(spark):
+        raw = saved_records(TextFolder(spark, folder)).select("*", "record.*")
+        rows = fill_category(coerce_count(parse_date(normalize_columns(raw))))
+        tables = write_tables(
+            f"{output_folder(spark, output)}/json_load",
+            clean_incidents=rows.filter(loaded).select(*REPORT_COLUMNS),
+            quarantine=rows.filter(undated | ~accepted).select("file", reason, "record"),
+            files=rows.groupBy("file", accepted.alias("accepted")).agg(
+                F.count_if(loaded).alias("loaded"),
+                F.count_if(undated).alias("undated"),
+                sum_or_zero(F.when(loaded, F.col("cantidad"))).alias("total"),
+                *date_span(),
+            ),
+        )
+    return tables["files"]
+
+
+def extract_changes(
+    spark: SparkSession, old: str, new: str, output: str | None = None
+) -> DataFrame:
+    """Compare two full Parquet extracts of reports, and write the ``changes`` between them.
+
+    Both are cleaned first, and either may have the published headers or the API's keys.
+    """
+    source = replace(INCIDENTS, aliases=PUBLISHED_HEADERS | API_KEYS)
+    before, after = (clean_incidents(source.scan(spark, path)) for path in (old, new))
+    return write_table(changes_between(before, after), output_folder(spark, output), "changes")
+
+
 def incident_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the incident file, under column names or published headers, into a clean typed table.
 

@@ -10,7 +10,7 @@ from atalaya.plans.inputs_sql import (
 )
 from atalaya.schemas import API_KEYS, PUBLISHED_HEADERS, REPORT_COLUMNS
 
-_VERDICTS = """verdicts AS (
+VERDICTS = """verdicts AS (
     SELECT *, CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN http_status >= 400 THEN 'http_error'
@@ -21,7 +21,7 @@ _VERDICTS = """verdicts AS (
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_pages)
 )"""
 
-_LATEST_PAGES = f"""{_VERDICTS}, latest_pages AS (
+_LATEST_PAGES = f"""{VERDICTS}, latest_pages AS (
     SELECT *, json_array_length(doc)::BIGINT AS size FROM verdicts WHERE verdict = 'ok'
     QUALIFY response_id = max(response_id) OVER (PARTITION BY pull_id, page_offset)
 )"""
@@ -37,7 +37,7 @@ PAGE_RECORDS = f"""{_LATEST_PAGES}, page_records AS (
 )"""
 
 API_RESPONSE_AUDIT = f"""
-WITH {_VERDICTS}
+WITH {VERDICTS}
 SELECT response_id, pull_id, verdict,
     CASE WHEN verdict = 'ok' THEN json_array_length(doc)::INT END AS records
 FROM verdicts
@@ -45,9 +45,8 @@ FROM verdicts
 
 API_PAGES_INGEST = f"WITH {PAGE_RECORDS} SELECT * FROM page_records"
 
-API_PAGED_DOWNLOAD = f"""
-WITH RECURSIVE {_LATEST_PAGES},
-steps AS MATERIALIZED (
+# The pages that each pull reaches, given ``latest_pages``.
+WALK = """steps AS MATERIALIZED (
     SELECT pull_id, page_offset, size, size = 0 OR size < page_size AS ends FROM latest_pages
 ),
 walk AS (
@@ -56,7 +55,10 @@ walk AS (
     SELECT s.* FROM walk w
     JOIN steps s ON s.pull_id = w.pull_id AND s.page_offset = w.page_offset + w.size
     WHERE NOT w.ends
-)
+)"""
+
+API_PAGED_DOWNLOAD = f"""
+WITH RECURSIVE {_LATEST_PAGES}, {WALK}
 SELECT pull_id, if(bool_or(ends), 'complete', 'failed') AS status, count(size) AS pages,
     coalesce(sum(size), 0)::BIGINT AS records
 FROM (SELECT DISTINCT pull_id FROM api_pages) LEFT JOIN walk USING (pull_id)
@@ -64,7 +66,7 @@ GROUP BY pull_id
 """
 
 # A file is cut into fields, each with the comma or line end that follows it.
-_CSV_RECORDS = rf"""tokens AS (
+CSV_RECORDS = rf"""tokens AS (
     SELECT file_id, unnest(parts) AS token, unnest(range(len(parts))) AS place
     FROM (
         SELECT file_id, regexp_extract_all(
@@ -103,14 +105,14 @@ _CSV_RECORDS = rf"""tokens AS (
 )"""
 
 CSV_INGEST = f"""
-WITH {_CSV_RECORDS}
+WITH {CSV_RECORDS}
 SELECT file_id, fecha_hecho, {TEXT_FIELDS}, {FILLED_CLASS},
     coalesce({whole_number("r.cantidad")}, 1) AS cantidad
 FROM csv_records r WHERE NOT is_ragged AND fecha_hecho IS NOT NULL
 """
 
 CSV_FILE_AUDIT = f"""
-WITH {_CSV_RECORDS}
+WITH {CSV_RECORDS}
 SELECT file_id, status,
     if(status = 'ok', count(is_ragged), NULL) AS records,
     if(status = 'ok', count(*) FILTER (is_ragged), NULL) AS ragged,

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.parsing import day_first_date
-from atalaya.operators.joins import broadcast_if_small
-from atalaya.runtime import checkpoint
+from atalaya.operators.joins import broadcast_if_small, lookup_join
+from atalaya.operators.ranking import sum_before
+from atalaya.runtime import checkpoint, stage
 from atalaya.schemas import CSV_RECORDS, PUBLISHED_HEADERS, REPORT_COLUMNS
+from atalaya.sources.folders import TextFolder
+
+# A larger file is shared out among tasks instead of being read by one.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -47,34 +52,51 @@ def _superseded(deliveries: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(older.withColumn("superseded", F.lit(True))))
 
 
-def _check_files(deliveries: DataFrame) -> DataFrame:
-    text, lines = F.col("csv_text"), F.col("lines")
+def _status(header: Column) -> Column:
+    unexpected = _fields(header) != F.lit(list(PUBLISHED_HEADERS))
+    return F.when(header.isNull(), "empty").when(unexpected, "bad_header").otherwise("ok")
+
+
+def _records_of_texts(files: DataFrame, key: str, text: Column, refusal: Column) -> DataFrame:
+    """Each file's ``status``, which is the refusal unless that is null, and its records if ok."""
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    current = F.col("superseded").isNull()
-    status = (
-        F.when(~current, "superseded")
-        .when(F.get(lines, 0).isNull(), "empty")
-        .when(_fields(F.get(lines, 0)) != F.lit(list(PUBLISHED_HEADERS)), "bad_header")
-        .otherwise("ok")
-    )
-    return (
-        deliveries.join(_superseded(deliveries), "file_id", "left")
-        .withColumn("lines", F.when(current, F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)))
-        .select("file_id", status.alias("status"), "lines")
+    lines = F.when(refusal.isNull(), F.regexp_extract_all(unmarked, F.lit(_RECORD), 0))
+    checked = files.withColumn("lines", lines).select(
+        key, F.coalesce(refusal, _status(F.get("lines", 0))).alias("status"), "lines"
     )
+    after_header = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
+    numbered = F.posexplode_outer(after_header).alias("record_no", "record")
+    return checked.select(key, "status", numbered)
 
 
-def delivered_records(deliveries: DataFrame) -> DataFrame:
-    """Every record of the deliveries, with what became of it and of its file.
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """As ``_records_of_texts``, from the lines of files that are too large for one task.
 
-    ``status`` is the file's: ``superseded``, ``empty``, ``bad_header`` or ``ok``. ``outcome`` is
-    the record's: ``ragged``, ``undated`` or ``loaded``. A file that yields no record has one row,
-    with a null outcome. ``record`` is the record's text; of its fields only the date is typed.
+    A line ends its record if the file has an even number of quotes up to there.
     """
-    after_header = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
-    records = _check_files(deliveries).select(
-        "file_id", "status", F.posexplode_outer(after_header).alias("record_no", "record")
+    quoted = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    counted = sum_before(quoted, "quotes", "earlier", ["place"], ["file"])
+    opens, closes = F.col("earlier") % 2 == 0, (F.col("earlier") + F.col("quotes")) % 2 == 0
+    broken = counted.filter(~(opens & closes)).withColumn("closes", closes.cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    rejoined = (
+        sum_before(broken, "closes", "record_no", ["place"], ["file"])
+        .groupBy("file", "record_no")
+        .agg(F.min("place"), F.array_join(in_order, "\n"))
+        .drop("record_no")
     )
+    whole = counted.filter(opens & closes).select("file", "place", "line").union(rejoined)
+    records = whole.select("file", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
+    records = stage(records.filter(F.col("record") != ""))
+    first = _status(F.min_by("record", "place")).alias("status"), F.min("place").alias("header")
+    checked = lookup_join(records, checkpoint(records.groupBy("file").agg(*first)), ["file"])
+    is_header = F.col("place") == F.col("header")
+    return checked.filter(is_header | (F.col("status") == "ok")).select(
+        "file", "status", F.when(~is_header, F.col("record")).alias("record")
+    )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
     values = {
         name: F.nullif(F.get("fields", place), F.lit(""))
         for place, name in enumerate(REPORT_COLUMNS)
@@ -94,6 +116,29 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def delivered_records(deliveries: DataFrame) -> DataFrame:
+    """Every record of the deliveries, with what became of it and of its file.
+
+    ``status`` is the file's: ``superseded``, ``empty``, ``bad_header`` or ``ok``. ``outcome`` is
+    the record's: ``ragged``, ``undated`` or ``loaded``. A file that yields no record has one row,
+    with a null outcome. ``record`` is the record's text; of its fields only the date is typed.
+    """
+    files = deliveries.join(_superseded(deliveries), "file_id", "left")
+    refusal = F.when(F.col("superseded"), "superseded")
+    return _with_fields(_records_of_texts(files, "file_id", F.col("csv_text"), refusal))
+
+
+def exported_records(folder: TextFolder) -> DataFrame:
+    """Like ``delivered_records``, for the CSV files of a folder, each known as its ``file``."""
+    texts, lines = folder.texts(WHOLE_FILE_BYTES), folder.lines(WHOLE_FILE_BYTES)
+    records = _records_of_texts(texts, "file", F.col("text"), F.lit(None)).drop("record_no")
+    if not lines.isEmpty():
+        records = records.unionByName(_records_of_lines(lines))
+    parsed = stage(_with_fields(records))
+    empty = folder.files_without(parsed).withColumn("status", F.lit("empty"))
+    return parsed.unionByName(empty, allowMissingColumns=True)
+
+
 def account_for_files(records: DataFrame) -> DataFrame:
     """Per file of ``delivered_records``, its status and, if ``ok``, its records by outcome."""
     outcomes = ("ragged", "undated", "loaded")

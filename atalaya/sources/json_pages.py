@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atalaya.runtime import stage
 from atalaya.schemas import API_KEYS, API_RECORDS
+from atalaya.sources.folders import TextFolder
 
 PAGE_KEY = ("pull_id", "page_offset")
 
@@ -116,16 +118,28 @@ def page_records(pages: DataFrame) -> DataFrame:
     return numbered.select(*PAGE_KEY, "record_no", "record.*").withColumnsRenamed(API_KEYS)
 
 
+def _check_files(folder: TextFolder) -> DataFrame:
+    return check_responses(folder.texts().selectExpr("file", "200 AS http_status", "text AS body"))
+
+
+def saved_records(folder: TextFolder) -> DataFrame:
+    """Every all-text ``record`` of a folder of saved pages, with its ``file`` and its ``verdict``.
+
+    A file that yields no record has one row without one; an empty file's verdict is ``empty``. Each
+    file is one response, and is parsed in one piece.
+    """
+    checked = _check_files(folder)
+    records = stage(checked.select("file", "verdict", F.explode_outer("records").alias("record")))
+    empty = folder.files_without(records).withColumn("verdict", F.lit("empty"))
+    return records.unionByName(empty, allowMissingColumns=True)
+
+
 def scan_json(spark: SparkSession, path: str) -> DataFrame:
     """All-text records from files that each hold one JSON array of objects.
 
     Any other file fails the read. Spark's own reader would take an error object for a record.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
-    )
     refusal = F.raise_error(F.format_string("%s is no array of records: %s", "file", "verdict"))
     records = F.when(F.col("verdict") == "ok", F.col("records")).otherwise(refusal)
-    return check_responses(files).select(F.inline(records)).withColumnsRenamed(API_KEYS)
+    files = _check_files(TextFolder(spark, path))
+    return files.select(F.inline(records)).withColumnsRenamed(API_KEYS)
