@@ -65,13 +65,10 @@ def require_readable(raw: DataFrame) -> None:
         raise UnreadableValuesError(f"{complaint} in {worst.records} record(s)", offenders)
 
 
-def _spellings(incidents: DataFrame) -> DataFrame:
-    return tally(incidents.dropna(subset=list(PLACE_CODES)), *PLACE_CODES, *_PLACE_NAMES)
-
-
 def name_conflicts(incidents: DataFrame) -> DataFrame:
     """The spellings of every municipality code that has several, with their reports and dates."""
-    spellings = checkpoint(_spellings(incidents).drop("total"))
+    coded = incidents.dropna(subset=list(PLACE_CODES))
+    spellings = checkpoint(tally(coded, *PLACE_CODES, *_PLACE_NAMES).drop("total"))
     counts = spellings.groupBy(*PLACE_CODES).agg(F.count("*").cast("int").alias("spellings"))
     return spellings.join(counts.filter(F.col("spellings") > 1), list(PLACE_CODES)).select(
         *PLACE_CODES, *_PLACE_NAMES, "spellings", "reports", "first_date", "last_date"
@@ -83,15 +80,16 @@ def merge_spellings(incidents: DataFrame) -> DataFrame:
 
     ``elsewhere`` counts the cases under its other spellings, which a ranking by names splits off.
     """
-    incomplete = F.isnull("departamento") | F.isnull("municipio")
-    preference = F.struct(incomplete, -F.col("reports"), *_PLACE_NAMES, "total")
-    preferred = F.min(preference)
+    spelling = ("cod_depto", *_PLACE_NAMES)
+    incomplete = F.isnull("cod_depto") | F.isnull("departamento") | F.isnull("municipio")
+    preferred = F.min(F.struct(incomplete, -F.col("reports"), *spelling, "total"))
     return (
-        _spellings(incidents)
-        .groupBy(*PLACE_CODES)
+        tally(incidents.dropna(subset="cod_muni"), "cod_muni", *spelling)
+        .groupBy("cod_muni")
         .agg(
-            *(preferred[name].alias(name) for name in _PLACE_NAMES),
+            *(preferred[name].alias(name) for name in spelling),
             F.sum("total").alias("total"),
             (F.sum("total") - preferred["total"]).alias("elsewhere"),
         )
+        .select(*PLACE_CODES, *_PLACE_NAMES, "total", "elsewhere")
     )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from atalaya.functions.dates import period_label
 from atalaya.functions.measures import profile_label
 from atalaya.operators import olap
-from atalaya.operators.explore import PLACE_CODES, tally
+from atalaya.operators.explore import tally
 from atalaya.operators.quality import merge_spellings
 from atalaya.operators.ranking import page, top_k
 from atalaya.plans.inputs import file_incidents
 from atalaya.runtime import checkpoint, output_folder
+from atalaya.sinks.publication import CLEAN_TABLE, CURRENT, publish_incidents
 from atalaya.sinks.results import serve_results, write_results
 
 
@@ -45,7 +46,7 @@ def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_municipalities_by_code(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Rank municipalities by their codes, so that a renamed or misspelled one counts as a whole."""
     merged = merge_spellings(file_incidents(spark, data_dir))
-    return top_k(merged, ["-total", *PLACE_CODES], top)
+    return top_k(merged, ["-total", "cod_muni"], top)
 
 
 def leading_municipalities(spark: SparkSession, data_dir: str, leaders: int = 3) -> DataFrame:
@@ -75,6 +76,21 @@ def file_analysis_report(
     return olap.as_one_table(published, olap.FILE_REPORT)
 
 
+def stable_results_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the clean table and its four analyses at paths that stay the same from run to run.
+
+    Any reader can open them as plain files, and a failed run leaves the last publication in place.
+    Returns each result's format and path.
+    """
+    folder = f"{output_folder(spark, output)}/publication"
+    publish_incidents(file_incidents(spark, data_dir, fill_class=False), folder)
+    formats = {CLEAN_TABLE: "parquet"} | {each.name: "json" for each in olap.FILE_REPORT}
+    listing = [(name, kind, f"{folder}/{CURRENT}/{name}") for name, kind in formats.items()]
+    return spark.createDataFrame(listing, "result_name string, format string, path string")
+
+
 def stored_results_replay(
     spark: SparkSession, data_dir: str, output: str | None = None, recompute: bool = False
 ) -> DataFrame:

@@ -48,15 +48,15 @@ WITH {FILE_ROWS}, places AS (
     SELECT cod_depto, cod_muni, departamento, municipio,
         (sum(sum(cantidad)) OVER code)::BIGINT AS total,
         (sum(sum(cantidad)) OVER code - sum(cantidad))::BIGINT AS elsewhere
-    FROM file_rows WHERE cod_depto IS NOT NULL AND cod_muni IS NOT NULL
+    FROM file_rows WHERE cod_muni IS NOT NULL
     GROUP BY cod_depto, cod_muni, departamento, municipio
-    WINDOW code AS (PARTITION BY cod_depto, cod_muni)
+    WINDOW code AS (PARTITION BY cod_muni)
     QUALIFY 1 = row_number() OVER (
-        code ORDER BY departamento IS NULL OR municipio IS NULL, count(*) DESC,
-            departamento NULLS FIRST, municipio NULLS FIRST
+        code ORDER BY cod_depto IS NULL OR departamento IS NULL OR municipio IS NULL, count(*) DESC,
+            cod_depto NULLS FIRST, departamento NULLS FIRST, municipio NULLS FIRST
     )
 )
-SELECT (row_number() OVER (ORDER BY total DESC, cod_depto, cod_muni))::INT AS row_no, *
+SELECT (row_number() OVER (ORDER BY total DESC, cod_muni))::INT AS row_no, *
 FROM places QUALIFY row_no <= 20
 """
 

@@ -5,7 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from atalaya import cli
+from atalaya.operators import olap
 from atalaya.plans import dashboard, reports
+from atalaya.plans.inputs import file_incidents
+from atalaya.sinks.publication import publish_incidents
 from atalaya.sinks.results import read_results, write_results
 from atalaya.sinks.table_set import ConcurrentWriteError, TableSet
 from atalaya.sinks.tables import read_table, write_table
@@ -101,6 +105,24 @@ def test_a_stored_result_is_replayed_without_its_source_unless_recomputed(spark,
     assert reports.stored_results_replay(spark, data, output, recompute=True).first().total == 2
 
 
+def test_a_publication_keeps_its_paths_and_survives_a_failed_run(spark, tmp_path, caplog):
+    folder = tmp_path / "publication"
+
+    def published() -> tuple[int, int]:
+        rows = spark.read.parquet(f"{folder}/current/clean_incidents", recursiveFileLookup=True)
+        return rows.count(), spark.read.json(f"{folder}/current/top_municipios").first().total
+
+    for deliveries in (1, 2):
+        data = write_inputs(tmp_path, incidents=[incident()])
+        cli.main(["stable_results_publish", "--data-dir", data, "--output", data])
+        assert published() == (deliveries, deliveries)
+    fewer = file_incidents(spark, data).limit(1)
+    with pytest.raises(Exception, match="absent"):
+        publish_incidents(fewer, str(folder), [olap.ranking("broken", ("zona", "absent"), 1)])
+    assert published() == (2, 2) and "Nothing was published" in caplog.text
+    assert sorted(path.name for path in folder.iterdir()) == ["current", "previous"]
+
+
 def test_a_dashboard_refresh_replaces_the_last(spark, tmp_path):
     for reports_so_far in (1, 2):
         data = write_inputs(tmp_path, incidents=[incident()])
