@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.measures import date_span, reports, rolled_up, share_reaches, total
 from atalaya.operators.cleaning import with_calendar
 from atalaya.operators.grouping import group_by_each
+from atalaya.runtime import stage
 
 PLACE_CODES = ("cod_depto", "cod_muni")
 BREAKDOWNS = ("departamento", "zona", "sexo", "arma_medio")
@@ -142,6 +143,6 @@ def yearly_spread(incidents: DataFrame, precision: int = 14) -> DataFrame:
 
 def frequent_profiles(incidents: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The combinations of values that at least ``min_share`` of all reports have, counted."""
-    everything = incidents.agg(reports()).scalar()
-    counts = incidents.groupBy(*columns).agg(reports())
+    counts = stage(incidents.groupBy(*columns).agg(reports()))
+    everything = counts.agg(F.sum("reports")).scalar()
     return counts.filter(share_reaches(F.col("reports"), everything, min_share))
