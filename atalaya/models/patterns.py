@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.measures import share_reaches
-from atalaya.operators.joins import attach_summary, null_safe_join
+from atalaya.operators.joins import attach_summary, lookup_join, null_safe_join
 from atalaya.operators.ranking import top_k_per_group
 from atalaya.runtime import checkpoint, spread
 
@@ -21,6 +21,7 @@ BASKET_COLUMNS = ("zona", "sexo", "arma_medio", "spoa_caracterizacion")
 ITEMSET_SUPPORT = 0.03
 RULE_SUPPORT = 0.01
 RULE_CONFIDENCE = 0.4
+ERA_YEARS = 5
 
 
 def spelled(items: Column | str) -> Column:
@@ -28,33 +29,38 @@ def spelled(items: Column | str) -> Column:
     return F.array_join(items, " | ")
 
 
+def _era(years: int) -> Column:
+    year = F.year("fecha_hecho")
+    return (year - F.pmod(year, F.lit(years))).alias("era")
+
+
+def _with_subsets(baskets: DataFrame) -> DataFrame:
+    """Each basket once for every ``subset`` of its items."""
+    choices = F.explode(F.expr("sequence(0, shiftleft(1, size(items)) - 1)"))
+    chosen = F.filter("items", lambda _, place: F.getbit("choice", place) == 1)
+    return baskets.withColumn("choice", choices).withColumn("subset", chosen)
+
+
 def count_baskets(
     incidents: DataFrame,
     keys: Sequence[str] = (),
     columns: Sequence[str] = BASKET_COLUMNS,
-    era_years: int = 5,
+    era_years: int = ERA_YEARS,
 ) -> DataFrame:
     """The distinct sorted ``items`` of the reports, and in ``baskets`` how many reports have them.
 
     Items read ``column=value``; a null gives none. ``era`` is the year, rounded down.
     """
-    year = F.year("fecha_hecho")
-    era = (year - F.pmod(year, F.lit(era_years))).alias("era")
-    counts = incidents.groupBy(*keys, *columns, era).agg(F.count("*").alias("baskets"))
+    counts = incidents.groupBy(*keys, *columns, _era(era_years)).agg(F.count("*").alias("baskets"))
     items = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in (*columns, "era")]
-    return counts.select(
-        *keys, F.sort_array(F.array_compact(F.array(*items))).alias("items"), "baskets"
-    )
+    return counts.withColumn("items", F.sort_array(F.array_compact(F.array(*items))))
 
 
 def count_itemsets(baskets: DataFrame, min_support: float, keys: Sequence[str] = ()) -> DataFrame:
     """Each set of ``items`` with enough support, and its ``baskets`` out of ``all_baskets``."""
-    choices = F.explode(F.expr("sequence(0, shiftleft(1, size(items)) - 1)"))
-    chosen = F.filter("items", lambda _, place: F.getbit("choice", place) == 1)
     counts = checkpoint(
-        spread(baskets, *keys, "items")
-        .withColumn("choice", choices)
-        .groupBy(*keys, chosen.alias("items"))
+        _with_subsets(spread(baskets, *keys, "items"))
+        .groupBy(*keys, F.col("subset").alias("items"))
         .agg(F.sum("baskets").alias("baskets"))
     )
     # Every basket holds the empty set.
@@ -130,3 +136,24 @@ def association_rules(
         (both / given / (F.col("with_consequent") / F.col("all_baskets"))).alias("lift"),
     )
     return _strongest(found, keys, ["-confidence", "antecedent", "consequent"], limit)
+
+
+def apply_rules(
+    incidents: DataFrame, baskets: DataFrame, rules: DataFrame, era_years: int = ERA_YEARS
+) -> DataFrame:
+    """The reports that hold the whole antecedent of a rule, given ``count_baskets`` of them all.
+
+    Adds the number of such ``rules``, and the ``antecedent`` and ``confidence`` of the surest; ties
+    go to the first antecedent. Rules are matched once per distinct basket, not per report.
+    """
+    profile = baskets.drop("items", "baskets").columns
+    subsets = _with_subsets(baskets).select(*profile, spelled("subset").alias("antecedent"))
+    stored = checkpoint(rules.select("antecedent", "confidence"))
+    held = lookup_join(subsets, stored, ["antecedent"])
+    verdicts = held.groupBy(*profile).agg(
+        F.count("*").cast("int").alias("rules"),
+        F.min(F.struct(-F.col("confidence"), "antecedent"))["antecedent"].alias("antecedent"),
+        F.max("confidence").alias("confidence"),
+    )
+    with_era = incidents.select("*", _era(era_years))
+    return lookup_join(with_era, checkpoint(verdicts), profile).drop("era")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from atalaya.models import patterns
 from atalaya.models.patterns import ITEMSET_SUPPORT, RULE_CONFIDENCE, RULE_SUPPORT
 from atalaya.plans.inputs import file_incidents
-from atalaya.runtime import output_folder
+from atalaya.runtime import checkpoint, output_folder, releasing_intermediates
 from atalaya.schemas import TARGET_CLASS
-from atalaya.sinks.tables import write_tables
+from atalaya.sinks.tables import write_table, write_tables
 
 
 def _itemsets(spark: SparkSession, data_dir: str, support: float, *keys: str) -> DataFrame:
@@ -57,13 +57,33 @@ def association_study(
 ) -> DataFrame:
     """Find the rules that point to a rare legal class.
 
-    Writes the frequent ``itemsets`` and those ``rules``. Rules are mined at a lower support than
-    the listed itemsets, whose threshold the rare class itself would not reach.
+    Writes the mined ``baskets``, the frequent ``itemsets`` and those ``rules``. Rules are mined at
+    a lower support than the listed itemsets, whose threshold the rare class itself would not reach.
     """
-    itemsets = _itemsets(spark, data_dir, RULE_SUPPORT)
+    folder = output_folder(spark, output)
+    baskets = patterns.count_baskets(file_incidents(spark, data_dir)).select("items", "baskets")
+    itemsets = patterns.count_itemsets(write_table(baskets, folder, "baskets"), RULE_SUPPORT)
     tables = write_tables(
-        output_folder(spark, output),
+        folder,
         itemsets=patterns.frequent_itemsets(itemsets),
         rules=patterns.association_rules(itemsets, target=f"spoa_caracterizacion={target}"),
     )
     return tables["rules"]
+
+
+def rule_flagged_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, target: str = TARGET_CLASS
+) -> DataFrame:
+    """List the reports that the mined rules point to a rare legal class, but that lack that class.
+
+    Writes them as ``flagged_reports``, for review. No recorded class is changed.
+    """
+    incidents = file_incidents(spark, data_dir, fill_class=False)
+    shown = incidents.select("fecha_hecho", "cod_muni", *patterns.BASKET_COLUMNS)
+    others = shown.filter(~F.col("spoa_caracterizacion").eqNullSafe(target))
+    with releasing_intermediates(spark):
+        baskets = checkpoint(patterns.count_baskets(incidents))
+        itemsets = patterns.count_itemsets(baskets, RULE_SUPPORT)
+        rules = patterns.association_rules(itemsets, target=f"spoa_caracterizacion={target}")
+        flagged = patterns.apply_rules(others, baskets, rules)
+        return write_table(flagged, output_folder(spark, output), "flagged_reports")

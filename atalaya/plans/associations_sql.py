@@ -60,3 +60,17 @@ ASSOCIATION_STUDY = f"{ASSOCIATION_RULES} WHERE consequent = 'spoa_caracterizaci
 DEPARTMENT_RULES = f"""
 WITH {_rules("departamento")} SELECT scope AS departamento, * EXCLUDE (scope) FROM rules
 """
+
+RULE_FLAGGED_REPORTS = f"""
+WITH {_rules(_NATION)}, others AS MATERIALIZED (
+    SELECT row_number() OVER () AS report, *, [
+        'zona=' || zona, 'sexo=' || sexo, 'arma_medio=' || arma_medio, 'era=' || anio // 5 * 5
+    ] AS items
+    FROM file_rows WHERE spoa_caracterizacion IS DISTINCT FROM 'FEMINICIDIO'
+)
+SELECT fecha_hecho, cod_muni, zona, sexo, arma_medio, spoa_caracterizacion,
+    (count(*) OVER (PARTITION BY report))::INT AS rules, antecedent, confidence
+FROM others JOIN rules ON list_has_all(items, string_split(antecedent, ' | '))
+WHERE consequent = 'spoa_caracterizacion=FEMINICIDIO'
+QUALIFY row_number() OVER (PARTITION BY report ORDER BY confidence DESC, antecedent) = 1
+"""
