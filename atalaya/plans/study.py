@@ -1,5 +1,7 @@
 """The whole study from one entry point."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,41 +9,89 @@ from pyspark.sql import functions as F
 
 from atalaya.plans import associations, classifiers, clustering, dashboard, forecasting, reports
 from atalaya.plans.warehouse import olap_report_export
-from atalaya.runtime import map_concurrently, output_folder
+from atalaya.runtime import map_concurrently, output_folder, releasing_intermediates
 from atalaya.sinks.results import read_results, write_results
+from atalaya.sinks.tables import read_table
+from atalaya.warehouse.star import TIME
+from atalaya.warehouse.store import Warehouse
+
+
+@dataclass(frozen=True)
+class Part:
+    """A job of the study, with a ``figure`` that shows which data its stored results stand on.
+
+    The figure is an SQL aggregate over the published result, or over another ``table`` of the job.
+    A job that ``reuses`` its own earlier output has to be told when it is forced.
+    """
+
+    job: Callable[..., DataFrame]
+    figure_name: str
+    figure: str
+    table: Callable[[SparkSession, str], DataFrame] | None = None
+    reuses: bool = False
+
+
+def _warehouse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return Warehouse(spark, f"{folder}/warehouse").star().dimensions[TIME.table]
+
+
+def _mined_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "baskets")
+
 
 # The parts of the study. None needs the output of another.
 PARTS = {
-    "dashboard": dashboard.dashboard_refresh,
-    "warehouse": olap_report_export,
-    "file_report": reports.file_analysis_report,
-    "clustering": clustering.clustering_study,
-    "associations": associations.association_study,
-    "classification": classifiers.classifier_comparison,
-    "forecast": forecasting.monthly_forecast_run,
+    "dashboard": Part(
+        dashboard.dashboard_refresh, "cases", "sum(total) FILTER (WHERE breakdown = 'anio')"
+    ),
+    "warehouse": Part(olap_report_export, "dates", "count(*)", _warehouse_dates, reuses=True),
+    "file_report": Part(
+        reports.file_analysis_report, "months", "count_if(result_name = 'tendencia_mensual')"
+    ),
+    "clustering": Part(clustering.clustering_study, "department-years", "count(*)"),
+    "association": Part(associations.association_study, "reports", "sum(baskets)", _mined_baskets),
+    "classification": Part(
+        classifiers.classifier_comparison,
+        "test reports",
+        "coalesce(sum(test_rows) FILTER (WHERE model = 'naive_bayes'), 0)",
+    ),
+    "forecast": Part(
+        forecasting.monthly_forecast_run,
+        "first forecast month",
+        "bigint(replace(min(item) FILTER (WHERE kind = 'forecast'), '-'))",
+    ),
 }
 
 
-def full_study_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_study_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, force: bool = False
+) -> DataFrame:
     """Run the dashboard, warehouse, mining and forecast jobs side by side, and publish them all.
 
     Each part writes its own tables to the output, and then its result as JSON under ``published``.
     That last step marks it as done, so a run on the same output redoes only the unfinished parts.
-    Returns, per part, whether it ``ran`` or was ``reused``, and its published result and rows.
+    After new data has arrived, ``force`` rebuilds the warehouse, refits the models and replaces
+    every result. Returns, per part, whether it was ``built``, ``skipped`` or ``rebuilt``, the name
+    of its published result, and a figure from what it has stored.
     """
     folder = output_folder(spark, output)
 
-    def finish(part: str) -> DataFrame:
-        job, target = PARTS[part], f"{folder}/published/{part}"
-        earlier = read_results(spark, target)
-        published = earlier or write_results(
-            spark, {job.__name__: job(spark, data_dir, folder)}, target
-        )
-        return published[job.__name__].agg(
-            F.lit(part).alias("part"),
-            F.lit("reused" if earlier else "ran").alias("outcome"),
-            F.lit(job.__name__).alias("result_name"),
-            F.count("*").alias("result_rows"),
+    def finish(name: str) -> DataFrame:
+        part, target = PARTS[name], f"{folder}/published/{name}"
+        result_name, published, outcome = part.job.__name__, read_results(spark, target), "skipped"
+        if force or not published:
+            outcome = "rebuilt" if published else "built"
+            options = {"force": force} if part.reuses else {}
+            with releasing_intermediates(spark):
+                result = part.job(spark, data_dir, folder, **options)
+                published = write_results(spark, {result_name: result}, target)
+        stored = part.table(spark, folder) if part.table else published[result_name]
+        return stored.agg(
+            F.lit(name).alias("part"),
+            F.lit(outcome).alias("outcome"),
+            F.lit(result_name).alias("result_name"),
+            F.lit(part.figure_name).alias("figure_name"),
+            F.expr(part.figure).alias("figure"),
         )
 
     return reduce(DataFrame.union, map_concurrently(spark, finish, PARTS))

@@ -8,26 +8,33 @@ from atalaya import cli, runtime
 from atalaya.plans import dashboard_sql, reports_sql, study, warehouse_sql
 from atalaya.sinks.results import read_results
 from tests.compare import assert_matches_sql
-from tests.made_up import awkward_tables, write_inputs
+from tests.made_up import api_record, awkward_tables, incident, write_inputs
 
 
-def test_a_stopped_study_redoes_only_its_unfinished_parts(spark, tmp_path):
+def test_a_study_redoes_its_unfinished_parts_and_all_if_forced(spark, tmp_path):
     tables = awkward_tables()
     data = write_inputs(tmp_path, incidents=tables["incidents"])
     with pytest.raises(Exception, match="api_records"):
         study.full_study_run(spark, data, data)
     write_inputs(tmp_path, api_records=tables["api_records"])
     parts = study.full_study_run(spark, data, data).collect()
-    expected = dict.fromkeys(study.PARTS, "reused") | {"warehouse": "ran"}
+    expected = dict.fromkeys(study.PARTS, "skipped") | {"warehouse": "built"}
     assert {row.part: row.outcome for row in parts} == expected
     published = {
         row.part: read_results(spark, f"{data}/published/{row.part}")[row.result_name]
         for row in parts
     }
-    assert all(published[row.part].count() == row.result_rows > 0 for row in parts)
+    assert all(published[row.part].count() > 0 and row.figure > 0 for row in parts)
     assert_matches_sql(published["dashboard"], data, dashboard_sql.DASHBOARD_REFRESH)
     assert_matches_sql(published["warehouse"], data, warehouse_sql.OLAP_REPORT_EXPORT)
 
+    write_inputs(tmp_path, incidents=[incident("2021-06-03")], api_records=[api_record("2021-6-3")])
+    saved = f"{tmp_path}/refreshed"
+    cli.main(["full_study_run", "--data-dir", data, "--output", data, "--force", "--save", saved])
+    figures = {row.part: row.figure + 1 for row in parts} | {"forecast": 202107}
+    refreshed = rows_of(spark.read.parquet(saved), "part", "outcome", "figure")
+    assert refreshed == sorted((part, "rebuilt", figure) for part, figure in figures.items())
+
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, small_dir, tmp_path):
     cli.main(["top_weapon_zone", "--data-dir", small_dir, "--save", f"{tmp_path}/top"])
@@ -55,6 +62,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert runtime.output_folder(spark, None).startswith(shared)
 
 
+def test_a_block_releases_its_own_intermediates_even_if_it_fails(spark, new_intermediates):
+    kept = runtime.stage_result(spark, lambda: runtime.checkpoint(spark.range(3)))
+    with pytest.raises(InterruptedError), runtime.releasing_intermediates(spark):
+        runtime.map_concurrently(spark, lambda way: way(kept), [runtime.stage, runtime.checkpoint])
+        raise InterruptedError
+    assert len(new_intermediates()) == 1 and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
