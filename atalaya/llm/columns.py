@@ -22,10 +22,11 @@ def add_from(
 
     The table's first column is its unique key. The match is a struct, or null if there is none.
     """
-    name = spare_name(rows, "match")
-    matches = table.select(F.struct("*").alias(name))
-    joined = rows.join(matches, key == F.col(name)[table.columns[0]], "left")
-    return joined.withColumns(outputs(F.col(name))).drop(name)
+    own, match = spare_name(rows, "key"), spare_name(rows, "match")
+    # With the key as a column, what it is made from need not pass through the shuffle.
+    keyed, matches = rows.withColumn(own, key), table.select(F.struct("*").alias(match))
+    joined = keyed.join(matches, F.col(own) == F.col(match)[table.columns[0]], "left")
+    return joined.withColumns(outputs(F.col(match))).drop(own, match)
 
 
 def number_array(values: Iterable[float], element_type: str) -> Column:
