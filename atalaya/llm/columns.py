@@ -1,9 +1,13 @@
 """Adding results to a caller's table, whatever its other columns are called."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from atalaya.llm.arrays import slices
 
 
 def spare_name(rows: DataFrame, hint: str) -> str:
@@ -29,6 +33,42 @@ def add_from(
     return joined.withColumns(outputs(F.col(match))).drop(own, match)
 
 
+def add_by_slices(
+    rows: DataFrame,
+    source: str,
+    size: int,
+    start_task: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+    outputs: Mapping[str, T.DataType],
+) -> DataFrame:
+    """Add bulky columns that come from ``slices`` of another, through a function made per task.
+
+    A UDF would hold a whole batch's results in Python, and all its rows in the JVM meanwhile. Here
+    each slice's results leave as soon as they are made.
+    """
+    names = [f"output_{place}" for place in range(len(outputs))]
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start_task()
+        for batch in batches:
+            done = 0
+            for part in slices(batch["row"].field(source), size):
+                own = batch["row"].slice(done, len(part))
+                yield pa.record_batch([own, *compute(part)], ["row", *names])
+                done += len(part)
+
+    packed = rows.select(F.struct("*").alias("row"))
+    schema = T.StructType([packed.schema["row"], *map(T.StructField, names, outputs.values())])
+    added = {output: F.col(name) for output, name in zip(outputs, names)}
+    return unpack(packed.mapInArrow(extend, schema), rows.columns, added)
+
+
+def unpack(packed: DataFrame, columns: Iterable[str], outputs: Mapping[str, Column]) -> DataFrame:
+    """The columns that travelled in the struct ``row``, replaced or followed by the outputs."""
+    given = {name.lower(): F.col("row")[name].alias(name) for name in columns}
+    added = {name.lower(): value.alias(name) for name, value in outputs.items()}
+    return packed.select(*(given | added).values())
+
+
 def number_array(values: Iterable[float], element_type: str) -> Column:
     """A constant array of numbers. It goes to the JVM as one string, not one call per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -11,7 +11,7 @@ get the ids of the SentencePiece library, which is used here to read the model a
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from atalaya.llm.arrays import as_lists, concatenate_lists, offsets_of, slices
+from atalaya.llm.columns import add_by_slices
 
 MARK = "▁"
 
@@ -180,6 +181,9 @@ class Decoder:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
+        return pa.concat_arrays(list(map(self._decode_slice, slices(lists, _IDS_AT_ONCE))))
+
+    def _decode_slice(self, lists: pa.ListArray) -> pa.Array:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         ids = lists.flatten().fill_null(self.unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.silent)), ids, self.unknown)
@@ -206,19 +210,32 @@ class SentencePieceCodec:
         """Read a model file. It is sent to the executors, which need not have it."""
         return cls(Path(path).read_bytes())
 
-    def encode(self, docs: DataFrame, text: str = "text", output: str = "token_ids") -> DataFrame:
+    def encode(
+        self,
+        docs: DataFrame,
+        text: str = "text",
+        output: str = "token_ids",
+        decoded: str | None = None,
+    ) -> DataFrame:
         """Add the ids of each whole text. A null or empty text has none.
 
-        Of two equally good paths, the one whose last piece is longer wins.
+        Of two equally good paths, the one whose last piece is longer wins. If ``decoded`` names a
+        column, the same pass fills it with what ``decode`` makes of the ids, to verify them by.
         """
 
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segmenter = Segmenter(self.model)
-            for texts in batches:
-                yield pa.concat_arrays(list(map(segmenter.encode, slices(texts, _SLICE_BYTES))))
+        def start_task() -> Callable[[pa.Array], list[pa.Array]]:
+            segmenter, decoder = Segmenter(self.model), decoded and Decoder(self.model)
+
+            def encode_slice(texts: pa.Array) -> list[pa.Array]:
+                ids = segmenter.encode(texts)
+                return [ids, decoder.decode(ids)] if decoder else [ids]
+
+            return encode_slice
 
-        ids = F.arrow_udf(encode_batches, "array<int>")(F.col(text).cast("string"))
-        return docs.withColumn(output, ids)
+        outputs = {output: T.ArrayType(T.IntegerType())}
+        if decoded:
+            outputs[decoded] = T.StringType()
+        return add_by_slices(docs, text, _SLICE_BYTES, start_task, outputs)
 
     def decode(self, rows: DataFrame, ids: str = "token_ids", output: str = "text") -> DataFrame:
         """Add the text of each array of ids, or null for a null array.
@@ -228,9 +245,8 @@ class SentencePieceCodec:
         it, except that the mark itself, U+2581, returns as a space.
         """
 
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def start_task() -> Callable[[pa.Array], list[pa.Array]]:
             decoder = Decoder(self.model)
-            for lists in batches:
-                yield pa.concat_arrays(list(map(decoder.decode, slices(lists, _IDS_AT_ONCE))))
+            return lambda lists: [decoder.decode(lists)]
 
-        return rows.withColumn(output, F.arrow_udf(decode_batches, "string")(F.col(ids)))
+        return add_by_slices(rows, ids, _IDS_AT_ONCE, start_task, {output: T.StringType()})
