@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from atalaya.llm.arrays import CodedWords, as_lists, code_words, ranges, rows_at, split_words
+from atalaya.llm.columns import unpack
 from atalaya.llm.fm_index import FMIndex
 
 _ANCHORS = "anchor long, block int, passages int"
@@ -123,7 +124,7 @@ def _cut_out(block: pa.Table, intervals: pa.Table) -> pa.Table:
             "n_words": np.diff(offsets),
             "n_removed": n_removed,
             "removed": as_lists(removed, np.searchsorted(starts, offsets)),
-            "others": block["others"],
+            "row": block["row"],
         }
     )
 
@@ -263,7 +264,7 @@ def remove_repeated_passages(
         F.pmod(F.xxhash64(doc_id, content), F.lit(count)).cast("int").alias("block"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("id"),
         content.alias("text"),
-        F.struct("*").dropFields(text).alias("others"),
+        F.struct("*").dropFields(text).alias("row"),
     )
     blocks = rows.groupBy("block")
 
@@ -277,14 +278,8 @@ def remove_repeated_passages(
     )
     by_shard = passages.repartition("route").sortWithinPartitions("route", "id")
     intervals = by_shard.mapInArrow(lambda batches: steps.search_shards(batches), _INTERVALS)
-    schema = T.StructType.fromDDL(_OUTPUTS).add(rows.schema["others"])
+    schema = T.StructType.fromDDL(_OUTPUTS).add(rows.schema["row"])
     shortened = blocks.cogroup(intervals.groupBy("block")).applyInArrow(_cut_out, schema)
 
-    added = ["n_words", "n_removed", "removed"]
-    others = set(rows.schema["others"].dataType.names)
-    given = [
-        (F.col("others")[name] if name in others else F.col("text")).alias(name)
-        for name in docs.columns
-        if name.lower() not in added
-    ]
-    return shortened.select(*given, *added)
+    added = {name: F.col(name) for name in ("n_words", "n_removed", "removed")}
+    return unpack(shortened, docs.columns, {text: F.col("text")} | added)
