@@ -38,7 +38,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Flat values as an Arrow list per row."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def concatenate_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

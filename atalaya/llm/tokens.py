@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from atalaya.llm.arrays import as_lists, code_words, concatenate_lists, offsets_of, slices
 
@@ -19,8 +20,8 @@ ID_BYTES = 4
 _SLICE_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 1_500_000
-# A tokenizer can be run word by word if that gives this text the same ids.
-_PROBE = "Two  words,\nit's 42.\tÉtÉ... (x), y"
+# A tokenizer can be run word by word if that gives these texts the same ids.
+_PROBES = ("Plain words only", "Two  words,\nit's 42.\tÉtÉ... (x), y")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,8 +41,8 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
 class Encoder:
     """Encodes whole texts to the ids that the tokenizer gives them, without special tokens.
 
-    A tokenizer that marks word ends and drops white space gives a word the same ids everywhere. It
-    is asked only once for each distinct word, which is several times faster.
+    A tokenizer that marks word ends and ignores case and white space gives a word the same ids
+    everywhere. It is asked only once for each distinct word, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,8 +55,13 @@ class Encoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends_word[list(vocabulary.values())] = [it.endswith(suffix) for it in vocabulary]
-            expected = _encode_each(self.tokenizer, [_PROBE])
-            self.by_word = self._encode_by_word(pa.array([_PROBE])).equals(expected)
+            # Words of a-z need no normalizing, and go straight to the tokenizer's model.
+            self.bare_model = Tokenizer(self.tokenizer.model)
+            self.bare_model.pre_tokenizer = WhitespaceSplit()
+            self.by_word = all(
+                self._encode_by_word(pa.array([text])).equals(_encode_each(self.tokenizer, [text]))
+                for text in _PROBES
+            )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
@@ -70,8 +76,11 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         vocabulary, codes, offsets = code_words(texts)
         parts = code_words(self._with_stops_apart(vocabulary))
-        ids = concatenate_lists(self._look_up(parts.vocabulary).take(parts.codes), parts.offsets)
-        return concatenate_lists(ids.take(codes), offsets)
+        spelled = parts.vocabulary
+        folded = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled)
+        forms = folded.dictionary_encode()
+        ids = self._look_up(forms.dictionary).take(forms.indices.take(parts.codes))
+        return concatenate_lists(concatenate_lists(ids, parts.offsets).take(codes), offsets)
 
     def _with_stops_apart(self, words: pa.Array) -> pa.Array:
         """Letters with a stop or comma after them as two words, both of which are likely known.
@@ -94,8 +103,8 @@ class Encoder:
             self._forget()
         places = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
-        letters_only = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
-        new = np.concatenate([new[letters_only], new[~letters_only]])
+        kinds = [test(words.take(new)) for test in (pc.ascii_is_alpha, pc.utf8_is_alpha)]
+        new = new[np.lexsort([kind.to_numpy(zero_copy_only=False) for kind in kinds])]
         places[new] = len(self.known_words) + np.arange(len(new))
         unseen = words.take(new)
         calls = as_lists(unseen, np.append(np.arange(0, len(new), _WORDS_PER_CALL), len(new)))
@@ -107,7 +116,8 @@ class Encoder:
     def _encode_words(self, spaced: str) -> pa.ListArray:
         """The ids of each of some words. Plain ones share a call, and are parted at their ends."""
         if spaced.replace(" ", "").isalpha():
-            ids = _encode_each(self.tokenizer, [spaced]).values.to_numpy()
+            tokenizer = self.bare_model if spaced.isascii() else self.tokenizer
+            ids = _encode_each(tokenizer, [spaced]).values.to_numpy()
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == spaced.count(" ") + 1:
                 return as_lists(ids, np.append(0, ends))
