@@ -11,9 +11,9 @@ get the ids of the SentencePiece library, which is used here to read the model a
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from atalaya.llm.arrays import as_lists, concatenate_lists, offsets_of, slices
+from atalaya.llm.arrays import CodedWords, as_lists, concatenate_lists, offsets_of, slices
 from atalaya.llm.columns import add_by_slices
 
 MARK = "▁"
@@ -32,6 +32,7 @@ MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 _SLICE_BYTES = 16 << 20
+_WORD_BYTES = 1 << 18
 _IDS_AT_ONCE = 1 << 20
 _REMEMBERED_PAIRS = 500_000
 
@@ -91,14 +92,21 @@ class Segmenter:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
+        vocabulary, codes, offsets = self._sorted_words(texts)
+        # Arrow would sit on the memory of the normalized texts for all of the search.
+        pa.default_memory_pool().release_unused()
+        parts = (part.to_numpy(zero_copy_only=False) for part in slices(vocabulary, _WORD_BYTES))
+        return concatenate_lists(self.segment(chain.from_iterable(parts)).take(codes), offsets)
+
+    def _sorted_words(self, texts: pa.Array) -> CodedWords:
         normalized = (self.processor.normalize(text.as_py() or "") for text in texts)
         words, offsets = _marked_words(pa.array(normalized, pa.string(), size=len(texts)))
         coded = words.dictionary_encode()
         order = pc.sort_indices(coded.dictionary).to_numpy()
-        ids = self.segment(coded.dictionary.take(order).to_numpy(zero_copy_only=False))
-        return concatenate_lists(ids.take(np.argsort(order)).take(coded.indices), offsets)
+        places = np.argsort(order).astype(np.int32)
+        return CodedWords(coded.dictionary.take(order), places[coded.indices.to_numpy()], offsets)
 
-    def segment(self, words: Sequence[str]) -> pa.ListArray:
+    def segment(self, words: Iterable[str]) -> pa.ListArray:
         """The ids of each word. It is fastest if they are sorted."""
         steps, neighbours, merges = self.steps, self.neighbours, self.merges
         if len(neighbours) > _REMEMBERED_PAIRS:
