@@ -1,9 +1,9 @@
 """Near-duplicate vectors by int8 tile products, with bounds that make the result exact.
 
 A unit vector u is stored as scale * codes + e, and the length of e is kept as its error. By the
-Cauchy-Schwarz inequality the cosine of two vectors exceeds the product of their quantised forms by
-at most error_u + error_v + error_u * error_v. Only the pairs that this bound leaves a chance are
-computed again, in double precision.
+Cauchy-Schwarz inequality the cosine of two vectors differs from the product of their quantised
+forms by at most error_u + error_v + error_u * error_v. Only the pairs that this bound leaves a
+chance, and does not already prove, are computed again in double precision.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from atalaya.llm.columns import add_from
 from atalaya.llm.components import connected_components, unite
+from atalaya.operators.joins import USES, lookup_join
 from atalaya.runtime import stage, stage_result
 
 _BLOCK = 1024
@@ -38,6 +39,14 @@ class Quantised(NamedTuple):
     errors: np.ndarray
 
 
+class Candidates(NamedTuple):
+    """The positions of pairs in two blocks, and which pairs reach the threshold for ``certain``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    certain: np.ndarray
+
+
 def quantise(vectors: np.ndarray) -> Quantised:
     """Quantise the rows of a matrix, each of which is finite and not zero."""
     # Scaling by a power of two changes no cosine, and keeps the squares within range.
@@ -51,23 +60,22 @@ def quantise(vectors: np.ndarray) -> Quantised:
     return Quantised(vectors, lengths, codes, scales, errors)
 
 
-def possible_pairs(
-    left: Quantised, right: Quantised, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs whose cosine may reach the threshold, judged by their codes."""
+def possible_pairs(left: Quantised, right: Quantised, threshold: float) -> Candidates:
+    """The pairs whose cosine may reach the threshold, judged by their codes."""
     exact = np.float32 if left.codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
     products = left.codes.astype(exact) @ right.codes.astype(exact).T
     products *= right.scales.astype(exact)
 
-    def needed(rows: np.ndarray | slice, other_errors: np.ndarray) -> np.ndarray:
-        bound = left.errors[rows] + other_errors + left.errors[rows] * other_errors
-        return (threshold - bound - _SLACK) / left.scales[rows]
+    def bound(own_errors: np.ndarray, other_errors: np.ndarray) -> np.ndarray:
+        return own_errors + other_errors + own_errors * other_errors + _SLACK
 
     # The largest error on the right gives one limit per row, which is quick to test.
-    limits = needed(slice(None), right.errors.max()).astype(exact)
+    limits = ((threshold - bound(left.errors, right.errors.max())) / left.scales).astype(exact)
     rows, columns = np.divmod(np.flatnonzero(products >= limits[:, None]), products.shape[1])
-    possible = products[rows, columns] >= needed(rows, right.errors[columns])
-    return rows[possible], columns[possible]
+    margins = products[rows, columns] * left.scales[rows] - threshold
+    doubts = bound(left.errors[rows], right.errors[columns])
+    possible = margins >= -doubts
+    return Candidates(rows[possible], columns[possible], (margins >= doubts)[possible])
 
 
 def _cosines(
@@ -88,28 +96,33 @@ def _blocks(vectors: pa.ChunkedArray, start: int, end: int) -> Iterator[tuple[in
 
 
 def _link_tiles(members: pa.Table, threshold: float) -> pa.Table:
-    """Compare the vectors of two tiles, or of one with each other.
+    """Compare the distinct vectors of two tiles, or of one with each other.
 
-    However many pairs are linked, each vector yields one row: its number of links here, and one
-    vector that stands for all that it reaches here.
+    However many pairs are linked, each vector yields one row: the number of copies that it links
+    with here, and one vector that stands for all that it reaches here.
     """
-    members = members.sort_by([("visiting", "ascending"), ("id", "ascending")])
-    ids, at_home = members["id"].to_numpy(), len(members) - pc.sum(members["visiting"]).as_py()
+    members = members.sort_by([("visiting", "ascending"), ("node", "ascending")])
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    at_home = len(members) - pc.sum(members["visiting"]).as_py()
     home = list(_blocks(members["vector"], 0, at_home))
     alone = members["low"][0] == members["high"][0]
     others = home if alone else _blocks(members["vector"], at_home, len(members))
-    links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for right_start, right in others:
         for left_start, left in home:
             if left_start > right_start:
                 break
-            rows, columns = possible_pairs(left, right, threshold)
+            rows, columns, certain = possible_pairs(left, right, threshold)
             own, other = rows + left_start, columns + right_start
-            linked = (own < other) & (ids[own] != ids[other])
-            linked[linked] = _cosines(left, right, rows[linked], columns[linked]) >= threshold
-            np.add.at(links, np.concatenate([own[linked], other[linked]]), 1)
-            labels = unite(labels, own[linked], other[linked])
-    return pa.table({"node": ids, "links": links, "reaches": ids[labels]}).filter(links > 0)
+            linked = own < other
+            unsure = linked & ~certain
+            linked[unsure] = _cosines(left, right, rows[unsure], columns[unsure]) >= threshold
+            own, other = own[linked], other[linked]
+            np.add.at(links, own, copies[other])
+            np.add.at(links, other, copies[own])
+            labels = unite(labels, own, other)
+    found = {"digest": members["digest"], "node": nodes, "links": links, "reaches": nodes[labels]}
+    return pa.table(found).filter(links > 0)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -117,19 +130,16 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _links_and_components(vectors: DataFrame, threshold: float, tile_values: int) -> DataFrame:
-    usable = stage(vectors.filter(F.col("id").isNotNull() & _is_usable(F.col("vector"))).distinct())
-    values = usable.agg(F.sum(F.size("vector"))).first()[0] or 0
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tiles = max(math.ceil(values / tile_values), math.isqrt(4 * cores))
-    own, other = F.pmod(F.xxhash64("id"), F.lit(tiles)), F.col("other")
-    meetings = usable.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).select(
+def _search(distinct: DataFrame, tiles: int, threshold: float) -> DataFrame:
+    """Deal the distinct vectors into tiles, and give every pair of tiles a task."""
+    own, other = F.pmod(F.xxhash64("digest"), F.lit(tiles)), F.col("other")
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    meetings = distinct.withColumn("other", every_tile).select(
         F.size("vector").alias("dimensions"),
         F.least(own, other).alias("low"),
         F.greatest(own, other).alias("high"),
         (own > other).alias("visiting"),
-        "id",
-        "vector",
+        *("digest", "node", "copies", "vector"),
     )
 
     def link(members: pa.Table) -> pa.Table:
@@ -137,9 +147,33 @@ def _links_and_components(vectors: DataFrame, threshold: float, tile_values: int
 
     keys = "dimensions", "low", "high"
     tile_pairs = meetings.repartition(tiles * (tiles + 1) // 2, *keys).groupBy(*keys)
-    found = stage(tile_pairs.applyInArrow(link, "node long, links long, reaches long"))
-    components = connected_components(found.select("node", F.array("reaches").alias("neighbours")))
-    return found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
+    return tile_pairs.applyInArrow(link, "digest binary, node long, links long, reaches long")
+
+
+def _links_and_components(vectors: DataFrame, threshold: float, tile_values: int) -> DataFrame:
+    """Search one vector of each set of copies, and hand what it found on to the others."""
+    usable = vectors.filter(F.col("id").isNotNull() & _is_usable(F.col("vector")))
+    named = usable.withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
+    holders = stage(named.select("digest", "id", F.size("vector").alias("size")).distinct())
+    sets = holders.groupBy("digest").agg(
+        F.min("id").alias("node"), F.count("*").alias("copies"), F.max("size").alias("size")
+    )
+    values = sets.agg(F.sum("size")).first()[0] or 0
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(values / tile_values), math.isqrt(4 * cores))
+    distinct = named.select("digest", "vector").dropDuplicates(["digest"])
+    found = stage(_search(distinct.join(sets.hint("merge"), "digest"), tiles, threshold))
+
+    outside = found.groupBy("digest").agg(F.sum("links").alias("outside"))
+    links = F.coalesce("outside", F.lit(0)) + F.col("copies") - 1
+    totals = sets.join(outside.hint("merge"), "digest", "left").select(
+        "digest", "node", F.col("copies").alias(USES), links.alias("links")
+    )
+    members = lookup_join(holders, stage(totals.filter(F.col("links") > 0)), ["digest"])
+    reached = found.select("node", F.array("reaches").alias("neighbours"))
+    components = connected_components(reached.union(members.select("node", F.array("id"))))
+    by_id = members.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    return by_id.join(components, "node", "left")
 
 
 def mark_near_duplicates(
@@ -156,10 +190,13 @@ def mark_near_duplicates(
     vector is null, zero, or has a null or non-finite component. Vectors of different lengths do not
     link. Repeated rows count once, and rows that share an id pool their links.
 
-    Ids are hashed into tiles of about ``tile_values`` components, and each task compares two tiles,
-    so a crowd of copies is spread like all other rows. No pair leaves a task. The search is
-    exhaustive: its arithmetic grows with the square of the number of vectors.
+    Equal vectors are merged first, so a crowd of copies costs no more than one vector. The distinct
+    ones are hashed into tiles of about ``tile_values`` components, and each task compares two
+    tiles, which spreads a crowd of near copies like all other rows. No pair leaves a task. The
+    search is exhaustive: its arithmetic grows with the square of the number of distinct vectors.
     """
+    if threshold > 1:
+        raise ValueError(f"No cosine reaches {threshold}")
     own_id = F.col(vec_id).cast("long")
     vectors = rows.select(own_id, vector).toDF("id", "vector")
     linked = stage_result(

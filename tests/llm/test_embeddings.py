@@ -32,10 +32,12 @@ def test_the_bound_keeps_every_true_pair_and_few_others(dimensions):
     vectors = _clouds(400, dimensions, 5)
     vectors[::7, 0] *= 40
     quantised, cosines = quantise(vectors), _cosines(vectors)
-    possible = np.zeros(cosines.shape, bool)
-    possible[possible_pairs(quantised, quantised, 0.9)] = True
+    possible, certain = np.zeros((2, *cosines.shape), bool)
+    rows, columns, proven = possible_pairs(quantised, quantised, 0.9)
+    possible[rows, columns], certain[rows, columns] = True, proven
     assert quantised.codes.dtype == np.int8
     assert possible[cosines >= 0.9].all() and not possible[cosines < 0.7].any()
+    assert certain.any() and not certain[cosines < 0.9].any()
 
 
 @pytest.mark.parametrize("count, tile_values", [(600, 1200), (7000, 4_000_000)])
@@ -51,6 +53,28 @@ def test_links_and_components_are_exact(spark, count, tile_values):
     assert rows_of(marked) == [(at, links[at], low, at == low) for at, low in lowest.items()]
 
 
+def test_a_crowd_of_copies_is_searched_as_one_vector(spark):
+    crowd = 300_000
+    copies = spark.range(10, 10 + crowd).selectExpr("id", "array(1F, 0F)")
+    others = spark.createDataFrame([(1, [1.0, 0.4]), (2, [1.0, 0.9]), (3, [-1.0, 0.0])], VECTORS)
+    marked = mark_near_duplicates(others.union(copies))
+    assert rows_of(marked.groupBy("n_links", "component_id").count()) == [
+        (0, 3, 1),
+        (1, 1, 1),
+        (crowd, 1, crowd),
+        (crowd + 1, 1, 1),
+    ]
+
+
+def test_rows_that_share_an_id_pool_only_their_own_links(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, east), (1, north), (2, east), (3, north), (4, north)]
+    marked = mark_near_duplicates(spark.createDataFrame(rows, VECTORS))
+    assert rows_of(marked, "vec_id", "n_links", "component_id") == [
+        (vec_id, links, 1) for vec_id, links in [(1, 3), (1, 3), (2, 1), (3, 2), (4, 2)]
+    ]
+
+
 def test_odd_rows_and_empty_tables(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))
