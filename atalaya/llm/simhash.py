@@ -152,7 +152,10 @@ def drop_near_duplicates(
         return groups.filter(own_id != F.col("component_id")).select(own_id.alias(other_id))
 
     dropped = stage_result(docs.sparkSession, later_members)
-    firsts = docs.join(dropped, own_id == F.col(other_id), "left_anti")
+    # In this order each task sends only its first row of an id, and rows without one stay where
+    # they are, so neither can crowd the shuffle. The join needs no shuffle of its own.
     by_text = Window.partitionBy(own_id).orderBy(text)
-    numbered = firsts.withColumn(place, F.row_number().over(by_text))
-    return numbered.filter((F.col(place) == 1) | own_id.isNull()).drop(place)
+    numbered = docs.filter(own_id.isNotNull()).withColumn(place, F.row_number().over(by_text))
+    once = numbered.filter(F.col(place) == 1).drop(place)
+    firsts = once.join(dropped, own_id == F.col(other_id), "left_anti")
+    return firsts.union(docs.filter(own_id.isNull()))

@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -59,6 +60,15 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
 
+def test_null_and_repeated_ids_crowd_no_task(spark, many_partitions):
+    ids = "CASE id % 3 WHEN 1 THEN -1 WHEN 2 THEN id END AS doc_id"
+    docs = spark.range(2400, numPartitions=8).selectExpr(ids, "concat('word', id) AS text")
+    kept = drop_near_duplicates(docs)
+    assert rows_of(kept.filter("doc_id = -1"), "text") == [("word1",)]
+    by_task = Counter(task for (task,) in kept.selectExpr("spark_partition_id()").collect())
+    assert by_task.total() == 1601 and max(by_task.values()) < 200
+
+
 def test_the_report_of_a_table(spark, small_dir):
     texts = rows_of(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
     fingerprints = {doc_id: brute_force.simhash(text) for doc_id, text in texts}
