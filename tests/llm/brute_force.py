@@ -55,10 +55,10 @@ def kept_words(texts: Mapping[int, str | None], size: int = 13) -> dict[int, lis
     return kept
 
 
-def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
-    """The kind, start and end of each secret that a trusted pattern finds, by start."""
+def secret_spans(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
+    """The kind, start and end of each trusted pattern's secrets, or of their matches, by start."""
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in _SECRETS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

@@ -71,11 +71,21 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     ]
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_masked(spark, tmp_path):
+    docs = documents(spark, [(1, f'\U0001f600 API_Key" : "{HEX}" token=short {ACCESS}')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:34,hex:14:34,access:48:68"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert queries.secret_spans(spark, str(tmp_path)).first()[:6] == (1, 1, 1, 1, digest, spans)
+    masked = SecretScanner().redact(docs, "#").first().text
+    assert masked == '\U0001f600 API_Key" : "#" token=short #'
+
+
 def test_the_report_of_a_table_runs_no_python(spark, medium_dir, capsys):
     report = queries.secret_spans(spark, medium_dir)
     texts = dict(rows_of(queries.read_table(spark, medium_dir, "documents"), "doc_id", "text"))
     for row in report.collect():
-        spans = brute_force.secret_spans(texts.pop(row.doc_id))
+        spans = brute_force.secret_spans(texts.pop(row.doc_id), whole_match=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
