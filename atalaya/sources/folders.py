@@ -1,11 +1,18 @@
 """The text files in a folder and below it. Names that start with ``_`` or ``.`` are hidden."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import Listing, compressed_suffixes
+
+# Spark counts every file as 4 MB or more, and would give each task just a handful of small ones.
+SMALL_FILE_BYTES = 64 * 1024
+SMALL_FILES_PER_TASK = 1000
+
 
 def _file(path: Column | str = "_metadata.file_path") -> Column:
     """Spark spells an address without a host now with three slashes, and now with one."""
@@ -19,11 +26,33 @@ class TextFolder:
     spark: SparkSession
     path: str
 
+    @cached_property
+    def _binary_files(self) -> DataFrame:
+        """Kept, because each new reader lists the folder again."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+
+    @cached_property
+    def _listing(self) -> Listing:
+        return Listing(self._binary_files)
+
+    def _whole_files(self) -> DataFrame:
+        """Each file as one ``value``. Only the text reader unpacks, but it costs more per file."""
+        suffixes = F.lit(compressed_suffixes(self.spark))
+        compressed = F.exists(suffixes, lambda suffix: F.lower("path").endswith(suffix))
+        if self._listing.paths().filter(compressed).count():
+            return self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
+        return self._binary_files.withColumn("value", F.col("content").cast("string"))
+
     def texts(self, max_bytes: int = 2**63 - 1) -> DataFrame:
         """The whole ``text`` of each file up to a size, unless it is empty."""
-        files = self.spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        chosen = files.filter(F.col("_metadata.file_size") <= max_bytes)
-        return chosen.select(_file(), F.col("value").alias("text"))
+        size = F.col("_metadata.file_size")
+        chosen = self._whole_files().filter(size <= max_bytes)
+        small, large = (
+            chosen.filter(sized).select(_file(), F.col("value").alias("text"))
+            for sized in (size <= SMALL_FILE_BYTES, size > SMALL_FILE_BYTES)
+        )
+        tasks = ceil(len(self._listing) / SMALL_FILES_PER_TASK)
+        return large.union(small.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism)))
 
     def lines(self, above_bytes: int = 0) -> DataFrame:
         """Each ``line`` of the larger files, with a ``place`` that orders it. CRs are kept."""
@@ -34,7 +63,5 @@ class TextFolder:
 
     def files_without(self, rows: DataFrame) -> DataFrame:
         """The files that none of some rows came from. Spark lists empty files, but reads none."""
-        paths = self.spark.read.text(self.path, recursiveFileLookup=True).inputFiles()
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
         seen = rows.select("file").distinct()
-        return listed.select(_file("path")).join(seen, "file", "left_anti")
+        return self._listing.paths().select(_file("path")).join(seen, "file", "left_anti")

@@ -130,7 +130,7 @@ def saved_records(folder: TextFolder) -> DataFrame:
     """
     checked = _check_files(folder)
     records = stage(checked.select("file", "verdict", F.explode_outer("records").alias("record")))
-    empty = folder.files_without(records).withColumn("verdict", F.lit("empty"))
+    empty = stage(folder.files_without(records)).withColumn("verdict", F.lit("empty"))
     return records.unionByName(empty, allowMissingColumns=True)
 
 

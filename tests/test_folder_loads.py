@@ -1,7 +1,9 @@
 """Loading folders of files and comparing extracts. The broken files are made up for the tests."""
 
+import gzip
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from atalaya.plans import ingest, ingest_sql
 from atalaya.schemas import REPORT_COLUMNS
 from atalaya.sinks.tables import read_table
 from atalaya.sources import csv_exports
+from atalaya.sources.folders import SMALL_FILE_BYTES, TextFolder
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import CSV_HEADER, api_record, awkward_tables, incident, write_inputs
 
@@ -98,6 +101,33 @@ def test_every_json_file_is_accounted_for(spark, tmp_path):
     ]
 
 
+def test_small_files_share_tasks_and_each_file_is_read_once(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores = spark.sparkContext.defaultParallelism
+    texts = {f"{at}.json": f"\ufeff[{at}]\r\nñ" for at in range(10 * cores)}
+    texts |= {"small.json": " " * SMALL_FILE_BYTES, "large.json": " " * (SMALL_FILE_BYTES + 1)}
+    read = TextFolder(spark, _folder_of(tmp_path, texts)).texts()
+    assert sorted(rows_of(_by_name(read))) == sorted(texts.items())
+    assert read.rdd.getNumPartitions() <= cores + 1
+
+
+def test_empty_files_are_found_without_a_call_to_the_jvm_per_file(spark, tmp_path):
+    texts = {f"{at}.json": "[]" if at else "" for at in range(3000)}
+    folder = TextFolder(spark, _folder_of(tmp_path, texts))
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as send:
+        empty = folder.files_without(folder.texts())
+    assert send.call_count < len(texts)
+    assert rows_of(_by_name(empty)) == [("0.json",)]
+
+
+def test_compressed_files_are_unpacked_and_a_folder_may_be_empty(spark, tmp_path):
+    assert ingest.json_folder_load(spark, str(tmp_path)).collect() == []
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(b"[{}]"))
+    read = TextFolder(spark, _folder_of(tmp_path, {"b.json": "[]"})).texts()
+    assert rows_of(_by_name(read)) == [("a.json.gz", "[{}]"), ("b.json", "[]")]
+
+
 def test_a_correction_removes_one_record_and_adds_another(spark, tmp_path):
     old = [incident(zona=None)] * 3 + [incident(cantidad=None), incident(None)]
     new = [api_record(zona=None)] * 2 + [api_record(zona="urbana"), api_record()]
