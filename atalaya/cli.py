@@ -73,7 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            # Keyword-only parameters take objects that one job hands to another.
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
     return parser
 

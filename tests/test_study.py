@@ -36,6 +36,22 @@ def test_a_study_redoes_its_unfinished_parts_and_all_if_forced(spark, tmp_path):
     assert refreshed == sorted((part, "rebuilt", figure) for part, figure in figures.items())
 
 
+def _scans_of(spark, table: str) -> int:
+    """How many of the session's queries so far have read a table."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return sum(table in queries.apply(at).physicalPlanDescription() for at in range(queries.size()))
+
+
+def test_a_study_scans_the_incidents_twice_and_a_finished_one_never(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    data = write_inputs(tmp_path, **awkward_tables())
+    for outcome in ("built", "skipped"):
+        parts = study.full_study_run(spark, data, data).collect()
+        assert [(row.part, row.outcome) for row in parts] == [(at, outcome) for at in study.PARTS]
+        assert _scans_of(spark, f"{data}/incidents.parquet") == 2
+
+
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, small_dir, tmp_path):
     cli.main(["top_weapon_zone", "--data-dir", small_dir, "--save", f"{tmp_path}/top"])
     saved = spark.read.parquet(f"{tmp_path}/top")
