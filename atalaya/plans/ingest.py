Write the yearly incident table without sorting it first

Symptom: published_file_load held every row of a task in memory, and spilled to disk once a task's share of the file was large.
Evidence: Spark put a sort by year ahead of the partitioned write. On 6 million rows in 16 MB splits, that sort held 218 MB in one task and its stage took 40 CPU seconds.
Fix: During the load a task keeps one file open per year, at most 64 with row groups of 4 MB, and writes each row straight to its file. The session's settings are left as they were afterwards.
Effect: at 1 GB of input CPU 877 -> 749 s, shuffle 0.00 -> 0.00 GB, spill 2.62 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 3278 -> 3540 s, shuffle 0.00 -> 0.00 GB, spill 21.25 -> 0.00 GB, read 8.99 -> 8.98 GB, longest task 64 -> 49 s, peak JVM execution memory of a task 1141 -> 0 MB; with hot keys, at 1 GB of input CPU 689 -> 721 s, shuffle 0.00 -> 0.00 GB, spill 2.61 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -20,7 +20,7 @@ from atalaya.operators.cleaning import (
 from atalaya.plans.inputs import api_incidents, file_incidents
 from atalaya.runtime import no_rows, output_folder, releasing_intermediates, stage
 from atalaya.schemas import API_KEYS, PUBLISHED_HEADERS, REPORT_COLUMNS
-from atalaya.sinks.tables import write_table, write_tables
+from atalaya.sinks.tables import write_table, write_tables, writing_unsorted
 from atalaya.sources.csv_exports import account_for_files, delivered_records, exported_records
 from atalaya.sources.folders import TextFolder
 from atalaya.sources.json_pages import (
@@ -184,7 +184,8 @@ def incident_file_load(spark: SparkSession, data_dir: str, output: str | None =
     Writes ``clean_incidents``, partitioned by year so that one year can be read alone.
     """
     clean = with_calendar(file_incidents(spark, data_dir, fill_class=False), "anio", "mes")
-    return write_table(clean, output_folder(spark, output), "clean_incidents", ["anio"])
+    with writing_unsorted(spark):
+        return write_table(clean, output_folder(spark, output), "clean_incidents", ["anio"])
 
 
 def clean_api_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Single Parquet tables, each in a folder of its own name under a job's output."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -8,6 +9,27 @@ from pyspark.sql import types as T
 from atalaya.runtime import map_concurrently
 from atalaya.sinks.editions import commit_edition, current_path, edition_details, new_path
 
+# How many files a task keeps open, and how many encoded bytes it buffers for each of them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 64, "parquet.block.size": 4 * 1024**2}
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within a block, write each row straight to the file of its partition.
+
+    Otherwise Spark first sorts all rows of a task by partition. It holds them decoded for that, at
+    many times their size in Parquet, and spills what does not fit. A task that meets too many
+    partitions still sorts its remaining rows. Settings that the session has made itself are kept.
+    """
+    unset = [name for name in _OPEN_FILES if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _OPEN_FILES[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -56,6 +56,25 @@ def test_loading_again_replaces_the_table_and_years_lie_apart(spark, tmp_path):
     assert {Path(file).parent.name for file in loaded.inputFiles()} == {"anio=2020", "anio=2021"}
 
 
+def test_the_load_does_not_sort_and_leaves_the_settings_alone(spark, awkward_dir, configure):
+    configure({"parquet.block.size": "2000000"})
+    settings = spark.conf.getAll
+    ingest.incident_file_load(spark, awkward_dir)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("years", [0, 3, 100])
+def test_the_load_keeps_nulls_and_repeats_over_any_number_of_years(spark, tmp_path, years):
+    rows = [incident(f"{1925 + at}-05-05", zona=None, cantidad=None) for at in range(years)]
+    data = write_inputs(tmp_path, incidents=[*rows, incident(None), *rows])
+    found = rows_of(ingest.incident_file_load(spark, data), "anio", "zona", "cantidad")
+    assert found == [(1925 + at // 2, None, 1) for at in range(2 * years)]
+
+
 def test_every_kind_of_body_gets_its_verdict(spark):
     bodies = {
         "ok": ["[]", ' [\n{} ,{"zona": null}]\n', '[{"a":1,"a":2}]', '[{"x":{"y":[1.5]}}]'],
