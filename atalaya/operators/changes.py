@@ -1,8 +1,31 @@
 """What changed between two full extracts of records that have no key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SEPARATOR = "\x1f"
+
+
+def _join_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Move the text columns into one, ``_texts``, in the rows where splitting gives them back.
+
+    A row with a null, a separator or broken UTF-8 among its texts keeps them where they are.
+    """
+    joined = F.concat_ws(_SEPARATOR, *texts)
+    reversible = ~F.concat(*texts).contains(_SEPARATOR) & F.is_valid_utf8(joined)
+    # Empty rather than null, since a null key bypasses the fast path of Spark's aggregation.
+    kept = {name: F.when(F.isnull("_texts"), F.col(name)).otherwise("") for name in texts}
+    return rows.withColumn("_texts", F.when(reversible, joined)).withColumns(kept)
+
+
+def _split_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Undo ``_join_texts``."""
+    values = {name: F.coalesce(F.get("_texts", at), name) for at, name in enumerate(texts)}
+    split = rows.withColumn("_texts", F.split("_texts", _SEPARATOR))
+    return split.withColumns(values).drop("_texts")
+
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct record that the two hold a different number of times.
@@ -10,11 +33,14 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     Records are equal if all their values are, nulls included. ``change`` is ``added`` if
     ``new_copies`` exceeds ``old_copies`` and ``removed`` if not, so a correction shows as one of
     each. Both sides are counted in one aggregation, in which copies merge before the shuffle.
+    A record's texts cross it as one, since Spark gives each text its own offset and padding.
     """
     both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    counts = both.groupBy(*old.columns).agg(
+    texts = [name for name, kind in both.dtypes if kind == "string"]
+    records = _join_texts(both, texts).groupBy(*old.columns, "_texts")
+    counts = records.agg(
         F.count_if(~F.col("_new")).alias("old_copies"), F.count_if("_new").alias("new_copies")
     )
     gained = F.col("new_copies") - F.col("old_copies")
     change = F.when(gained > 0, "added").otherwise("removed")
-    return counts.filter(gained != 0).withColumn("change", change)
+    return _split_texts(counts.filter(gained != 0), texts).withColumn("change", change)
